@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Leading or trailing Unicode whitespace (tabs, no-break spaces, ideographic
-# spaces ...). Spark's TRIM only removes ASCII spaces, and Java's '$' would also
-# match before a final newline, hence '\z'.
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+\z"
+# The Unicode White_Space characters (tabs, line breaks, no-break and ideographic
+# spaces ...); Spark's plain TRIM only removes the ASCII space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -19,7 +22,7 @@ def _col(c: ColumnOrName) -> Column:
 
 def utrim(c: ColumnOrName) -> Column:
     """Remove surrounding Unicode whitespace; NULL stays NULL, blank becomes ''."""
-    return F.regexp_replace(_col(c), _EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def norm(c: ColumnOrName) -> Column:

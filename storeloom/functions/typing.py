@@ -22,19 +22,19 @@ MONEY_TYPE = "decimal(38,9)"
 _INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
 _DECIMAL = r"^\s*[+-]?[0-9]+(\.[0-9]{0,9})?\s*\z"
 _INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{2}:?[0-9]{2}\z"
-_SPACES = r"^\s+|\s+\z"
+_ASCII_SPACES = "\t\n\x0b\x0c\r "
 
 
 def to_long(c: ColumnOrName) -> Column:
     """Text to bigint, NULL when not an integer or out of range."""
     col = _col(c)
-    return F.when(col.rlike(_INTEGER), F.regexp_replace(col, _SPACES, "").try_cast("bigint"))
+    return F.when(col.rlike(_INTEGER), F.btrim(col, F.lit(_ASCII_SPACES)).try_cast("bigint"))
 
 
 def to_decimal(c: ColumnOrName) -> Column:
     """Text to decimal(38,9), NULL when not a plain decimal or out of range."""
     col = _col(c)
-    return F.when(col.rlike(_DECIMAL), F.regexp_replace(col, _SPACES, "").try_cast(MONEY_TYPE))
+    return F.when(col.rlike(_DECIMAL), F.btrim(col, F.lit(_ASCII_SPACES)).try_cast(MONEY_TYPE))
 
 
 def to_instant(c: ColumnOrName) -> Column:

@@ -27,7 +27,8 @@ from storeloom.functions import (
 )
 from storeloom.functions.money import money_mul, money_sub
 from storeloom.operators.grain import fill_from_siblings, keep_best, number_within
-from storeloom.plans.staging import ORDER_COLUMNS, ORDER_LINE_COLUMNS
+from storeloom.plans import sqltext as q
+from storeloom.plans.staging import ORDER_COLUMNS, ORDER_LINE_COLUMNS, STAGING_VIEWS
 
 # Current catalog columns, in table order.
 PRODUCT_COLUMNS: tuple[str, ...] = (
@@ -263,3 +264,157 @@ def fct_orders(orders: DataFrame) -> DataFrame:
     """One row per order number, order number first; every order stays (cancelled too)."""
     cols = ["order_number", *[x for x in ORDER_COLUMNS if x != "order_number"]]
     return orders.withColumn("customer_email", norm("customer_email")).select(*cols)
+
+
+# -- DuckDB reference SQL ------------------------------------------------------------
+
+_STG_PRODUCT_COLUMNS = [c for c in PRODUCT_COLUMNS if c != "sku"]
+_CATALOG_SIZES = DEFAULT_VOCABULARY.catalog_sku_sizes
+_RANK_SQL = "CASE " + " ".join(
+    f"WHEN suffix({q.norm('sku')}, '-{size}') THEN {i}" for i, size in enumerate(_CATALOG_SIZES, start=1)
+) + " ELSE 99 END"
+_TITLE_PREFIX_SQL = r"(?i)^size[\t\n\x0B\f\r ]+[a-z0-9]+[\t\n\x0B\f\r ]*-[\t\n\x0B\f\r ]*"
+
+# Current catalog: best row per SKU, titles cleaned and filled from smaller siblings.
+CURRENT_PRODUCTS_BODY = f"""
+SELECT sku, {", ".join("coalesce(clean_title, inherited_title) AS title" if c == "title" else c for c in _STG_PRODUCT_COLUMNS)}
+FROM (
+  SELECT k.*, (
+    SELECT t.clean_title FROM kept t
+    WHERE t.stem = k.stem AND t.size_rank <= k.size_rank AND t.clean_title IS NOT NULL
+    ORDER BY t.size_rank, t.sku LIMIT 1
+  ) AS inherited_title
+  FROM kept k
+)"""
+_KEPT_BODY = f"""
+SELECT * EXCLUDE (rn),
+  regexp_replace(nullif({q.utrim('title')}, ''), '{_TITLE_PREFIX_SQL}', '') AS clean_title,
+  regexp_replace({q.norm('sku')}, '-({"|".join(_CATALOG_SIZES)})$', '') AS stem,
+  {_RANK_SQL} AS size_rank
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY sku ORDER BY
+      CASE WHEN lower(status) = 'active' THEN 0 ELSE 1 END,
+      CASE WHEN {q.blank('title')} THEN 1 ELSE 0 END,
+      CASE WHEN price IS NULL THEN 1 ELSE 0 END,
+      CASE WHEN cost_per_item IS NULL THEN 1 ELSE 0 END,
+      CASE WHEN image_position IS NULL THEN 1 ELSE 0 END,
+      image_position NULLS FIRST, handle NULLS FIRST,
+      {", ".join(f"{c} NULLS FIRST" for c in _STG_PRODUCT_COLUMNS)}
+  ) AS rn
+  FROM stg_products
+) WHERE rn = 1"""
+
+_SOLD_USABLE = f"(sku IS NOT NULL AND {q.usable_sku('sku')})"
+# Latest sold line per product key, with the key's number of sold lines.
+LATEST_SALE_BODY = f"""
+SELECT product_key, sku, product_name, vendor, tags, created_at_ts, sold_lines FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY product_key ORDER BY created_at_ts DESC NULLS LAST,
+      sku NULLS FIRST, product_name NULLS FIRST, vendor NULLS FIRST, tags NULLS FIRST) AS rn,
+    count(*) OVER (PARTITION BY product_key) AS sold_lines
+  FROM (
+    SELECT {q.product_key('sku', 'product_name')} AS product_key, sku, product_name, vendor, tags, created_at_ts
+    FROM stg_order_items
+    WHERE NOT {q.blank('sku')} OR NOT {q.blank('product_name')}
+  )
+) WHERE rn = 1"""
+
+_HIST_TAIL = [c for c in HISTORICAL_PRODUCT_COLUMNS if c != "product_key"]
+# Historical product spine: catalog merged with everything sold, one row per key.
+HISTORICAL_PRODUCTS_BODY = f"""
+SELECT {", ".join("any_catalog AS in_catalog_export" if c == "in_catalog_export" else "any_orders AS seen_in_orders" if c == "seen_in_orders" else c for c in HISTORICAL_PRODUCT_COLUMNS)}
+FROM (
+  SELECT *,
+    row_number() OVER (PARTITION BY product_key ORDER BY
+      CASE WHEN in_catalog_export THEN 0 ELSE 1 END,
+      CASE WHEN {q.blank('product_name')} THEN 1 ELSE 0 END,
+      CASE WHEN {q.blank('vendor')} THEN 1 ELSE 0 END,
+      {", ".join(f"{c} NULLS FIRST" for c in _HIST_TAIL)}) AS rn,
+    bool_or(in_catalog_export) OVER (PARTITION BY product_key) AS any_catalog,
+    bool_or(seen_in_orders) OVER (PARTITION BY product_key) AS any_orders
+  FROM (
+    SELECT {q.product_key('sku', 'title')} AS product_key,
+      CASE WHEN {_SOLD_USABLE} THEN {q.norm('sku')} END AS normalized_sku,
+      CASE WHEN NOT {_SOLD_USABLE} THEN {q.slug('title')} END AS normalized_product_name,
+      sku, title AS product_name,
+      {", ".join(c for c in PRODUCT_COLUMNS if c not in ("sku", "title"))},
+      TRUE AS in_catalog_export, FALSE AS seen_in_orders, 'catalog' AS source_type
+    FROM dim_products
+    UNION ALL BY NAME
+    SELECT product_key,
+      CASE WHEN {_SOLD_USABLE} THEN {q.norm('sku')} END AS normalized_sku,
+      CASE WHEN NOT {_SOLD_USABLE} THEN {q.slug('product_name')} END AS normalized_product_name,
+      sku, product_name, vendor, tags,
+      FALSE AS in_catalog_export, TRUE AS seen_in_orders,
+      CASE WHEN {_SOLD_USABLE} THEN 'order_only_sku' ELSE 'order_only_name' END AS source_type
+    FROM latest_sale_per_product
+  )
+) WHERE rn = 1"""
+
+# Order history per normalized email, from staged orders.
+ORDER_HISTORY_BODY = f"""
+SELECT {q.norm('customer_email')} AS customer_email,
+  min(created_at_ts) AS first_order_at, max(created_at_ts) AS last_order_at,
+  count(DISTINCT order_number) AS order_count
+FROM stg_orders WHERE NOT {q.blank('customer_email')}
+GROUP BY 1"""
+
+# Customer dimension.
+CUSTOMERS_BODY = f"""
+SELECT {q.norm('c.customer_email')} AS customer_email,
+  {", ".join(f"c.{x}" for x in CUSTOMER_COPIED_COLUMNS)},
+  h.first_order_at, h.last_order_at, h.order_count AS lifetime_order_count_from_orders
+FROM stg_customers c
+LEFT JOIN customer_order_history h ON {q.norm('c.customer_email')} = h.customer_email
+WHERE NOT {q.blank('c.customer_email')}"""
+
+_LINE_KEYS = ("sku", "product_name", "quantity", "lineitem_price")
+_LINE_ORDER = ", ".join(
+    ["coalesce(sku, '')", "coalesce(product_name, '')", "coalesce(quantity, 0)", "coalesce(lineitem_price, 0)"]
+    + [f"{c} NULLS FIRST" for c in ORDER_LINE_COLUMNS if c not in _LINE_KEYS and c != "order_number"]
+    + [f"{c} NULLS FIRST" for c in _LINE_KEYS]
+)
+_GROSS_SQL = q.money_mul("quantity", "lineitem_price")
+_LINE_EXPR = {
+    "order_item_key": "order_number || '-' || lpad(CAST(order_item_number AS VARCHAR), 3, '0')",
+    "product_key": q.product_key("sku", "product_name"),
+    "gross_item_revenue": _GROSS_SQL,
+    "net_item_revenue_before_refunds": f"CAST({_GROSS_SQL} - coalesce(lineitem_discount, 0) AS DECIMAL(38,9))",
+}
+# Line fact.
+LINE_FACT_BODY = (
+    "SELECT " + ", ".join(f"{_LINE_EXPR[c]} AS {c}" if c in _LINE_EXPR else c for c in LINE_FACT_COLUMNS)
+    + f"\nFROM (SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY {_LINE_ORDER}) AS order_item_number"
+    + " FROM stg_order_items)"
+)
+# Order fact.
+ORDER_FACT_BODY = "SELECT order_number, " + ", ".join(
+    f"{q.norm('customer_email')} AS customer_email" if c == "customer_email" else c
+    for c in ORDER_COLUMNS if c != "order_number"
+) + " FROM stg_orders"
+
+MART_VIEWS = STAGING_VIEWS + [
+    ("kept", _KEPT_BODY),
+    ("dim_products", CURRENT_PRODUCTS_BODY),
+    ("latest_sale_per_product", LATEST_SALE_BODY),
+    ("dim_products_historical", HISTORICAL_PRODUCTS_BODY),
+    ("customer_order_history", ORDER_HISTORY_BODY),
+    ("dim_customers", CUSTOMERS_BODY),
+    ("fct_order_items", LINE_FACT_BODY),
+    ("fct_orders", ORDER_FACT_BODY),
+]
+
+
+def mart_sql(final: str) -> str:
+    """A reference statement over the staging and mart CTEs."""
+    return q.with_views(MART_VIEWS, final)
+
+
+CURRENT_PRODUCTS_SQL = mart_sql("SELECT * FROM dim_products")
+HISTORICAL_PRODUCTS_SQL = mart_sql("SELECT * FROM dim_products_historical")
+CUSTOMERS_SQL = mart_sql("SELECT * FROM dim_customers")
+LINE_FACT_SQL = mart_sql("SELECT * FROM fct_order_items")
+ORDER_FACT_SQL = mart_sql("SELECT * FROM fct_orders")
+ORDER_HISTORY_SQL = mart_sql("SELECT * FROM customer_order_history")
+LATEST_SALE_SQL = mart_sql("SELECT * FROM latest_sale_per_product")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storeloom.functions import norm, to_decimal, to_instant, to_long, utrim
 from storeloom.operators.grain import rollup_to_grain
+from storeloom.plans import sqltext as q
 
 # Staged order line columns, in table order.
 ORDER_LINE_COLUMNS: tuple[str, ...] = (
@@ -226,3 +227,113 @@ def staging_cast_failures(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- DuckDB reference SQL ------------------------------------------------------------
+
+_LINE_SELECT = ",\n  ".join([
+    f"{q.to_long('id')} AS shopify_order_id",
+    "name AS order_number",
+    "lineitem_sku AS sku",
+    "lineitem_name AS product_name",
+    f"{q.norm('email')} AS customer_email",
+    f"{q.to_instant('created_at')} AS created_at_ts",
+    f"{q.to_instant('paid_at')} AS paid_at_ts",
+    f"{q.to_instant('fulfilled_at')} AS fulfilled_at_ts",
+    f"{q.to_instant('cancelled_at')} AS cancelled_at_ts",
+    "financial_status", "fulfillment_status", "lineitem_fulfillment_status", "currency",
+    "source AS order_source", "risk_level",
+    f"{q.to_long('lineitem_quantity')} AS quantity",
+    f"{q.to_decimal('lineitem_price')} AS lineitem_price",
+    f"{q.to_decimal('lineitem_compare_at_price')} AS compare_at_price",
+    f"{q.to_decimal('lineitem_discount')} AS lineitem_discount",
+    f"{q.to_decimal('subtotal')} AS order_subtotal",
+    f"{q.to_decimal('shipping')} AS order_shipping",
+    f"{q.to_decimal('taxes')} AS order_taxes",
+    f"{q.to_decimal('total')} AS order_total",
+    f"{q.to_decimal('discount_amount')} AS order_discount_amount",
+    f"{q.to_decimal('refunded_amount')} AS refunded_amount",
+    "vendor", "billing_city", "billing_province", "billing_country", "shipping_city",
+    "shipping_province", "shipping_country", "payment_method", "shipping_method", "tags",
+])
+
+# Staged order lines, one per raw line.
+STAGED_ORDER_LINES_BODY = f"SELECT\n  {_LINE_SELECT}\nFROM order_export"
+# The same with the export batch time kept.
+STAGED_ORDER_LINES_WITH_EXPORT_BODY = f"SELECT\n  {_LINE_SELECT},\n  exported_at\nFROM order_export"
+
+_ORDER_AGG = {c: f"max({c}) AS {c}" for c in ORDER_HEADER_COLUMNS}
+_ORDER_AGG.update(
+    order_number="order_number",
+    total_items="CAST(sum(quantity) AS BIGINT) AS total_items",
+    line_item_count="count(*) AS line_item_count",
+    distinct_sku_count="count(DISTINCT sku) AS distinct_sku_count",
+)
+# Staged orders, one per order number.
+STAGED_ORDERS_BODY = (
+    "SELECT\n  " + ",\n  ".join(_ORDER_AGG[c] for c in ORDER_COLUMNS)
+    + "\nFROM stg_order_items\nGROUP BY order_number"
+)
+
+# Staged product variants with a SKU.
+STAGED_PRODUCTS_BODY = "SELECT\n  " + ",\n  ".join([
+    "handle", "title", "body_html", "vendor", "product_category", "type", "tags", "published",
+    "option1_name", "option1_value", "option2_name", "option2_value", "option3_name", "option3_value",
+    f"{q.utrim('variant_sku')} AS sku",
+    f"{q.to_decimal('variant_price')} AS price",
+    f"{q.to_decimal('variant_compare_at_price')} AS compare_at_price",
+    f"{q.to_long('variant_inventory_qty')} AS inventory_quantity",
+    f"{q.to_long('variant_grams')} AS weight_grams",
+    "variant_inventory_tracker", "variant_inventory_policy", "variant_fulfillment_service",
+    "variant_requires_shipping", "variant_taxable", "image_src",
+    f"{q.to_long('image_position')} AS image_position",
+    "image_alt_text", "variant_barcode", "variant_image", "variant_weight_unit",
+    f"{q.to_decimal('cost_per_item')} AS cost_per_item",
+    "status",
+]) + f"\nFROM product_export\nWHERE {q.utrim('variant_sku')} <> ''"
+
+_TRIMMED_CUSTOMER = (
+    "first_name", "last_name", "default_address_company", "default_address_address1",
+    "default_address_address2", "default_address_city", "default_address_province_code",
+    "default_address_country_code", "default_address_zip", "default_address_phone", "phone", "note",
+)
+# Staged customers, one per raw row.
+STAGED_CUSTOMERS_BODY = "SELECT\n  " + ",\n  ".join([
+    f"{q.to_long('customer_id')} AS shopify_customer_id",
+    f"{q.norm('email')} AS customer_email",
+    *[
+        f"{q.utrim(c)} AS {c}" if c in _TRIMMED_CUSTOMER else c
+        for c in (
+            "first_name", "last_name", "accepts_email_marketing", "accepts_sms_marketing",
+            "default_address_company", "default_address_address1", "default_address_address2",
+            "default_address_city", "default_address_province_code", "default_address_country_code",
+            "default_address_zip", "default_address_phone", "phone",
+        )
+    ],
+    f"{q.to_decimal('total_spent')} AS total_spent",
+    f"{q.to_long('total_orders')} AS total_orders",
+    f"{q.utrim('note')} AS note",
+    "tax_exempt", "tags",
+]) + "\nFROM customer_export"
+
+STAGING_VIEWS = [
+    ("stg_order_items", STAGED_ORDER_LINES_BODY),
+    ("stg_orders", STAGED_ORDERS_BODY),
+    ("stg_products", STAGED_PRODUCTS_BODY),
+    ("stg_customers", STAGED_CUSTOMERS_BODY),
+]
+
+STAGED_ORDER_LINES_SQL = q.with_views(STAGING_VIEWS[:1], "SELECT * FROM stg_order_items")
+STAGED_ORDERS_SQL = q.with_views(STAGING_VIEWS[:2], "SELECT * FROM stg_orders")
+STAGED_PRODUCTS_SQL = q.with_views(STAGING_VIEWS[2:3], "SELECT * FROM stg_products")
+STAGED_CUSTOMERS_SQL = q.with_views(STAGING_VIEWS[3:4], "SELECT * FROM stg_customers")
+
+_typer_sql = {"long": q.to_long, "decimal": q.to_decimal, "instant": q.to_instant}
+# Non-blank raw values per typed column and how many typing turns into NULL.
+CAST_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {q.utrim(c)} <> '') AS nonblank, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {q.utrim(c)} <> '' AND ({_typer_sql[k](c)}) IS NULL) AS failed "
+    f"FROM {t}"
+    for t, c, k in TYPED_RAW_COLUMNS
+)

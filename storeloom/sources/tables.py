@@ -18,8 +18,23 @@ _COMMIT_MARKER = "_COMMITTED"
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan the Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Scan the Parquet table ``<folder>/<name>.parquet`` with enough parallelism for typing."""
+    return ensure_parallel(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def ensure_parallel(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file whose rows sit in one large row group is read by a single
+    task, which would then run all per-row typing alone. Only such small,
+    unsplittable inputs are redistributed (round-robin); a scan over many files
+    already has more splits than cores and is left untouched.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
