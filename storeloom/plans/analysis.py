@@ -152,3 +152,91 @@ def top_families(family_report: DataFrame, n: int = 50) -> DataFrame:
         F.col("product_family_key").asc_nulls_first(),
         F.col("product_family_name").asc_nulls_first(),
     ).limit(n).select(*FAMILY_REPORT_COLUMNS)
+
+
+# -- DuckDB reference SQL ------------------------------------------------------------
+
+def _family_views():
+    from storeloom.plans import sqltext as q
+    from storeloom.plans.marts import MART_VIEWS
+
+    v = DEFAULT_VOCABULARY
+    stem = f"regexp_replace({q.norm('sku')}, '-({'|'.join(v.family_sku_sizes)})$', '')"
+    name_family_sql = f"regexp_replace({q.slug('product_name')}, '_({'|'.join(v.family_name_sizes)})$', '')"
+    family_map = f"""
+SELECT product_key,
+  CASE
+    WHEN sku IS NOT NULL AND {q.norm('sku')} <> '' AND {q.norm('sku')} NOT IN ({q.GENERIC})
+         AND {stem} NOT IN ({q.GENERIC}) THEN {stem}
+    WHEN product_name IS NULL OR {q.norm('product_name')} = ''
+         OR {q.norm('product_name')} IN ({q.quote_list(v.generic_names)}) THEN {q.norm('product_key')}
+    ELSE {name_family_sql}
+  END AS product_family_key,
+  CASE WHEN NOT {q.blank('product_name')} THEN product_name
+       WHEN NOT {q.blank('sku')} THEN sku ELSE product_key END AS product_family_name
+FROM dim_products_historical"""
+    live = f"""
+SELECT i.order_item_key, i.order_number, i.product_key, i.quantity, i.lineitem_price,
+  {q.money_mul('i.quantity', 'i.lineitem_price')} AS gross_item_revenue,
+  {q.utc_date('o.created_at_ts')} AS order_date
+FROM fct_order_items i JOIN fct_orders o ON i.order_number = o.order_number
+WHERE o.cancelled_at_ts IS NULL"""
+    report = f"""
+SELECT f.product_family_key, f.product_family_name,
+  count(DISTINCT l.order_number) AS orders_containing_family,
+  CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+  {q.round2('sum(l.gross_item_revenue)')} AS gross_family_revenue,
+  {q.avg_round2('l.gross_item_revenue')} AS avg_revenue_per_order_line,
+  min(l.order_date) AS first_order_date, max(l.order_date) AS last_order_date
+FROM live_order_lines l LEFT JOIN product_family_map f ON l.product_key = f.product_key
+GROUP BY 1, 2"""
+    return MART_VIEWS + [
+        ("product_family_map", family_map),
+        ("live_order_lines", live),
+        ("product_performance_by_family", report),
+    ]
+
+
+FAMILY_VIEWS = _family_views()
+
+
+def _avg_sql() -> str:
+    from storeloom.plans.sqltext import avg_round2
+
+    return avg_round2("l.gross_item_revenue")
+
+
+def family_sql(final: str) -> str:
+    """A reference statement over the staging, mart and family CTEs."""
+    from storeloom.plans.sqltext import with_views
+
+    return with_views(FAMILY_VIEWS, final)
+
+
+FAMILY_MAP_SQL = family_sql("SELECT * FROM product_family_map")
+LIVE_LINES_SQL = family_sql("SELECT * FROM live_order_lines")
+FAMILY_REPORT_SQL = family_sql("SELECT * FROM product_performance_by_family")
+FAMILY_BY_KEY_SQL = family_sql("""
+SELECT f.product_family_key, min(f.product_family_name) AS product_family_name,
+  count(DISTINCT l.order_number) AS orders_containing_family,
+  CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+  CAST(round(sum(l.gross_item_revenue), 2) AS DECIMAL(38,9)) AS gross_family_revenue,
+  {avg} AS avg_revenue_per_order_line,
+  min(l.order_date) AS first_order_date, max(l.order_date) AS last_order_date
+FROM live_order_lines l LEFT JOIN product_family_map f ON l.product_key = f.product_key
+GROUP BY 1""".replace("{avg}", _avg_sql()))
+TIE_OUT_SQL = family_sql("""
+SELECT e.expected_gross_revenue, a.actual_gross_revenue,
+  CAST(round(e.expected_gross_revenue - a.actual_gross_revenue, 2) AS DECIMAL(38,9)) AS difference
+FROM (SELECT CAST(round(sum(gross_item_revenue), 2) AS DECIMAL(38,9)) AS expected_gross_revenue FROM live_order_lines) e,
+     (SELECT CAST(round(sum(gross_family_revenue), 2) AS DECIMAL(38,9)) AS actual_gross_revenue
+      FROM product_performance_by_family) a""")
+RESIDUAL_SIZE_SQL = family_sql(f"""
+SELECT product_family_key, product_family_name, units_sold, gross_family_revenue
+FROM product_performance_by_family
+WHERE regexp_matches(product_family_key, '_({"|".join(DEFAULT_VOCABULARY.audit_name_sizes)})$')""")
+TOP_FAMILIES_SQL = family_sql("""
+SELECT * FROM product_performance_by_family
+ORDER BY units_sold DESC NULLS LAST, gross_family_revenue DESC NULLS LAST,
+  product_family_key NULLS FIRST, product_family_name NULLS FIRST
+LIMIT 50""")

@@ -219,3 +219,82 @@ def validation_report(
     for f in frames[1:]:
         report = report.unionByName(f)
     return report
+
+
+# -- DuckDB reference SQL ------------------------------------------------------------
+
+def _sql(final: str) -> str:
+    from storeloom.plans.analysis import family_sql
+
+    return family_sql(final)
+
+
+def _blank(e: str) -> str:
+    from storeloom.plans.sqltext import blank
+
+    return blank(e)
+
+
+def _norm(e: str) -> str:
+    from storeloom.plans.sqltext import norm
+
+    return norm(e)
+
+
+CUSTOMER_KEY_PROFILE_SQL = _sql(
+    "SELECT count(*) AS row_count, count(DISTINCT customer_email) AS distinct_emails FROM dim_customers")
+CUSTOMER_DUPLICATE_EMAILS_SQL = _sql(
+    "SELECT customer_email, count(*) AS row_count FROM dim_customers GROUP BY 1 HAVING count(*) > 1")
+ORDERS_UNMATCHED_CUSTOMERS_SQL = _sql(f"""
+SELECT count(*) AS total_orders,
+  count(*) FILTER (WHERE o.customer_email IS NOT NULL AND c.customer_email IS NULL) AS unmatched_orders_with_email
+FROM stg_orders o LEFT JOIN dim_customers c ON {_norm('o.customer_email')} = c.customer_email""")
+PRODUCT_SKU_PROFILE_SQL = _sql("SELECT count(*) AS row_count, count(DISTINCT sku) AS distinct_skus FROM dim_products")
+PRODUCT_DUPLICATE_SKUS_SQL = _sql("SELECT sku, count(*) AS row_count FROM dim_products GROUP BY 1 HAVING count(*) > 1")
+PRODUCT_NULL_TITLES_SQL = _sql("SELECT count(*) AS null_title_rows FROM dim_products WHERE title IS NULL")
+HISTORICAL_KEY_PROFILE_SQL = _sql(
+    "SELECT count(*) AS row_count, count(DISTINCT product_key) AS distinct_product_keys FROM dim_products_historical")
+HISTORICAL_DUPLICATE_KEYS_SQL = _sql(
+    "SELECT product_key, count(*) AS row_count FROM dim_products_historical GROUP BY 1 HAVING count(*) > 1")
+HISTORICAL_SOURCE_BREAKDOWN_SQL = _sql(
+    "SELECT source_type, count(*) AS row_count FROM dim_products_historical GROUP BY 1")
+CATALOG_NULL_NAMES_SQL = _sql("""
+SELECT count(*) AS null_catalog_product_name_rows FROM dim_products_historical
+WHERE source_type = 'catalog' AND product_name IS NULL""")
+LINE_ROW_PARITY_SQL = _sql(
+    "SELECT (SELECT count(*) FROM stg_order_items) AS staging_rows, (SELECT count(*) FROM fct_order_items) AS fact_rows")
+LINE_DUPLICATE_KEYS_SQL = _sql(
+    "SELECT order_item_key, count(*) AS row_count FROM fct_order_items GROUP BY 1 HAVING count(*) > 1")
+LINE_PRODUCT_COVERAGE_SQL = _sql("""
+SELECT count(*) AS fact_rows, count(*) FILTER (WHERE p.product_key IS NULL) AS unmatched_fact_rows
+FROM fct_order_items f LEFT JOIN dim_products_historical p ON f.product_key = p.product_key""")
+LINE_UNMATCHED_CUSTOMERS_SQL = _sql("""
+SELECT count(*) AS fact_rows,
+  count(*) FILTER (WHERE f.customer_email IS NOT NULL AND c.customer_email IS NULL) AS unmatched_fact_rows_with_email
+FROM fct_order_items f LEFT JOIN dim_customers c ON f.customer_email = c.customer_email""")
+ORDER_ROW_PARITY_SQL = _sql(
+    "SELECT (SELECT count(*) FROM stg_orders) AS staging_rows, (SELECT count(*) FROM fct_orders) AS fact_rows")
+ORDER_DUPLICATE_NUMBERS_SQL = _sql(
+    "SELECT order_number, count(*) AS row_count FROM fct_orders GROUP BY 1 HAVING count(*) > 1")
+FCT_ORDERS_UNMATCHED_CUSTOMERS_SQL = _sql("""
+SELECT count(*) AS fact_rows,
+  count(*) FILTER (WHERE f.customer_email IS NOT NULL AND c.customer_email IS NULL) AS unmatched_fact_rows_with_email
+FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_email = c.customer_email""")
+ORDERS_BLANK_EMAIL_SQL = _sql(
+    f"SELECT count(*) AS null_email_orders FROM fct_orders WHERE {_blank('customer_email')}")
+REFUND_PROFILE_SQL = _sql(
+    "SELECT count(*) AS total_orders, count(*) FILTER (WHERE refunded_amount > 0) AS refunded_orders FROM fct_orders")
+
+
+def _generic_audit_sql() -> str:
+    from storeloom.plans.sqltext import GENERIC
+
+    sku = _norm("coalesce(sku, '')")
+    name = _norm("coalesce(product_name, '')")
+    return _sql(f"""
+SELECT product_key, sku, product_name, source_type FROM dim_products_historical
+WHERE {sku} IN ({GENERIC}) OR {name} LIKE '%sticker%' OR {name} LIKE '%greeting card%'
+ORDER BY product_key NULLS FIRST, product_name NULLS FIRST""")
+
+
+GENERIC_SKU_AUDIT_SQL = _generic_audit_sql()

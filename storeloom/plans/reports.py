@@ -357,7 +357,12 @@ def order_header_conflicts(order_lines: DataFrame) -> DataFrame:
     flagged = bounds.selectExpr("order_number", f"stack({len(cols)}, {stack}) as (column_name, conflict)").where(
         F.col("conflict")
     ).select("order_number", "column_name")
-    as_text = ", ".join(f"'{c}', cast(`{c}` as string)" for c in cols)
+    # Instants compare by their microseconds, never by zone-dependent text.
+    types = dict(order_lines.dtypes)
+    as_text = ", ".join(
+        f"'{c}', cast(unix_micros(`{c}`) as string)" if types[c] == "timestamp" else f"'{c}', cast(`{c}` as string)"
+        for c in cols
+    )
     values = (
         order_lines.join(flagged.select("order_number").distinct(), "order_number", "left_semi")
         .selectExpr("order_number", f"stack({len(cols)}, {as_text}) as (column_name, value)")
@@ -447,3 +452,225 @@ def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
 
     return side_by_side(a, b)
 
+
+
+# -- DuckDB reference SQL ------------------------------------------------------------
+
+def _sql(final: str) -> str:
+    from storeloom.plans.analysis import family_sql
+
+    return family_sql(final)
+
+
+def _q():
+    from storeloom.plans import sqltext
+
+    return sqltext
+
+
+_LIVE_FACT = "(SELECT i.*, CAST(timezone('UTC', o.created_at_ts) AS DATE) AS order_date FROM fct_order_items i JOIN fct_orders o ON i.order_number = o.order_number WHERE o.cancelled_at_ts IS NULL)"
+_LIVE_ORDERS = "(SELECT * FROM fct_orders WHERE cancelled_at_ts IS NULL)"
+
+PRODUCT_SALES_SQL = _sql(f"""
+SELECT product_key, count(DISTINCT order_number) AS order_count, count(*) AS line_count,
+  CAST(sum(quantity) AS BIGINT) AS units_sold,
+  CAST(sum(gross_item_revenue) AS DECIMAL(38,9)) AS gross_revenue,
+  CAST(sum(net_item_revenue_before_refunds) AS DECIMAL(38,9)) AS net_revenue_before_refunds
+FROM {_LIVE_FACT} GROUP BY product_key""")
+
+AVERAGE_ORDER_VALUE_SQL = _sql(f"""
+SELECT currency, count(*) AS orders, CAST(sum(order_total) AS DECIMAL(38,9)) AS total_revenue,
+  CAST(sum(order_total) AS DOUBLE) / count(*) AS average_order_value
+FROM {_LIVE_ORDERS} WHERE order_total IS NOT NULL GROUP BY currency""")
+
+REPEAT_CUSTOMERS_SQL = _sql("""
+SELECT customer_type, count(*) AS customers, count(*) / (SELECT count(*) FROM dim_customers) AS share
+FROM (SELECT CASE WHEN lifetime_order_count_from_orders IS NULL THEN 'no_orders'
+                  WHEN lifetime_order_count_from_orders = 1 THEN 'one_time'
+                  WHEN lifetime_order_count_from_orders >= 2 THEN 'repeat' END AS customer_type
+      FROM dim_customers)
+WHERE customer_type IS NOT NULL GROUP BY customer_type""")
+
+REFUND_PATTERNS_SQL = _sql("""
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', created_at_ts) AS DATE)) AS DATE) AS month,
+  count(*) AS orders,
+  count(*) FILTER (WHERE refunded_amount > 0) AS refunded_orders,
+  CAST(sum(refunded_amount) FILTER (WHERE refunded_amount > 0) AS DECIMAL(38,9)) AS refunded_amount,
+  (count(*) FILTER (WHERE refunded_amount > 0)) / count(*) AS refund_rate
+FROM fct_orders GROUP BY 1""")
+
+PRODUCT_MIX_SQL = _sql("""
+SELECT d.product_category, CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+  CAST(sum(l.gross_item_revenue) AS DECIMAL(38,9)) AS gross_revenue,
+  CAST(sum(l.gross_item_revenue) AS DOUBLE) / (SELECT CAST(sum(gross_item_revenue) AS DOUBLE) FROM live_order_lines) AS revenue_share
+FROM live_order_lines l LEFT JOIN dim_products_historical d ON l.product_key = d.product_key
+GROUP BY 1""")
+
+MONTHLY_FAMILY_REVENUE_SQL = _sql("""
+SELECT f.product_family_key, CAST(date_trunc('month', l.order_date) AS DATE) AS month,
+  count(DISTINCT l.order_number) AS orders, CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+  CAST(round(sum(l.gross_item_revenue), 2) AS DECIMAL(38,9)) AS gross_revenue
+FROM live_order_lines l LEFT JOIN product_family_map f ON l.product_key = f.product_key
+GROUP BY 1, 2""")
+
+VARIANT_DRILLDOWN_SQL = _sql("""
+SELECT product_family_key, product_key, product_family_name, orders, units_sold, gross_revenue,
+  CASE WHEN sum(units_sold) OVER (PARTITION BY product_family_key) <> 0
+       THEN units_sold / sum(units_sold) OVER (PARTITION BY product_family_key) END AS unit_share
+FROM (
+  SELECT f.product_family_key, l.product_key, f.product_family_name,
+    count(DISTINCT l.order_number) AS orders, CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+    CAST(sum(l.gross_item_revenue) AS DECIMAL(38,9)) AS gross_revenue
+  FROM live_order_lines l LEFT JOIN product_family_map f ON l.product_key = f.product_key
+  GROUP BY 1, 2, 3)""")
+
+DAILY_SALES_SQL = _sql(f"""
+SELECT order_date, count(DISTINCT order_number) AS orders, count(*) AS lines,
+  CAST(sum(quantity) AS BIGINT) AS units,
+  CAST(sum(gross_item_revenue) AS DECIMAL(38,9)) AS gross_revenue,
+  CAST(sum(net_item_revenue_before_refunds) AS DECIMAL(38,9)) AS net_revenue_before_refunds
+FROM {_LIVE_FACT} GROUP BY order_date""")
+
+SALES_BY_REGION_SQL = _sql(f"""
+SELECT shipping_country, shipping_province, count(*) AS orders,
+  CAST(sum(order_total) AS DECIMAL(38,9)) AS order_total,
+  CAST(sum(refunded_amount) AS DECIMAL(38,9)) AS refunded_amount
+FROM {_LIVE_ORDERS} GROUP BY 1, 2""")
+
+PAYMENT_MIX_SQL = _sql(f"""
+SELECT payment_method, count(*) AS orders, CAST(sum(order_total) AS DECIMAL(38,9)) AS order_total,
+  count(*) / (SELECT count(*) FROM {_LIVE_ORDERS}) AS order_share
+FROM {_LIVE_ORDERS} GROUP BY 1""")
+
+CUSTOMER_LIFETIME_VALUE_SQL = _sql(f"""
+SELECT o.customer_email, count(DISTINCT o.order_number) AS orders,
+  CAST(sum(o.order_total) AS DECIMAL(38,9)) AS gross_spend,
+  CAST(sum(o.refunded_amount) AS DECIMAL(38,9)) AS refunded,
+  CAST(coalesce(sum(o.order_total), 0) - coalesce(sum(o.refunded_amount), 0) AS DECIMAL(38,9)) AS net_spend,
+  min(o.created_at_ts) AS first_order_at, max(o.created_at_ts) AS last_order_at,
+  o.customer_email IN (SELECT customer_email FROM dim_customers WHERE customer_email IS NOT NULL) AS in_customer_export
+FROM {_LIVE_ORDERS} o WHERE o.customer_email IS NOT NULL AND o.customer_email <> ''
+GROUP BY o.customer_email""")
+
+COHORT_RETENTION_SQL = _sql(f"""
+SELECT * FROM (WITH act AS (
+  SELECT DISTINCT customer_email, CAST(date_trunc('month', CAST(timezone('UTC', created_at_ts) AS DATE)) AS DATE) AS month
+  FROM {_LIVE_ORDERS} WHERE created_at_ts IS NOT NULL AND customer_email IS NOT NULL AND customer_email <> ''),
+coh AS (SELECT customer_email, min(month) AS cohort_month FROM act GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY 1)
+SELECT c.cohort_month,
+  CAST((year(a.month) - year(c.cohort_month)) * 12 + month(a.month) - month(c.cohort_month) AS BIGINT) AS months_since,
+  count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM act a JOIN coh c USING (customer_email) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY 1, 2)""")
+
+CATALOG_COVERAGE_GAP_SQL = _sql("""
+SELECT d.product_key, d.source_type, d.sku, d.product_name,
+  CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS units_sold,
+  CAST(coalesce(sum(l.gross_item_revenue), 0) AS DECIMAL(38,9)) AS gross_revenue,
+  max(l.order_date) AS last_order_date
+FROM dim_products_historical d LEFT JOIN live_order_lines l ON l.product_key = d.product_key
+WHERE NOT d.in_catalog_export AND d.product_key IS NOT NULL
+GROUP BY 1, 2, 3, 4""")
+
+
+def _sell_through_sql() -> str:
+    q = _q()
+    key = f"CASE WHEN {q.usable_sku('sku')} THEN 'SKU|' || {q.norm('sku')} END"
+    return _sql(f"""
+SELECT p.sku, p.product_key, p.inventory_quantity,
+  CAST(coalesce(u.units, 0) AS BIGINT) AS units_sold,
+  CASE WHEN p.inventory_quantity IS NOT NULL AND coalesce(u.units, 0) + p.inventory_quantity > 0
+       THEN coalesce(u.units, 0) / (coalesce(u.units, 0) + p.inventory_quantity) END AS sell_through
+FROM (SELECT sku, {key} AS product_key, inventory_quantity FROM dim_products) p
+LEFT JOIN (SELECT product_key, sum(quantity) AS units FROM live_order_lines GROUP BY 1) u
+  ON p.product_key = u.product_key""")
+
+
+SELL_THROUGH_SQL = _sell_through_sql()
+
+DISCOUNT_RATE_SQL = _sql(f"""
+SELECT f.product_family_key,
+  CAST(sum(l.gross_item_revenue) AS DECIMAL(38,9)) AS gross_revenue,
+  CAST(sum(coalesce(l.lineitem_discount, 0)) AS DECIMAL(38,9)) AS discount,
+  CASE WHEN sum(l.gross_item_revenue) <> 0
+       THEN CAST(sum(coalesce(l.lineitem_discount, 0)) AS DOUBLE) / CAST(sum(l.gross_item_revenue) AS DOUBLE) END AS discount_rate
+FROM {_LIVE_FACT} l LEFT JOIN product_family_map f ON l.product_key = f.product_key
+GROUP BY 1""")
+
+_FULFILLED = f"""(SELECT CAST(date_trunc('month', CAST(timezone('UTC', created_at_ts) AS DATE)) AS DATE) AS month,
+  (epoch_us(fulfilled_at_ts) - epoch_us(paid_at_ts)) / 3600000000.0 AS hours
+  FROM {_LIVE_ORDERS} WHERE created_at_ts IS NOT NULL AND paid_at_ts IS NOT NULL AND fulfilled_at_ts IS NOT NULL)"""
+
+FULFILLMENT_LATENCY_SQL = _sql(f"""
+SELECT month, count(*) AS orders, avg(hours) AS avg_hours, max(hours) AS max_hours
+FROM {_FULFILLED} GROUP BY 1""")
+
+
+def _late_export_sql() -> str:
+    from storeloom.plans.sqltext import with_views
+    from storeloom.plans.staging import STAGED_ORDER_LINES_WITH_EXPORT_BODY
+
+    return with_views([("lines", STAGED_ORDER_LINES_WITH_EXPORT_BODY)], """
+SELECT order_number, created_at_ts, first_exported_at,
+  CAST(floor((epoch_us(first_exported_at) - epoch_us(created_at_ts)) / 86400000000.0) AS BIGINT) AS lag_days
+FROM (SELECT order_number, max(created_at_ts) AS created_at_ts, min(exported_at) AS first_exported_at
+      FROM lines GROUP BY order_number)
+WHERE created_at_ts IS NOT NULL
+  AND floor((epoch_us(first_exported_at) - epoch_us(created_at_ts)) / 86400000000.0) > 7""")
+
+
+LATE_EXPORT_SQL = _late_export_sql()
+
+HEADER_CONFLICTS_SQL = _sql("\nUNION ALL\n".join(
+    f"SELECT order_number, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values "
+    f"FROM stg_order_items GROUP BY order_number HAVING count(DISTINCT {c}) >= 2"
+    for c in ORDER_HEADER_COLUMNS
+))
+
+RECONCILIATION_SQL = _sql("""
+SELECT count(*) AS customers,
+  count(*) FILTER (WHERE lifetime_order_count_from_orders IS NULL) AS no_history,
+  count(*) FILTER (WHERE total_orders IS NULL) AS unparsed_total_orders,
+  count(*) FILTER (WHERE total_orders = lifetime_order_count_from_orders) AS matching,
+  count(*) FILTER (WHERE total_orders <> lifetime_order_count_from_orders) AS differing
+FROM dim_customers""")
+
+
+def _sold_price_sql() -> str:
+    q = _q()
+    return _sql(f"""
+SELECT p.sku, p.price AS catalog_price, count(*) AS lines,
+  min(i.lineitem_price) AS min_sold_price, max(i.lineitem_price) AS max_sold_price,
+  count(*) FILTER (WHERE i.lineitem_price < p.price) AS lines_below_catalog
+FROM dim_products p JOIN fct_order_items i ON i.product_key = 'SKU|' || {q.norm('p.sku')}
+WHERE i.lineitem_price IS NOT NULL
+GROUP BY p.sku, p.price""")
+
+
+SOLD_PRICE_SQL = _sold_price_sql()
+
+
+def _hot_skus_sql() -> str:
+    from storeloom.plans.sqltext import with_views
+    from storeloom.plans.staging import STAGING_VIEWS
+
+    q = _q()
+    return with_views(STAGING_VIEWS[:1], f"""
+SELECT sku, CAST(units AS BIGINT) AS units_estimate FROM (
+  SELECT {q.norm('sku')} AS sku, sum(quantity) AS units FROM stg_order_items
+  WHERE quantity IS NOT NULL AND {q.norm('sku')} <> '' GROUP BY 1)
+WHERE units >= 0.01 * (SELECT sum(quantity) FROM stg_order_items
+                       WHERE quantity IS NOT NULL AND {q.norm('sku')} <> '')""")
+
+
+HOT_SKUS_SQL = _hot_skus_sql()
+
+RAW_DUPLICATE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+  (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS extra_copies,
+  (SELECT count(*) FROM (SELECT *, count(*) AS __n FROM {t} GROUP BY ALL HAVING count(*) > 1)) AS repeated_groups,
+  (SELECT count(*) FROM (SELECT DISTINCT * {"EXCLUDE (exported_at)" if t == "order_export" else ""} FROM {t})) AS distinct_rows_ignoring_batch"""
+    for t in ("order_export", "product_export", "customer_export")
+)
