@@ -350,3 +350,15 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         b.stg_order_items, b.stg_orders, b.dim_products, b.dim_products_historical,
         b.dim_customers, b.fct_order_items, b.fct_orders, b.product_performance_by_family, tie_out,
     )
+
+
+# -- incremental -------------------------------------------------------------------
+
+def incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the order export's batches into the stored staged lines (rerun-safe)."""
+    from storeloom.plans.incremental import apply_order_batches, store_root_for
+    from storeloom.session import checkpoint_root
+
+    checkpoint_root(spark)
+    raw = _b(spark, tables_dir).raw_orders
+    return apply_order_batches(spark, raw, store_root_for(spark, tables_dir))

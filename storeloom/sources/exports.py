@@ -116,14 +116,48 @@ def read_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
         .schema(text_schema)
         .csv(path)
     )
+    return normalize_landed(raw, kind)
+
+
+def normalize_landed(raw: DataFrame, kind: str) -> DataFrame:
+    """Export columns in export order; empty text becomes NULL and typed columns are cast."""
     out = []
-    for c in expected:
+    for c in export_columns(kind):
         value = F.nullif(F.col(c), F.lit(""))
         typed = _TYPED_COLUMNS.get(c)
         out.append((value.try_cast(typed) if typed is not None else value).alias(c))
     return raw.select(*out)
 
 
+def column_to_header(column: str) -> str:
+    """The export header of a raw column ('lineitem_sku' -> 'Lineitem sku')."""
+    text = column.replace("_", " ")
+    return text[:1].upper() + text[1:]
+
+
+# Options for writing export-shaped CSV: RFC 4180 quoting, whitespace kept,
+# NULL as an empty field, instants as ISO text with offset.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_export(df: DataFrame, path: str, kind: str, files: int | None = None) -> None:
+    """Write a raw table as an export folder of CSV files with the shop's headers."""
+    cols = export_columns(kind)
+    out = df.select(*[F.col(c).alias(column_to_header(c)) for c in cols])
+    if files:
+        out = out.repartition(files)
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def land_export(spark: SparkSession, source_path: str, kind: str, target_path: str) -> DataFrame:
     """Land one export folder as a Parquet raw table, replacing the previous one.
 
