@@ -144,3 +144,17 @@ def store_root_for(spark: SparkSession, tables_dir: str) -> str:
     """A store folder under the shared checkpoint folder, one per input folder."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/order_line_store/{digest}"
+
+
+def _merged_lines_sql() -> str:
+    from storeloom.plans.sqltext import with_views
+    from storeloom.plans.staging import STAGED_ORDER_LINES_WITH_EXPORT_BODY
+
+    return with_views([("lines", STAGED_ORDER_LINES_WITH_EXPORT_BODY)], """
+SELECT * EXCLUDE (latest) FROM (
+  SELECT *, max(exported_at) OVER (PARTITION BY order_number) AS latest FROM lines)
+WHERE exported_at = latest""")
+
+
+# Per order, exactly the staged lines of its latest export batch.
+MERGED_LINES_SQL = _merged_lines_sql()

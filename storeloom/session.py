@@ -10,6 +10,7 @@ and coalesced at run time.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -86,3 +87,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="storeloom-")
     sc.setCheckpointDir(folder)
     return folder
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (needed by pandas-backed operators).
+
+    On a cluster the package is normally installed on every executor; shipping
+    a zip of it once per application covers sessions where it is not.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_storeloom_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="storeloom-pkg-"), "storeloom"),
+        "zip",
+        root_dir=os.path.dirname(package_dir),
+        base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    sc._storeloom_shipped = True
