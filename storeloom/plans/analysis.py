@@ -240,3 +240,36 @@ SELECT * FROM product_performance_by_family
 ORDER BY units_sold DESC NULLS LAST, gross_family_revenue DESC NULLS LAST,
   product_family_key NULLS FIRST, product_family_name NULLS FIRST
 LIMIT 50""")
+
+
+def product_identity_components(order_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Link SKU keys and name keys sold on the same lines into connected product identities.
+
+    A line contributes its SKU node (a usable SKU) and its name node (any
+    name); a line with both links them. Each node is reported with the
+    smallest node of its component and the component's size, so a blank-SKU
+    sale resolves to the SKU its name was also sold under.
+    """
+    from storeloom.functions.products import sku_is_usable
+    from storeloom.functions.text import norm, slug
+    from storeloom.operators.graph import component_sizes, connected_components
+
+    nodes = order_lines.select(
+        F.when(sku_is_usable("sku", vocab), F.concat(F.lit("SKU|"), norm("sku"))).alias("sku_node"),
+        F.concat(F.lit("NAME|"), slug("product_name")).alias("name_node"),
+    )
+    vertices = (
+        nodes.select(F.col("sku_node").alias("vertex"))
+        .unionByName(nodes.select(F.col("name_node").alias("vertex")))
+        .where(F.col("vertex").isNotNull())
+        .distinct()
+    )
+    edges = nodes.where(F.col("sku_node").isNotNull() & F.col("name_node").isNotNull()).select(
+        F.col("sku_node").alias("src"), F.col("name_node").alias("dst")
+    ).distinct()
+    labelled = component_sizes(connected_components(vertices, edges))
+    return labelled.select(
+        F.col("vertex").alias("product_key"),
+        F.col("component").alias("component_key"),
+        F.col("component_size").cast("bigint").alias("component_size"),
+    )

@@ -362,3 +362,23 @@ def incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     raw = _b(spark, tables_dir).raw_orders
     return apply_order_batches(spark, raw, store_root_for(spark, tables_dir))
+
+
+def product_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKU and name keys sold together, linked into connected product identities."""
+    return analysis.product_identity_components(_b(spark, tables_dir).stg_order_items)
+
+
+def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all staging and mart tables plus the checks, returning the family report.
+
+    Tables are stored under the shared checkpoint folder, one warehouse per
+    input folder.
+    """
+    import hashlib
+
+    from storeloom.plans.refresh import warehouse_refresh as refresh
+    from storeloom.session import checkpoint_root
+
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return refresh(spark, tables_dir, f"{checkpoint_root(spark)}/warehouse/{digest}")

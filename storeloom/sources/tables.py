@@ -87,14 +87,41 @@ class Warehouse:
         fs.create(marker, True).close()
 
     def committed_runs(self) -> list[str]:
+        """Committed runs, oldest commit first."""
         fs, pattern, _ = _hadoop_fs(self.spark, f"{self.root}/runs/*/{_COMMIT_MARKER}")
         statuses = fs.globStatus(pattern) or []
-        return sorted(s.getPath().getParent().getName() for s in statuses)
+        ordered = sorted(statuses, key=lambda s: (s.getModificationTime(), s.getPath().getParent().getName()))
+        return [s.getPath().getParent().getName() for s in ordered]
+
+    def is_committed(self, run_id: str) -> bool:
+        fs, marker, _ = _hadoop_fs(self.spark, f"{self.run_path(run_id)}/{_COMMIT_MARKER}")
+        return fs.exists(marker)
 
     def latest_run(self) -> str | None:
         runs = self.committed_runs()
         return runs[-1] if runs else None
 
+    def input_run_id(self, *input_paths: str, salt: str = "") -> str:
+        """A run id derived from the inputs' file listing (paths, sizes, change times).
+
+        A rerun over unchanged inputs gets the same id: it finds the run
+        committed and reuses it, or, after a stop part-way, rewrites that same
+        run folder instead of leaving a partial one behind.
+        """
+        import hashlib
+
+        digest = hashlib.sha1(salt.encode())
+        for path in input_paths:
+            fs, hpath, _ = _hadoop_fs(self.spark, path)
+            files = fs.listFiles(hpath, True)
+            entries = []
+            while files.hasNext():
+                st = files.next()
+                entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+            for entry in sorted(entries):
+                digest.update(entry.encode())
+        return digest.hexdigest()[:20]
+
     def read(self, name: str, run_id: str | None = None) -> DataFrame:
         """Read a table of the given run, or of the latest committed run."""
         run = run_id or self.latest_run()
