@@ -343,13 +343,16 @@ def generic_sku_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All 31 validation statements over one build, as one audit table."""
-    b = _b(spark, tables_dir)
-    tie_out = analysis.family_revenue_tie_out(b.fct_order_items, b.fct_orders, b.product_performance_by_family)
-    return quality.validation_report(
-        b.stg_order_items, b.stg_orders, b.dim_products, b.dim_products_historical,
-        b.dim_customers, b.fct_order_items, b.fct_orders, b.product_performance_by_family, tie_out,
-    )
+    """All 31 validation statements as the audit table stored by the refresh of these inputs.
+
+    The refresh writes each mart once, so the checks scan stored tables
+    instead of recomputing the chain per statement; an already committed
+    refresh of unchanged inputs is reused.
+    """
+    from storeloom.plans.refresh import refresh_warehouse_for
+
+    warehouse, run = refresh_warehouse_for(spark, tables_dir)
+    return warehouse.read("validation_report", run)
 
 
 # -- incremental -------------------------------------------------------------------
@@ -375,10 +378,31 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     Tables are stored under the shared checkpoint folder, one warehouse per
     input folder.
     """
-    import hashlib
+    from storeloom.plans.refresh import family_report_view, refresh_warehouse_for
+
+    warehouse, run = refresh_warehouse_for(spark, tables_dir)
+    return family_report_view(warehouse, run)
+
 
-    from storeloom.plans.refresh import warehouse_refresh as refresh
+# -- predictive --------------------------------------------------------------------
+
+def repeat_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each first-time customer orders again within 180 days (logistic regression)."""
+    from storeloom.plans.forecasting import repeat_purchase_propensity as score
     from storeloom.session import checkpoint_root
 
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return refresh(spark, tables_dir, f"{checkpoint_root(spark)}/warehouse/{digest}")
+    checkpoint_root(spark)
+    b = _b(spark, tables_dir)
+    scored, _ = score(b.fct_orders, b.dim_customers)
+    return scored
+
+
+def family_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly units per product family forecast for the next 12 weeks."""
+    from storeloom.plans.forecasting import family_demand_forecast as forecast
+    from storeloom.plans.forecasting import weekly_family_units
+    from storeloom.session import ship_package
+
+    ship_package(spark)
+    b = _b(spark, tables_dir)
+    return forecast(weekly_family_units(b.live_order_lines, b.product_family_map))
