@@ -52,11 +52,49 @@ def keep_best(
 
 
 def number_within(
-    df: DataFrame, key: str, order: Sequence[Column], name: str
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    name: str,
+    hot_rows: int | None = None,
 ) -> DataFrame:
-    """Number each key's rows 1, 2, ... in ``order`` (a ROW_NUMBER sequence)."""
+    """Number each key's rows 1, 2, ... in ``order`` (a ROW_NUMBER sequence).
+
+    ``order`` must be a total order of the rows (rows tying on all of it are
+    identical), so the numbering is the same on every run. With ``hot_rows``,
+    keys holding more rows than that are numbered without sending all of a key
+    to one task: their rows are range-partitioned on (key, order), numbered
+    within each partition, and shifted by the row counts of the key's earlier
+    partitions. At most total_rows / hot_rows keys can be hot, which bounds
+    the broadcast list of hot keys.
+    """
     window = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(window).cast("bigint"))
+    if hot_rows is None:
+        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
+    hot = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > hot_rows)
+        .select(key, F.lit(True).alias("__hot"))
+    )
+    tagged = df.join(F.broadcast(hot), key, "left")
+    normal = tagged.where(F.col("__hot").isNull()).drop("__hot").withColumn(
+        name, F.row_number().over(window).cast("bigint")
+    )
+    spread = (
+        tagged.where(F.col("__hot").isNotNull()).drop("__hot")
+        .repartitionByRange(F.col(key), *order)
+        .withColumn("__pid", F.spark_partition_id())
+    )
+    local = spread.withColumn(
+        "__pos", F.row_number().over(Window.partitionBy("__pid", key).orderBy(*order))
+    )
+    counts = local.groupBy(key, "__pid").agg(F.count(F.lit(1)).alias("__c"))
+    earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(earlier), F.lit(0))).drop("__c")
+    numbered = local.join(F.broadcast(offsets), [key, "__pid"]).withColumn(
+        name, (F.col("__off") + F.col("__pos")).cast("bigint")
+    ).drop("__pid", "__pos", "__off")
+    return normal.unionByName(numbered.select(*normal.columns))
 
 
 def fill_from_siblings(

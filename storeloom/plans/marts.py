@@ -223,7 +223,13 @@ def dim_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def fct_order_items(order_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+# Orders with more lines than this are numbered across several tasks.
+HOT_ORDER_LINES = 1_000_000
+
+
+def fct_order_items(
+    order_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, hot_order_lines: int | None = HOT_ORDER_LINES
+) -> DataFrame:
     """One row per staged line with line key, product key and line revenue.
 
     Lines are numbered within their order by SKU, name, quantity and price
@@ -241,7 +247,7 @@ def fct_order_items(order_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULA
         *[c(x).asc_nulls_first() for x in ORDER_LINE_COLUMNS if x not in keys and x != "order_number"],
         *[c(x).asc_nulls_first() for x in keys],
     ]
-    numbered = number_within(order_lines, "order_number", order, "order_item_number")
+    numbered = number_within(order_lines, "order_number", order, "order_item_number", hot_order_lines)
     width = vocab.line_number_width
     gross = money_mul("quantity", "lineitem_price")
     return numbered.select(

@@ -114,3 +114,18 @@ def test_line_numbers_cut_to_three_characters(spark):
             for r in fct_order_items(spark.createDataFrame(rows, schema)).collect()}
     assert keys[100] == keys[1000] == "#9-100"
     assert keys[7] == "#9-007"
+
+
+def test_hot_orders_are_numbered_across_tasks(spark):
+    from storeloom.plans.marts import fct_order_items
+    from storeloom.plans.staging import stg_order_items
+    from tests.example_store import raw_tables
+
+    raw, _, _ = raw_tables(spark)
+    # Invented: the example lines repeated 30 times under two order numbers, plus the originals.
+    many = raw.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30)))).drop("copy").unionByName(raw)
+    lines = stg_order_items(many).repartition(7)
+    plain = fct_order_items(lines, hot_order_lines=None)
+    split = fct_order_items(lines, hot_order_lines=20)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    assert split.count() == plain.count() == 31 * 10
