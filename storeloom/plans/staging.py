@@ -135,7 +135,9 @@ def stg_orders(order_lines: DataFrame) -> DataFrame:
 
     MAX is taken column by column, so an order may mix values from different
     lines (a later line saying 'refunded' wins over 'paid'). A NULL order
-    number forms one row.
+    number forms one row. The distinct-SKU count is aggregated on its own and
+    joined back, which keeps the 26 maxima in a single two-phase aggregation
+    instead of dragging them through Spark's four-phase distinct plan.
     """
     rolled = rollup_to_grain(
         order_lines,
@@ -144,10 +146,16 @@ def stg_orders(order_lines: DataFrame) -> DataFrame:
         measures=[
             F.sum("quantity").alias("total_items"),
             F.count(F.lit(1)).alias("line_item_count"),
-            F.count_distinct("sku").alias("distinct_sku_count"),
         ],
     )
-    return rolled.select(*ORDER_COLUMNS)
+    skus = (
+        order_lines.select(F.col("order_number").alias("__order"), "sku").distinct()
+        .groupBy("__order").agg(F.count("sku").alias("distinct_sku_count"))
+    )
+    joined = rolled.join(skus, rolled["order_number"].eqNullSafe(skus["__order"]), "left")
+    return joined.withColumn(
+        "distinct_sku_count", F.coalesce(F.col("distinct_sku_count"), F.lit(0)).cast("bigint")
+    ).select(*ORDER_COLUMNS)
 
 
 def stg_products(raw_products: DataFrame) -> DataFrame:
