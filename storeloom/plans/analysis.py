@@ -273,3 +273,55 @@ def product_identity_components(order_lines: DataFrame, vocab: Vocabulary = DEFA
         F.col("component").alias("component_key"),
         F.col("component_size").cast("bigint").alias("component_size"),
     )
+
+
+def sales_by_product_identity(live_lines: DataFrame, identities: DataFrame) -> DataFrame:
+    """Uncancelled sales per connected product identity, next to the keys it merges.
+
+    Lines keep their own product key for the join, so a sale recorded under a
+    name key is credited to the identity it belongs to. Lines without a key,
+    or whose key never became a node, form the NULL identity. Lines are first
+    reduced to one row per (product key, order).
+    """
+    per_key_order = live_lines.groupBy("product_key", "order_number").agg(
+        F.sum("quantity").alias("__units"),
+        F.sum("gross_item_revenue").alias("__gross"),
+    )
+    nodes = identities.select("product_key", "component_key", "component_size")
+    joined = per_key_order.join(nodes, "product_key", "left")
+    return joined.groupBy("component_key").agg(
+        F.max("component_size").alias("component_size"),
+        F.count_distinct("product_key").alias("keys_sold"),
+        F.count_distinct("order_number").alias("orders"),
+        F.sum("__units").alias("units_sold"),
+        F.sum("__gross").cast("decimal(38,9)").alias("gross_revenue"),
+    )
+
+
+def _components_sql() -> str:
+    from storeloom.plans import sqltext as q
+    from storeloom.plans.staging import STAGED_ORDER_LINES_BODY
+
+    sku_node = f"CASE WHEN sku IS NOT NULL AND {q.usable_sku('sku')} THEN 'SKU|' || {q.norm('sku')} END"
+    name_node = f"'NAME|' || {q.slug('product_name')}"
+    return f"""
+WITH RECURSIVE lines AS (
+{STAGED_ORDER_LINES_BODY}
+),
+nodes AS (SELECT {sku_node} AS s, {name_node} AS n FROM lines),
+vertices AS (SELECT s AS v FROM nodes WHERE s IS NOT NULL UNION SELECT n FROM nodes WHERE n IS NOT NULL),
+edges AS (SELECT s AS a, n AS b FROM nodes WHERE s IS NOT NULL AND n IS NOT NULL
+          UNION SELECT n, s FROM nodes WHERE s IS NOT NULL AND n IS NOT NULL),
+reach(v, label) AS (
+  SELECT v, v FROM vertices
+  UNION
+  SELECT e.b, r.label FROM reach r JOIN edges e ON r.v = e.a
+),
+labelled AS (SELECT v, min(label) AS component_key FROM reach GROUP BY v)
+SELECT v AS product_key, component_key,
+  count(*) OVER (PARTITION BY component_key) AS component_size
+FROM labelled"""
+
+
+# Each sold node with the smallest node of its connected component and the component's size.
+COMPONENTS_SQL = _components_sql()

@@ -140,6 +140,24 @@ def apply_order_batches(
     return store.lines()
 
 
+def rebuild_from_lines(store: OrderLineStore) -> dict[str, DataFrame]:
+    """Rebuild the staged orders and both facts from the merged lines, replacing the previous ones.
+
+    Returns the stored tables read back.
+    """
+    from storeloom.plans.marts import fct_order_items, fct_orders
+    from storeloom.plans.staging import stg_orders
+
+    lines = store.lines().drop(BATCH)
+    out = {}
+    orders = stg_orders(lines)
+    for name, df in (("stg_orders", orders), ("fct_order_items", fct_order_items(lines)), ("fct_orders", fct_orders(orders))):
+        path = f"{store.root}/derived/{name}"
+        df.write.mode("overwrite").parquet(path)
+        out[name] = store.spark.read.parquet(path)
+    return out
+
+
 def store_root_for(spark: SparkSession, tables_dir: str) -> str:
     """A store folder under the shared checkpoint folder, one per input folder."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]

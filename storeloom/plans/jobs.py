@@ -358,13 +358,24 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- incremental -------------------------------------------------------------------
 
 def incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the order export's batches into the stored staged lines (rerun-safe)."""
-    from storeloom.plans.incremental import apply_order_batches, store_root_for
+    """Merge the order export's batches into the stored staged lines (rerun-safe), then
+    rebuild the staged orders and both facts from the merged lines."""
+    from storeloom.plans.incremental import OrderLineStore, apply_order_batches, rebuild_from_lines, store_root_for
     from storeloom.session import checkpoint_root
 
     checkpoint_root(spark)
     raw = _b(spark, tables_dir).raw_orders
-    return apply_order_batches(spark, raw, store_root_for(spark, tables_dir))
+    root = store_root_for(spark, tables_dir)
+    lines = apply_order_batches(spark, raw, root)
+    rebuild_from_lines(OrderLineStore(spark, root))
+    return lines
+
+
+def sales_by_product_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uncancelled units and revenue per connected product identity."""
+    b = _b(spark, tables_dir)
+    identities = analysis.product_identity_components(b.stg_order_items).checkpoint(eager=True)
+    return analysis.sales_by_product_identity(b.live_order_lines, identities)
 
 
 def product_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:

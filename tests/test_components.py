@@ -62,3 +62,18 @@ def test_identities_from_lines(spark):
         if a and b:
             edges.append((a, b))
     assert got == _union_find(vertices, edges)
+
+
+def test_identity_sales_conserve_revenue(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from storeloom.plans import jobs
+
+    d = str(data_root / "sf0.001")
+    by_identity = jobs.sales_by_product_identity(spark, d)
+    live = jobs.live_order_lines(spark, d)
+    a = by_identity.agg(F.sum("gross_revenue").alias("g"), F.sum("units_sold").alias("u")).first()
+    b = live.agg(F.sum("gross_item_revenue").alias("g"), F.sum("quantity").alias("u")).first()
+    assert (a.g, a.u) == (b.g, b.u)
+    keys = live.where(F.col("product_key").isNotNull()).select("product_key").distinct().count()
+    assert by_identity.agg(F.sum("keys_sold")).first()[0] == keys

@@ -75,3 +75,16 @@ def test_stop_before_ledger_is_repaired_by_rerun(spark, scratch):
     ledger.checkpoint(eager=True).write.mode("overwrite").parquet(store.ledger_path)
     got = apply_order_batches(spark, raw, root, buckets=4)
     assert _same(got.select(*expected.columns), expected)
+
+
+def test_rebuilds_orders_and_facts_from_merged_lines(spark, scratch):
+    from storeloom.plans.incremental import rebuild_from_lines
+
+    root = str(scratch / "rebuild")
+    apply_order_batches(spark, _raw(spark, ROWS), root, buckets=4)
+    tables = rebuild_from_lines(OrderLineStore(spark, root, buckets=4))
+    orders = {r.order_number: r for r in tables["fct_orders"].collect()}
+    assert orders["#1"].financial_status == "refunded" and orders["#1"].line_item_count == 1
+    assert orders["#2"].financial_status == "voided" and orders["#2"].line_item_count == 1
+    assert orders["#3"].line_item_count == 2
+    assert tables["fct_order_items"].count() == 5
