@@ -1,4 +1,4 @@
-"""Predictive reports judged on held-out data."""
+"""Predictive reports measured on held-out data."""
 
 from __future__ import annotations
 
