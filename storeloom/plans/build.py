@@ -51,6 +51,11 @@ class WarehouseBuild:
     def stg_orders(self) -> DataFrame:
         return staging.stg_orders(self.stg_order_items)
 
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        """The order fact without its distinct-SKU count, for consumers of header fields only."""
+        return marts.fct_orders(staging.stg_orders(self.stg_order_items, with_sku_count=False))
+
     @cached_property
     def stg_products(self) -> DataFrame:
         return staging.stg_products(self.raw_products)
@@ -70,7 +75,7 @@ class WarehouseBuild:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return marts.dim_customers(self.stg_customers, self.stg_orders)
+        return marts.dim_customers(self.stg_customers, self.order_headers)
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
@@ -87,10 +92,10 @@ class WarehouseBuild:
 
     @cached_property
     def live_order_lines(self) -> DataFrame:
-        return analysis.live_order_lines(self.fct_order_items, self.fct_orders)
+        return analysis.live_order_lines(self.fct_order_items, self.order_headers)
 
     @cached_property
     def product_performance_by_family(self) -> DataFrame:
         return analysis.product_performance_by_family(
-            self.fct_order_items, self.fct_orders, self.product_family_map
+            self.fct_order_items, self.order_headers, self.product_family_map
         )

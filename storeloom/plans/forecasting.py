@@ -189,3 +189,18 @@ def forecast_backtest(weekly_units: DataFrame, horizon: int = FORECAST_WEEKS) ->
         F.avg(F.abs(F.col("forecast_units") - units)).alias("mae"),
         F.avg(F.abs(F.col("naive") - units)).alias("naive_mae"),
     )
+
+
+def _weekly_units_sql() -> str:
+    from storeloom.plans.analysis import family_sql
+
+    return family_sql("""
+SELECT f.product_family_key, CAST(date_trunc('week', l.order_date) AS DATE) AS week_start,
+  CAST(coalesce(sum(l.quantity), 0) AS DOUBLE) AS units
+FROM live_order_lines l JOIN product_family_map f ON l.product_key = f.product_key
+WHERE f.product_family_key IS NOT NULL AND l.order_date IS NOT NULL
+GROUP BY 1, 2""")
+
+
+# Units per family and Monday-starting week over uncancelled orders.
+WEEKLY_UNITS_SQL = _weekly_units_sql()

@@ -84,7 +84,7 @@ def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last order time and distinct orders per normalized email."""
     from storeloom.plans.marts import customer_order_history as history
 
-    return history(_b(spark, tables_dir).stg_orders)
+    return history(_b(spark, tables_dir).order_headers)
 
 
 def latest_sale_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,13 +114,13 @@ def product_performance_by_family(spark: SparkSession, tables_dir: str) -> DataF
 def family_performance_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per product family key alone."""
     b = _b(spark, tables_dir)
-    return analysis.family_performance_by_key(b.fct_order_items, b.fct_orders, b.product_family_map)
+    return analysis.family_performance_by_key(b.fct_order_items, b.order_headers, b.product_family_map)
 
 
 def family_revenue_tie_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Family report revenue against uncancelled line revenue."""
     b = _b(spark, tables_dir)
-    return analysis.family_revenue_tie_out(b.fct_order_items, b.fct_orders, b.product_performance_by_family)
+    return analysis.family_revenue_tie_out(b.fct_order_items, b.order_headers, b.product_performance_by_family)
 
 
 def residual_size_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,11 +137,11 @@ def top_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _b(spark, tables_dir)
-    return reports.product_sales(b.fct_order_items, b.fct_orders)
+    return reports.product_sales(b.fct_order_items, b.order_headers)
 
 
 def average_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.average_order_value(_b(spark, tables_dir).fct_orders)
+    return reports.average_order_value(_b(spark, tables_dir).order_headers)
 
 
 def repeat_vs_one_time_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def repeat_vs_one_time_customers(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def refund_patterns_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.refund_patterns_monthly(_b(spark, tables_dir).fct_orders)
+    return reports.refund_patterns_monthly(_b(spark, tables_dir).order_headers)
 
 
 def product_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,24 +169,24 @@ def family_variant_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _b(spark, tables_dir)
-    return reports.daily_sales_summary(b.fct_order_items, b.fct_orders)
+    return reports.daily_sales_summary(b.fct_order_items, b.order_headers)
 
 
 def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.sales_by_region(_b(spark, tables_dir).fct_orders)
+    return reports.sales_by_region(_b(spark, tables_dir).order_headers)
 
 
 def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.payment_method_mix(_b(spark, tables_dir).fct_orders)
+    return reports.payment_method_mix(_b(spark, tables_dir).order_headers)
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _b(spark, tables_dir)
-    return reports.customer_lifetime_value(b.fct_orders, b.dim_customers)
+    return reports.customer_lifetime_value(b.order_headers, b.dim_customers)
 
 
 def cohort_retention_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cohort_retention_monthly(_b(spark, tables_dir).fct_orders)
+    return reports.cohort_retention_monthly(_b(spark, tables_dir).order_headers)
 
 
 def catalog_coverage_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,11 +201,11 @@ def sell_through_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_rate_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _b(spark, tables_dir)
-    return reports.discount_rate_by_family(b.fct_order_items, b.fct_orders, b.product_family_map)
+    return reports.discount_rate_by_family(b.fct_order_items, b.order_headers, b.product_family_map)
 
 
 def fulfillment_latency_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.fulfillment_latency_monthly(_b(spark, tables_dir).fct_orders)
+    return reports.fulfillment_latency_monthly(_b(spark, tables_dir).order_headers)
 
 
 def late_export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,11 +226,11 @@ def sold_price_vs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_distinct_customers_monthly(_b(spark, tables_dir).stg_orders)
+    return reports.approx_distinct_customers_monthly(_b(spark, tables_dir).order_headers)
 
 
 def approx_fulfillment_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_fulfillment_latency_quantiles(_b(spark, tables_dir).fct_orders)
+    return reports.approx_fulfillment_latency_quantiles(_b(spark, tables_dir).order_headers)
 
 
 def approx_hot_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def customer_duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame
 def orders_unmatched_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _b(spark, tables_dir)
     return quality.join_coverage(
-        b.stg_orders, norm("customer_email"), b.dim_customers, "customer_email",
+        b.order_headers, norm("customer_email"), b.dim_customers, "customer_email",
         "total_orders", "unmatched_orders_with_email", F.col("customer_email").isNotNull(),
     )
 
@@ -325,17 +325,17 @@ def order_duplicate_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fct_orders_unmatched_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _b(spark, tables_dir)
     return quality.join_coverage(
-        b.fct_orders, F.col("customer_email"), b.dim_customers, "customer_email",
+        b.order_headers, F.col("customer_email"), b.dim_customers, "customer_email",
         "fact_rows", "unmatched_fact_rows_with_email", F.col("customer_email").isNotNull(),
     )
 
 
 def orders_blank_email(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.count_where(_b(spark, tables_dir).fct_orders, is_blank("customer_email"), "null_email_orders")
+    return quality.count_where(_b(spark, tables_dir).order_headers, is_blank("customer_email"), "null_email_orders")
 
 
 def refund_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.refund_profile(_b(spark, tables_dir).fct_orders)
+    return quality.refund_profile(_b(spark, tables_dir).order_headers)
 
 
 def generic_sku_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,6 +408,14 @@ def repeat_purchase_propensity(spark: SparkSession, tables_dir: str) -> DataFram
     return scored
 
 
+def family_weekly_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per product family and UTC week (Monday start) over uncancelled orders."""
+    from storeloom.plans.forecasting import weekly_family_units
+
+    b = _b(spark, tables_dir)
+    return weekly_family_units(b.live_order_lines, b.product_family_map)
+
+
 def family_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly units per product family forecast for the next 12 weeks."""
     from storeloom.plans.forecasting import family_demand_forecast as forecast

@@ -130,7 +130,7 @@ def stg_order_items(raw_orders: DataFrame, keep_exported_at: bool = False) -> Da
     return raw_orders.select(*cols)
 
 
-def stg_orders(order_lines: DataFrame) -> DataFrame:
+def stg_orders(order_lines: DataFrame, with_sku_count: bool = True) -> DataFrame:
     """One row per order number: each header field's MAX plus line roll-ups.
 
     MAX is taken column by column, so an order may mix values from different
@@ -138,6 +138,8 @@ def stg_orders(order_lines: DataFrame) -> DataFrame:
     number forms one row. The distinct-SKU count is aggregated on its own and
     joined back, which keeps the 26 maxima in a single two-phase aggregation
     instead of dragging them through Spark's four-phase distinct plan.
+    Consumers that never read ``distinct_sku_count`` can pass
+    ``with_sku_count=False`` to skip that side (the column is then NULL).
     """
     rolled = rollup_to_grain(
         order_lines,
@@ -148,6 +150,8 @@ def stg_orders(order_lines: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("line_item_count"),
         ],
     )
+    if not with_sku_count:
+        return rolled.withColumn("distinct_sku_count", F.lit(None).cast("bigint")).select(*ORDER_COLUMNS)
     skus = (
         order_lines.select(F.col("order_number").alias("__order"), "sku").distinct()
         .groupBy("__order").agg(F.count("sku").alias("distinct_sku_count"))
