@@ -51,14 +51,15 @@ def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         created = cancelled = e_day = None
         gross, priced, e_gross, e_priced, e_live, emitted = Decimal(0), 0, Decimal(0), 0, False, False
     for pdf in batches:
-        for value in pdf["created"].dropna():
-            created = _max(created, int(value))
-        for value in pdf["cancelled"].dropna():
-            cancelled = _max(cancelled, int(value))
-        for value in pdf["gross"]:
-            if value is not None and not pd.isna(value):
-                gross += Decimal(value)
-                priced += 1
+        created_max = pdf["created"].max()
+        if not pd.isna(created_max):
+            created = _max(created, int(created_max))
+        cancelled_max = pdf["cancelled"].max()
+        if not pd.isna(cancelled_max):
+            cancelled = _max(cancelled, int(cancelled_max))
+        priced_values = pdf["gross"].dropna()
+        gross += sum((Decimal(v) for v in priced_values), Decimal(0))
+        priced += len(priced_values)
     live = cancelled is None
     day = None if created is None else int(created // _MICROS_PER_DAY)
     rows = []
