@@ -325,3 +325,33 @@ FROM labelled"""
 
 # Each sold node with the smallest node of its connected component and the component's size.
 COMPONENTS_SQL = _components_sql()
+
+
+def _identity_sales_sql() -> str:
+    from storeloom.plans import sqltext as q
+
+    sku_node = f"CASE WHEN sku IS NOT NULL AND {q.usable_sku('sku')} THEN 'SKU|' || {q.norm('sku')} END"
+    name_node = f"'NAME|' || {q.slug('product_name')}"
+    graph = [
+        ("nodes", f"SELECT {sku_node} AS s, {name_node} AS n FROM stg_order_items"),
+        ("vertices", "SELECT s AS v FROM nodes WHERE s IS NOT NULL UNION SELECT n FROM nodes WHERE n IS NOT NULL"),
+        ("edges", "SELECT s AS a, n AS b FROM nodes WHERE s IS NOT NULL AND n IS NOT NULL "
+                  "UNION SELECT n, s FROM nodes WHERE s IS NOT NULL AND n IS NOT NULL"),
+        ("reach(v, label)", "SELECT v, v FROM vertices UNION SELECT e.b, r.label FROM reach r JOIN edges e ON r.v = e.a"),
+        ("identity", "SELECT v AS product_key, min(label) AS component_key FROM reach GROUP BY v"),
+        ("sizes", "SELECT component_key, count(*) AS component_size FROM identity GROUP BY 1"),
+    ]
+    body = q.with_views(FAMILY_VIEWS + graph, """
+SELECT i.component_key, max(s.component_size) AS component_size,
+  count(DISTINCT l.product_key) AS keys_sold, count(DISTINCT l.order_number) AS orders,
+  CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+  CAST(sum(l.gross_item_revenue) AS DECIMAL(38,9)) AS gross_revenue
+FROM live_order_lines l
+LEFT JOIN identity i ON l.product_key = i.product_key
+LEFT JOIN sizes s ON i.component_key = s.component_key
+GROUP BY 1""")
+    return "WITH RECURSIVE " + body.removeprefix("WITH ")
+
+
+# Uncancelled sales per connected product identity.
+IDENTITY_SALES_SQL = _identity_sales_sql()
