@@ -136,118 +136,144 @@ def top_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports -----------------------------------------------------------------------
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines, units and exact revenue per historical product key over uncancelled orders."""
     b = _b(spark, tables_dir)
     return reports.product_sales(b.fct_order_items, b.order_headers)
 
 
 def average_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average order total of uncancelled orders per currency."""
     return reports.average_order_value(_b(spark, tables_dir).order_headers)
 
 
 def repeat_vs_one_time_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported customers split into no orders, one order and repeat buyers."""
     return reports.repeat_vs_one_time_customers(_b(spark, tables_dir).dim_customers)
 
 
 def refund_patterns_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refund count, amount and rate per UTC order month."""
     return reports.refund_patterns_monthly(_b(spark, tables_dir).order_headers)
 
 
 def product_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of uncancelled gross revenue per catalog product category."""
     b = _b(spark, tables_dir)
     return reports.product_mix_by_category(b.live_order_lines, b.dim_products_historical)
 
 
 def monthly_family_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and gross revenue per product family and UTC order month."""
     b = _b(spark, tables_dir)
     return reports.monthly_family_revenue(b.live_order_lines, b.product_family_map)
 
 
 def family_variant_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales of each product key within its family, with its share of the family's units."""
     b = _b(spark, tables_dir)
     return reports.family_variant_drilldown(b.live_order_lines, b.product_family_map)
 
 
 def daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily orders, lines, units, gross and net line revenue over uncancelled orders."""
     b = _b(spark, tables_dir)
     return reports.daily_sales_summary(b.fct_order_items, b.order_headers)
 
 
 def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uncancelled orders, order totals and refunds per shipping country and province."""
     return reports.sales_by_region(_b(spark, tables_dir).order_headers)
 
 
 def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uncancelled orders and order totals per payment method, with the order share."""
     return reports.payment_method_mix(_b(spark, tables_dir).order_headers)
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer email: uncancelled orders, spend, refunds, net spend and order span."""
     b = _b(spark, tables_dir)
     return reports.customer_lifetime_value(b.order_headers, b.dim_customers)
 
 
 def cohort_retention_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by first-order month and how many order again in each later month."""
     return reports.cohort_retention_monthly(_b(spark, tables_dir).order_headers)
 
 
 def catalog_coverage_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products sold but missing from the current catalog, with their uncancelled sales."""
     b = _b(spark, tables_dir)
     return reports.catalog_coverage_gap(b.dim_products_historical, b.live_order_lines)
 
 
 def sell_through_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold against stock on hand per current catalog SKU."""
     b = _b(spark, tables_dir)
     return reports.sell_through_by_variant(b.dim_products, b.live_order_lines)
 
 
 def discount_rate_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line discounts as a share of gross revenue per product family."""
     b = _b(spark, tables_dir)
     return reports.discount_rate_by_family(b.fct_order_items, b.order_headers, b.product_family_map)
 
 
 def fulfillment_latency_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and largest payment-to-fulfilment hours per UTC order month."""
     return reports.fulfillment_latency_monthly(_b(spark, tables_dir).order_headers)
 
 
 def late_export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders first exported more than seven days after they were created."""
     return reports.late_export_audit(_b(spark, tables_dir).stg_order_items_with_export)
 
 
 def order_header_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose lines disagree on an order-level field."""
     return reports.order_header_conflicts(_b(spark, tables_dir).stg_order_items)
 
 
 def customer_export_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shop's own order count per customer against the count from orders."""
     return reports.customer_export_reconciliation(_b(spark, tables_dir).dim_customers)
 
 
 def sold_price_vs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices charged per catalog SKU against its current catalog price."""
     b = _b(spark, tables_dir)
     return reports.sold_price_vs_catalog(b.dim_products, b.fct_order_items)
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per UTC month."""
     return reports.approx_distinct_customers_monthly(_b(spark, tables_dir).order_headers)
 
 
 def approx_fulfillment_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 payment-to-fulfilment hours per month."""
     return reports.approx_fulfillment_latency_quantiles(_b(spark, tables_dir).order_headers)
 
 
 def approx_hot_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs carrying at least 1% of all sold units."""
     return reports.approx_hot_skus(_b(spark, tables_dir).stg_order_items)
 
 
 # -- checks -----------------------------------------------------------------------
 
 def customer_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension rows against distinct emails."""
     return quality.key_profile(_b(spark, tables_dir).dim_customers, "customer_email", distinct_name="distinct_emails")
 
 
 def customer_duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails on more than one customer dimension row."""
     return quality.duplicate_keys(_b(spark, tables_dir).dim_customers, "customer_email")
 
 
 def orders_unmatched_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged orders whose email finds no customer."""
     b = _b(spark, tables_dir)
     return quality.join_coverage(
         b.order_headers, norm("customer_email"), b.dim_customers, "customer_email",
@@ -256,32 +282,39 @@ def orders_unmatched_customers(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def product_sku_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current catalog rows against distinct SKUs."""
     return quality.key_profile(_b(spark, tables_dir).dim_products, "sku", distinct_name="distinct_skus")
 
 
 def product_duplicate_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs on more than one current catalog row."""
     return quality.duplicate_keys(_b(spark, tables_dir).dim_products, "sku")
 
 
 def product_null_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current catalog rows still without a title."""
     return quality.count_where(_b(spark, tables_dir).dim_products, F.col("title").isNull(), "null_title_rows")
 
 
 def historical_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product spine rows against distinct product keys."""
     return quality.key_profile(
         _b(spark, tables_dir).dim_products_historical, "product_key", distinct_name="distinct_product_keys"
     )
 
 
 def historical_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product keys on more than one product spine row."""
     return quality.duplicate_keys(_b(spark, tables_dir).dim_products_historical, "product_key")
 
 
 def historical_source_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product spine rows per source: catalog, sold-only by SKU, sold-only by name."""
     return quality.breakdown(_b(spark, tables_dir).dim_products_historical, "source_type")
 
 
 def catalog_null_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog-sourced product spine rows without a product name."""
     dim = _b(spark, tables_dir).dim_products_historical
     return quality.count_where(
         dim, (F.col("source_type") == "catalog") & F.col("product_name").isNull(), "null_catalog_product_name_rows"
@@ -289,15 +322,18 @@ def catalog_null_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_row_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged lines against line-fact rows."""
     b = _b(spark, tables_dir)
     return quality.row_parity(b.stg_order_items, b.fct_order_items)
 
 
 def line_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line keys on more than one line-fact row."""
     return quality.duplicate_keys(_b(spark, tables_dir).fct_order_items, "order_item_key")
 
 
 def line_product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line-fact rows whose product key finds no product spine row."""
     b = _b(spark, tables_dir)
     return quality.join_coverage(
         b.fct_order_items, F.col("product_key"), b.dim_products_historical, "product_key",
@@ -306,6 +342,7 @@ def line_product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_unmatched_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line-fact rows whose email finds no customer."""
     b = _b(spark, tables_dir)
     return quality.join_coverage(
         b.fct_order_items, F.col("customer_email"), b.dim_customers, "customer_email",
@@ -314,15 +351,18 @@ def line_unmatched_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_row_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged orders against order-fact rows."""
     b = _b(spark, tables_dir)
     return quality.row_parity(b.stg_orders, b.fct_orders)
 
 
 def order_duplicate_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order numbers on more than one order-fact row."""
     return quality.duplicate_keys(_b(spark, tables_dir).fct_orders, "order_number")
 
 
 def fct_orders_unmatched_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-fact rows whose email finds no customer."""
     b = _b(spark, tables_dir)
     return quality.join_coverage(
         b.order_headers, F.col("customer_email"), b.dim_customers, "customer_email",
@@ -331,14 +371,17 @@ def fct_orders_unmatched_customers(spark: SparkSession, tables_dir: str) -> Data
 
 
 def orders_blank_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders without a usable email."""
     return quality.count_where(_b(spark, tables_dir).order_headers, is_blank("customer_email"), "null_email_orders")
 
 
 def refund_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All orders and orders with a positive refunded amount."""
     return quality.refund_profile(_b(spark, tables_dir).order_headers)
 
 
 def generic_sku_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with a generic SKU or a sticker or greeting-card name."""
     return quality.generic_sku_audit(_b(spark, tables_dir).dim_products_historical)
 
 
