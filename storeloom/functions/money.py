@@ -35,3 +35,21 @@ def money_sub(a: ColumnOrName, b: ColumnOrName) -> Column:
 def money_round(c: ColumnOrName, digits: int = 2) -> Column:
     """Round half away from zero, kept as decimal(38,9)."""
     return F.round(_col(c), digits).cast(MONEY)
+
+
+def rounded_mean(total: str, count: str, digits: int = 2) -> Column:
+    """``total / count`` rounded half away from zero to ``digits`` decimals, exactly.
+
+    ``total`` names a decimal(38,9) sum and ``count`` the number of values
+    summed. The quotient is formed from whole billionths by integer division,
+    so no intermediate rounding can move a mean lying near a half unit.
+    NULL when nothing was counted.
+    """
+    unit = 10 ** (9 - digits)
+    nanos = f"CAST(`{total}` * 1000000000 AS DECIMAL(38,0))"
+    units = f"((2 * abs({nanos}) + `{count}` * {unit}) div (`{count}` * {2 * unit}))"
+    signed = f"CASE WHEN {nanos} < 0 THEN -{units} ELSE {units} END"
+    return F.expr(
+        f"CASE WHEN `{count}` > 0 THEN "
+        f"CAST(CAST({signed} AS DECIMAL(36,0)) / {10 ** digits} AS DECIMAL(38,9)) END"
+    )

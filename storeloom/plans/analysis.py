@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storeloom.config import DEFAULT_VOCABULARY, Vocabulary
 from storeloom.functions.dates import utc_date
-from storeloom.functions.money import money_mul, money_round
+from storeloom.functions.money import money_mul, money_round, rounded_mean
 from storeloom.functions.products import family_name, product_family_key
 
 FAMILY_REPORT_COLUMNS: tuple[str, ...] = (
@@ -68,13 +68,22 @@ def _family_measures() -> list[Column]:
     return [
         F.count_distinct("order_number").alias("orders_containing_family"),
         F.sum("quantity").alias("units_sold"),
-        money_round(F.sum("gross_item_revenue")).alias("gross_family_revenue"),
-        money_round(F.avg("gross_item_revenue")).alias("avg_revenue_per_order_line"),
+        F.sum("gross_item_revenue").alias("__revenue"),
+        F.count("gross_item_revenue").alias("__priced_lines"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     ]
 
 
+def _finish_family_measures(df: DataFrame) -> DataFrame:
+    return df.withColumns(
+        {
+            "gross_family_revenue": money_round(F.col("__revenue")),
+            "avg_revenue_per_order_line": rounded_mean("__revenue", "__priced_lines"),
+        }
+    ).select(*FAMILY_REPORT_COLUMNS)
+
+
 def product_performance_by_family(
     fct_items: DataFrame, fct_orders: DataFrame, family_map: DataFrame
 ) -> DataFrame:
@@ -85,7 +94,9 @@ def product_performance_by_family(
     :func:`family_performance_by_key` for one row per family.
     """
     lines = attach_families(live_order_lines(fct_items, fct_orders), family_map)
-    return lines.groupBy("product_family_key", "product_family_name").agg(*_family_measures())
+    return _finish_family_measures(
+        lines.groupBy("product_family_key", "product_family_name").agg(*_family_measures())
+    )
 
 
 def family_performance_by_key(
@@ -93,9 +104,11 @@ def family_performance_by_key(
 ) -> DataFrame:
     """Sales per family key alone; orders are recounted from lines, not summed per name."""
     lines = attach_families(live_order_lines(fct_items, fct_orders), family_map)
-    return lines.groupBy("product_family_key").agg(
-        F.min("product_family_name").alias("product_family_name"), *_family_measures()
-    ).select(*FAMILY_REPORT_COLUMNS)
+    return _finish_family_measures(
+        lines.groupBy("product_family_key").agg(
+            F.min("product_family_name").alias("product_family_name"), *_family_measures()
+        )
+    )
 
 
 def side_by_side(*frames: DataFrame) -> DataFrame:

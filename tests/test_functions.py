@@ -129,3 +129,15 @@ def test_hot_orders_are_numbered_across_tasks(spark):
     split = fct_order_items(lines, hot_order_lines=20)
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
     assert split.count() == plain.count() == 31 * 10
+
+
+def test_rounded_mean_is_exact_at_half_cents(spark):
+    from storeloom.functions.money import rounded_mean
+
+    # Invented groups: means of exactly x.xx5, a negative one, and one just below a half cent.
+    rows = [("a", "0.010"), ("a", "0.000"), ("b", "-0.015"), ("c", "0.004999999"), ("c", "0.005000000"),
+            ("c", "0.005000000"), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v string").withColumn("v", F.col("v").cast("decimal(38,9)"))
+    sums = df.groupBy("g").agg(F.sum("v").alias("t"), F.count("v").alias("n"))
+    got = {r.g: r.m for r in sums.select("g", rounded_mean("t", "n").alias("m")).collect()}
+    assert got == {"a": Decimal("0.01"), "b": Decimal("-0.02"), "c": Decimal("0.00"), "d": None}
