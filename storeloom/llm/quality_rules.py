@@ -17,6 +17,9 @@ MOST_LOST = 50  # hundredths of the characters in words
 
 #: A line of text ends like a sentence, with closing quotes or brackets at most after it.
 SENTENCE_END = r"""[.!?:;,…。！？]["'’”»)\]*_]*[\x20\x09-\x0D]*$"""
+#: A sentence that ends inside a line, and the words from which such a line needs no end of its own.
+SENTENCE_INSIDE = r"[.!?…。！？][\x20\x09]"
+LONG_LINE = 12
 #: Marks that separate the entries of menus and link lists.
 SEPARATORS = r"[\x20\x09][|»›•·>][\x20\x09]"
 #: Two or more marks in a row, as in decorated or broken text; ellipses and dashes are not meant.
@@ -66,7 +69,7 @@ def _word_chars(text: Column) -> Column:
 def keep_line(line: Column) -> Column:
     """Whether a line reads like text: it ends like a sentence and is no menu, decoration or page furniture."""
     words = F.size(F.split(F.trim(line), WHITE))
-    prose = line.rlike(SENTENCE_END)
+    prose = line.rlike(SENTENCE_END) | ((words >= LONG_LINE) & line.rlike(SENTENCE_INSIDE))
     menu = F.regexp_count(line, F.lit(SEPARATORS)) * 4 >= words
     marked = F.regexp_count(line, F.lit(MARK_RUNS)) * 4 >= words
     furniture = (words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE)
