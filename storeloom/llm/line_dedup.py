@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeloom.llm.regions import links_in_regions
-from storeloom.llm.text_hash import mix, pieces, text_bytes
+from storeloom.llm.text_hash import distinct, mix, pieces, text_bytes
 from storeloom.operators.graph import connected_components
 from storeloom.session import checkpoint_root, ship_package
 
@@ -53,7 +53,7 @@ def character_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """Each row's sorted distinct hashes of five-character shingles; lines have five characters at least."""
     for shingles, bounds in _character_shingles(column):
         for begin, end in zip(bounds[:-1].tolist(), _shingle_ends(bounds).tolist(), strict=True):
-            yield np.unique(shingles[begin:end])
+            yield distinct(shingles[begin:end])
 
 
 def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -65,7 +65,11 @@ def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     own = shingles[np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many) + bounds[:-1][owner]]
     bins = ((own >> np.uint64(32)) * np.uint64(_BINS)) >> np.uint64(32)
     held = np.full(rows * _BINS, _EMPTY)
-    np.minimum.at(held, owner * _BINS + bins.astype(np.int64), own)
+    placed = (owner * _BINS).astype(np.uint64) + bins
+    placed = np.sort(placed << np.uint64(32) | own & np.uint64(0xFFFFFFFF))
+    slots = (placed >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(slots, prepend=-1))
+    held[slots[first]] = placed[first] & np.uint64(0xFFFFFFFF)
     held = held.reshape(rows, _BINS)
     filled = held.copy()
     for step in range(1, _BINS):
@@ -109,8 +113,9 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n", -1)).alias("line_no", "line"))
     lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).where(F.length("line") >= SHINGLE)
-    texts = lines.select(F.col("line").alias("text")).distinct()
-    texts = texts.select(F.xxhash64("text").alias("id"), F.length("text").cast("long").alias("elements"), "text")
+    lines = lines.withColumn("id", F.xxhash64("line"))
+    texts = lines.groupBy("id").agg(F.first("line").alias("text"))
+    texts = texts.select("id", F.length("text").cast("long").alias("elements"), "text")
     bands = texts.select("id", "text").mapInArrow(_bands, "id long, band long")
     pivots = bands.groupBy("band").agg(F.min("id").alias("region"), F.max("id").alias("last"))
     pivots = pivots.where("region != last").select("band", "region")
@@ -118,7 +123,7 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     links = links_in_regions(regions, texts, character_sets)
     ends = links.select(F.col("id").alias("vertex")).union(links.select("linked"))
     labels = connected_components(ends, links.toDF("src", "dst")).withColumnRenamed("vertex", "id")
-    placed = lines.select("doc_id", "line_no", F.xxhash64("line").alias("id")).join(labels, "id", "left")
+    placed = lines.select("doc_id", "line_no", "id").join(labels, "id", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "id").alias("line_group"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")
     firsts = placed.groupBy("line_group").agg(F.min(place).alias("first"))

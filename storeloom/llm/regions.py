@@ -10,6 +10,7 @@ does not already connect are compared, ring by ring.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 SIMILAR = 80
 #: Elements of sets that one task compares at a time.
 REGION_ELEMENTS = 2_000_000
+#: Turns a column of texts into sorted arrays of distinct hashes.
+SetsOf = Callable[[pa.Array], Iterator[np.ndarray]]
+_FEW = 3
 _LEAF = 48
 _PIVOTS = 8
 
@@ -102,16 +106,29 @@ def _component_links(region: Region, ids: np.ndarray) -> pa.Table:
     return _rows(id=ids[other], linked=ids[region.component[other]])
 
 
-def _join_region(sets_of: Callable[[pa.Array], Iterator[np.ndarray]], similar: int, table: pa.Table) -> pa.Table:
+def _connect_few(ids: np.ndarray, sets: list[np.ndarray], similar: int) -> pa.Table:
+    """Links of a region of two or three sets, without an index."""
+    pairs = []
+    for one in range(len(sets)):
+        for other in range(one):
+            common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+            if 100 * common >= similar * (len(sets[one]) + len(sets[other]) - common):
+                pairs.append((ids[one], ids[other]))
+    return _rows(id=[a for a, _ in pairs], linked=[b for _, b in pairs])
+
+
+def _join_region(table: pa.Table, sets: list[np.ndarray], similar: int) -> pa.Table:
     """Links of one region; of a region dealt over tasks, each member's ring around the pivot."""
-    table = table.combine_chunks().sort_by("id")
     ids = table["id"].to_numpy()
-    region = Region(list(sets_of(table["text"].combine_chunks())), similar)
-    if table["parts"][0].as_py() == 1:
+    whole = table["parts"][0].as_py() == 1
+    if whole and len(ids) <= _FEW:
+        return _connect_few(ids, sets, similar)
+    region = Region(sets, similar)
+    if whole:
         region.settle(np.arange(len(ids)))
         return _component_links(region, ids)
     pivot = table["region"][0].as_py()
-    at = int(np.searchsorted(ids, pivot))
+    at = int(np.flatnonzero(ids == pivot)[0])
     common = region.shared(at)
     either = region.sizes + region.sizes[at] - common
     rings = 100 * (either - common) // ((100 - similar) * either)
@@ -119,19 +136,44 @@ def _join_region(sets_of: Callable[[pa.Array], Iterator[np.ndarray]], similar: i
     return _rows(region=[pivot] * len(ids), id=ids, linked=linked, ring=rings.astype(np.int32), elements=region.sizes)
 
 
-def _join_rings(sets_of: Callable[[pa.Array], Iterator[np.ndarray]], similar: int, table: pa.Table) -> pa.Table:
-    """Links between the sets asked about and the others of one part of a ring."""
-    table = table.combine_chunks().group_by(["id", "text"]).aggregate([("asked", "max")]).sort_by("id")
+def _join_rings(table: pa.Table, sets: list[np.ndarray], similar: int) -> pa.Table:
+    """Links between the sets asked about and all others of one part of a ring."""
     ids = table["id"].to_numpy()
-    region = Region(list(sets_of(table["text"].combine_chunks())), similar)
-    region.compare(np.flatnonzero(table["asked_max"].to_numpy()), np.arange(len(ids)))
+    region = Region(sets, similar)
+    region.compare(np.flatnonzero(table["asked"].to_numpy()), np.arange(len(ids)))
     return _component_links(region, ids)
 
 
+def _each_group(
+    rows: DataFrame, keys: list[str], sets_of: SetsOf, join: Callable[[pa.Table, list[np.ndarray], int], pa.Table], similar: int
+) -> DataFrame:
+    """Apply ``join`` to the rows of each key. Groups stream through a sorted partition, as most are tiny."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group = None
+        for batch in chain(batches, [None]):
+            parts = [t for t in (open_group, batch and pa.Table.from_batches([batch])) if t is not None]
+            if not parts:
+                return
+            table = pa.concat_tables(parts).combine_chunks()
+            edges = np.ones(table.num_rows + 1, dtype=bool)
+            edges[1:-1] = np.any([x[1:] != x[:-1] for x in (table[k].to_numpy() for k in keys)], axis=0)
+            starts = np.flatnonzero(edges)
+            done = starts[-1] if batch is None else starts[-2]
+            open_group = table.slice(done)
+            sets = sets_of(table.slice(0, done)["text"].combine_chunks()) if done else iter(())
+            for low, high in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+                if high <= done:
+                    found = join(table.slice(low, high - low), list(islice(sets, high - low)), similar)
+                    yield from found.to_batches()
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(run, LINK_SCHEMA)
+
+
 def links_in_regions(
     regions: DataFrame,
     texts: DataFrame,
-    sets_of: Callable[[pa.Array], Iterator[np.ndarray]],
+    sets_of: SetsOf,
     similar: int = SIMILAR,
     most: int = REGION_ELEMENTS,
 ) -> DataFrame:
@@ -152,14 +194,8 @@ def links_in_regions(
         "region", "id", "parts", F.explode(F.when(F.col("id") == F.col("region"), everywhere).otherwise(one)).alias("part")
     )
 
-    def join_region(table: pa.Table) -> pa.Table:
-        return _join_region(sets_of, similar, table)
-
-    def join_rings(table: pa.Table) -> pa.Table:
-        return _join_rings(sets_of, similar, table)
-
     held = dealt.join(texts.select("id", "text"), "id")
-    found = held.groupBy("region", "part").applyInArrow(join_region, LINK_SCHEMA).checkpoint()
+    found = _each_group(held, ["region", "part"], sets_of, _join_region, similar).checkpoint()
     links = found.where("linked is not null and linked != id").select("id", "linked")
     rings = found.where("ring is not null").dropDuplicates(["region", "id"])
     if rings.isEmpty():
@@ -176,6 +212,8 @@ def links_in_regions(
     columns = others.join(parts, ["region", "ring"]).select(
         "region", "ring", "id", F.explode(everywhere).alias("row"), place.alias("column"), F.lit(0).alias("asked")
     )
-    squares = rows.unionByName(columns).join(texts.select("id", "text"), "id")
-    more = squares.groupBy("region", "ring", "row", "column").applyInArrow(join_rings, LINK_SCHEMA).checkpoint()
+    square = ["region", "ring", "row", "column"]
+    squares = rows.unionByName(columns).groupBy(*square, "id").agg(F.max("asked").alias("asked"))
+    squares = squares.join(texts.select("id", "text"), "id")
+    more = _each_group(squares, square, sets_of, _join_rings, similar).checkpoint()
     return links.unionByName(more.select("id", "linked"))

@@ -29,6 +29,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for short arrays much faster than ``np.unique``."""
+    ordered = np.sort(values)
+    new = np.ones(len(ordered), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return ordered[new]
+
+
 _CODE = mix(np.arange(1, 257, dtype=np.uint64))
 _PLACE = mix(np.arange(1001, 1001 + WORDS_PER_SHINGLE, dtype=np.uint64)) | np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
@@ -107,7 +115,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
         runs = mix(runs)
         for begin, end in zip(at[:-1].tolist(), at[1:].tolist(), strict=True):
             if end - begin >= size:
-                yield np.unique(runs[begin : end - size + 1])
+                yield distinct(runs[begin : end - size + 1])
             elif end > begin:
                 whole = words[begin:end] * _PLACE[: end - begin]
                 yield mix(whole.sum(dtype=np.uint64, keepdims=True) + np.uint64(end - begin))
