@@ -2,9 +2,8 @@
 
 Spark widens decimal results and, past 38 digits, gives up scale: bigint ×
 decimal(38,9) would keep only 6 decimals and decimal(38,9) − decimal(38,9)
-only 8. These helpers narrow the operands first so the result keeps all 9
-decimals, which holds for any price below 10^11 and quantity below 10^17;
-beyond that the product falls back to Spark's widened (lossy) form.
+only 8. These helpers work on narrower parts, so results keep all 9 decimals.
+A result of more than 28 whole digits is NULL.
 """
 
 from __future__ import annotations
@@ -15,16 +14,16 @@ from pyspark.sql import functions as F
 from storeloom.functions.text import ColumnOrName, _col
 
 MONEY = "decimal(38,9)"
-_PRICE_LIMIT = 10**11
-_QUANTITY_LIMIT = 10**17
+_PART = "decimal(37,9)"
 
 
 def money_mul(quantity: ColumnOrName, price: ColumnOrName) -> Column:
     """quantity × price as an exact decimal(38,9)."""
-    q, p = _col(quantity), _col(price)
-    exact = q.cast("decimal(17,0)") * p.cast("decimal(20,9)")
-    fits = (F.abs(p) < F.lit(_PRICE_LIMIT)) & (F.abs(q) < F.lit(_QUANTITY_LIMIT))
-    return F.when(fits, exact.cast(MONEY)).otherwise((q * p).try_cast(MONEY))
+    q, p = _col(quantity).cast("decimal(20,0)"), _col(price).cast(MONEY)
+    part = F.pmod(p, F.lit(1).cast("decimal(1,0)"))
+    units = F.try_multiply(q, F.floor(p)).try_cast(_PART)
+    billionths = F.try_multiply(q, part.cast("decimal(10,9)")).try_cast(_PART)
+    return F.try_add(units, billionths).try_cast(MONEY)
 
 
 def money_sub(a: ColumnOrName, b: ColumnOrName) -> Column:

@@ -5,7 +5,6 @@ from storeloom.operators.grain import (
     keep_best,
     number_within,
     rollup_to_grain,
-    with_any_flag,
 )
 
-__all__ = ["fill_from_siblings", "keep_best", "number_within", "rollup_to_grain", "with_any_flag"]
+__all__ = ["fill_from_siblings", "keep_best", "number_within", "rollup_to_grain"]

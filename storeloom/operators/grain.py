@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeloom.session import checkpoint_root
+
 _BEST = "__best"
 
 
@@ -51,50 +53,30 @@ def keep_best(
     )
 
 
-def number_within(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    name: str,
-    hot_rows: int | None = None,
-) -> DataFrame:
+def number_within(df: DataFrame, key: str, order: Sequence[Column], name: str) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` (a ROW_NUMBER sequence).
 
     ``order`` must be a total order of the rows (rows tying on all of it are
-    identical), so the numbering is the same on every run. With ``hot_rows``,
-    keys holding more rows than that are numbered without sending all of a key
-    to one task: their rows are range-partitioned on (key, order), numbered
-    within each partition, and shifted by the row counts of the key's earlier
-    partitions. At most total_rows / hot_rows keys can be hot, which bounds
-    the broadcast list of hot keys.
+    identical), so the numbering is the same on every run. Rows are dealt by
+    ranges of (key, order), so a key of any size spreads over as many tasks as it
+    needs. The ranges come from a sample, so they are stored in the shared
+    checkpoint folder before rows are numbered within them and shifted by the
+    row counts of the key's earlier ranges.
     """
-    window = Window.partitionBy(key).orderBy(*order)
-    if hot_rows is None:
-        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
-    hot = (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > hot_rows)
-        .select(key, F.lit(True).alias("__hot"))
-    )
-    tagged = df.join(F.broadcast(hot), key, "left")
-    normal = tagged.where(F.col("__hot").isNull()).drop("__hot").withColumn(
-        name, F.row_number().over(window).cast("bigint")
+    checkpoint_root(df.sparkSession)
+    spread = df.repartitionByRange(F.col(key), *order).withColumn("__part", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("__part", key).orderBy(*order)
+    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        spread.groupBy(key, "__part").agg(F.count(F.lit(1)).alias("__n"))
+        .withColumn("__before", F.sum("__n").over(earlier))
+        .select(F.col(key).alias("__key"), F.col("__part").alias("__range"), "__before")
+        .where("__before > 0")
     )
-    spread = (
-        tagged.where(F.col("__hot").isNotNull()).drop("__hot")
-        .repartitionByRange(F.col(key), *order)
-        .withColumn("__pid", F.spark_partition_id())
-    )
-    local = spread.withColumn(
-        "__pos", F.row_number().over(Window.partitionBy("__pid", key).orderBy(*order))
-    )
-    counts = local.groupBy(key, "__pid").agg(F.count(F.lit(1)).alias("__c"))
-    earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__off", F.coalesce(F.sum("__c").over(earlier), F.lit(0))).drop("__c")
-    numbered = local.join(F.broadcast(offsets), [key, "__pid"]).withColumn(
-        name, (F.col("__off") + F.col("__pos")).cast("bigint")
-    ).drop("__pid", "__pos", "__off")
-    return normal.unionByName(numbered.select(*normal.columns))
+    same = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__part") == F.col("__range"))
+    number = F.coalesce(F.col("__before"), F.lit(0)) + F.col("__at")
+    numbered = spread.withColumn("__at", F.row_number().over(within)).join(before, same, "left")
+    return numbered.select(*df.columns, number.cast("bigint").alias(name))
 
 
 def fill_from_siblings(
@@ -121,9 +103,3 @@ def fill_from_siblings(
     )
     inherited = F.min(candidate).over(window)["v"]
     return df.withColumn(name or value, F.coalesce(F.col(value), inherited))
-
-
-def with_any_flag(df: DataFrame, key: str, flags: Sequence[str]) -> DataFrame:
-    """OR each boolean flag across all rows sharing a key."""
-    window = Window.partitionBy(key)
-    return df.withColumns({f: F.max(F.col(f)).over(window) for f in flags})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storeloom.session import checkpoint_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
     ``vertices`` has a column ``vertex``; ``edges`` has ``src`` and ``dst``
@@ -28,7 +28,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = vertices.select("vertex").distinct().withColumn("label", F.col("vertex")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         offered = links.join(labels.withColumnRenamed("vertex", "src"), "src").select(
             F.col("dst").alias("vertex"), "label"
         )
@@ -42,10 +43,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         )
         settled = changed.isEmpty()
         labels = jumped
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")
 
 

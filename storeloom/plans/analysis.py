@@ -46,9 +46,13 @@ def live_orders(fct_orders: DataFrame) -> DataFrame:
 
 
 def live_order_lines(fct_items: DataFrame, fct_orders: DataFrame) -> DataFrame:
-    """Line facts of uncancelled orders, dated by the order: the base of sales reporting."""
+    """Line facts of uncancelled orders, dated by the order: the base of sales reporting.
+
+    ``fct_items`` may come without line keys; the result then has none either.
+    """
+    key = [c for c in fct_items.columns if c == "order_item_key"]
     return fct_items.join(live_orders(fct_orders), "order_number", "inner").select(
-        "order_item_key", "order_number", "product_key", "quantity", "lineitem_price",
+        *key, "order_number", "product_key", "quantity", "lineitem_price",
         money_mul("quantity", "lineitem_price").alias("gross_item_revenue"),
         "order_date",
     )

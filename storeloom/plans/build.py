@@ -81,6 +81,10 @@ class WarehouseBuild:
     def fct_order_items(self) -> DataFrame:
         return marts.fct_order_items(self.stg_order_items, self.vocab)
 
+    @cached_property
+    def product_lines(self) -> DataFrame:
+        return marts.product_lines(self.stg_order_items, self.vocab)
+
     @cached_property
     def fct_orders(self) -> DataFrame:
         return marts.fct_orders(self.stg_orders)
@@ -92,10 +96,11 @@ class WarehouseBuild:
 
     @cached_property
     def live_order_lines(self) -> DataFrame:
-        return analysis.live_order_lines(self.fct_order_items, self.order_headers)
+        """Uncancelled lines without line keys, for reports."""
+        return analysis.live_order_lines(self.product_lines, self.order_headers)
 
     @cached_property
     def product_performance_by_family(self) -> DataFrame:
         return analysis.product_performance_by_family(
-            self.fct_order_items, self.order_headers, self.product_family_map
+            self.product_lines, self.order_headers, self.product_family_map
         )

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -111,7 +111,7 @@ def repeat_purchase_propensity(
     auc = BinaryClassificationEvaluator(labelCol="repeat", rawPredictionCol="rawPrediction").evaluate(
         model.transform(holdout)
     )
-    open_window = features.where(~F.col("observed"))
+    open_window = features.where(~F.col("observed") & (F.col("repeat") == 0))
     scored = model.transform(open_window).select(
         "customer_email", "first_order_at",
         F.element_at(vector_to_array("probability"), 2).alias("repeat_probability"),
@@ -137,7 +137,7 @@ def weekly_family_units(live_lines: DataFrame, family_map: DataFrame) -> DataFra
 def _smooth_forecast(alpha: float, beta: float, phi: float, horizon: int):
     def forecast(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start")
-        start, end = pdf["week_start"].iloc[0], pdf["week_start"].iloc[-1]
+        start, end = pdf["week_start"].iloc[0], pdf["through"].iloc[0]
         weeks = pd.date_range(pd.Timestamp(start), pd.Timestamp(end), freq="7D")
         series = pdf.set_index(pd.to_datetime(pdf["week_start"]))["units"].reindex(weeks, fill_value=0.0).to_numpy()
         level, trend = series[0], 0.0
@@ -159,14 +159,22 @@ def _smooth_forecast(alpha: float, beta: float, phi: float, horizon: int):
 
 
 def family_demand_forecast(
-    weekly_units: DataFrame, horizon: int = FORECAST_WEEKS, alpha: float = 0.3, beta: float = 0.1, phi: float = 0.9
+    weekly_units: DataFrame,
+    horizon: int = FORECAST_WEEKS,
+    alpha: float = 0.3,
+    beta: float = 0.1,
+    phi: float = 0.9,
+    through: Column | None = None,
 ) -> DataFrame:
-    """Forecast weekly units per family for the ``horizon`` weeks after its last sale week.
+    """Forecast weekly units per family for the ``horizon`` weeks after ``through``.
 
-    Damped-trend exponential smoothing (missing weeks count as zero units),
-    fitted per family in one pandas group of at most one row per week.
+    That is the last week any family sold in, unless given. Damped-trend
+    exponential smoothing (missing weeks count as zero units, also those since a
+    family's last sale), fitted per family in one pandas group of at most one row
+    per week. ``history_weeks`` counts the weeks from its first sale to ``through``.
     """
-    return weekly_units.groupBy("product_family_key").applyInPandas(
+    end = through if through is not None else weekly_units.agg(F.max("week_start")).scalar()
+    return weekly_units.withColumn("through", end).groupBy("product_family_key").applyInPandas(
         _smooth_forecast(alpha, beta, phi, horizon), FORECAST_SCHEMA
     )
 
@@ -174,12 +182,10 @@ def family_demand_forecast(
 def forecast_backtest(weekly_units: DataFrame, horizon: int = FORECAST_WEEKS) -> DataFrame:
     """Mean absolute error of the forecast against the last ``horizon`` weeks it did not see,
     next to a last-value baseline, per family with enough history."""
-    last = weekly_units.groupBy("product_family_key").agg(F.max("week_start").alias("__last"))
-    cut = F.date_sub(F.col("__last"), 7 * horizon)
-    marked = weekly_units.join(last, "product_family_key")
-    history = marked.where(F.col("week_start") <= cut).select("product_family_key", "week_start", "units")
-    actual = marked.where(F.col("week_start") > cut).select("product_family_key", "week_start", "units")
-    predicted = family_demand_forecast(history, horizon)
+    cut = F.date_sub(weekly_units.agg(F.max("week_start")).scalar(), 7 * horizon)
+    history = weekly_units.where(F.col("week_start") <= cut)
+    actual = weekly_units.where(F.col("week_start") > cut)
+    predicted = family_demand_forecast(history, horizon, through=cut)
     naive = history.withColumn("__r", F.row_number().over(
         Window.partitionBy("product_family_key").orderBy(F.col("week_start").desc()))).where("__r = 1").select(
         "product_family_key", F.col("units").alias("naive"))

@@ -1,8 +1,9 @@
 """Named warehouse queries: each takes a session and the folder of raw tables.
 
 These are the entry points a scheduler or notebook calls. Each builds the
-models it needs lazily from ``<tables_dir>/{order,product,customer}_export.parquet``
-and returns a DataFrame over the whole tables; nothing runs until an action.
+models it needs from ``<tables_dir>/{order,product,customer}_export.parquet`` and
+returns a DataFrame over the whole tables. Jobs named after a staging or mart table
+store it first, replacing the previous one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storeloom.plans import analysis, quality, reports, staging
 from storeloom.plans.build import WarehouseBuild
 from storeloom.functions.text import is_blank, norm
+from storeloom.session import checkpoint_root
+from storeloom.sources.tables import Warehouse, publish_view
 from pyspark.sql import functions as F
 
 
@@ -19,26 +22,36 @@ def _b(spark: SparkSession, tables_dir: str) -> WarehouseBuild:
     return WarehouseBuild(spark, tables_dir)
 
 
+def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Rebuild one table, replace the stored one by it, and return it read back."""
+    return stored_tables(spark).replace(name, getattr(_b(spark, tables_dir), name))
+
+
+def stored_tables(spark: SparkSession) -> Warehouse:
+    """The tables that the jobs named like them keep below the shared checkpoint folder."""
+    return Warehouse(spark, f"{checkpoint_root(spark)}/tables")
+
+
 # -- staging ---------------------------------------------------------------------
 
 def stg_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged order lines: one typed row per raw order line."""
-    return _b(spark, tables_dir).stg_order_items
+    return _stored(spark, tables_dir, "stg_order_items")
 
 
 def stg_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged orders: one row per order number with header maxima and line roll-ups."""
-    return _b(spark, tables_dir).stg_orders
+    return _stored(spark, tables_dir, "stg_orders")
 
 
 def stg_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged product variants with a SKU."""
-    return _b(spark, tables_dir).stg_products
+    return _stored(spark, tables_dir, "stg_products")
 
 
 def stg_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged customers, one row per raw row."""
-    return _b(spark, tables_dir).stg_customers
+    return _stored(spark, tables_dir, "stg_customers")
 
 
 def staging_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,27 +70,27 @@ def raw_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current catalog: one row per SKU."""
-    return _b(spark, tables_dir).dim_products
+    return _stored(spark, tables_dir, "dim_products")
 
 
 def dim_products_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product spine of everything listed or sold: one row per product key."""
-    return _b(spark, tables_dir).dim_products_historical
+    return _stored(spark, tables_dir, "dim_products_historical")
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported customers with their order history."""
-    return _b(spark, tables_dir).dim_customers
+    return _stored(spark, tables_dir, "dim_customers")
 
 
 def fct_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line fact: one row per staged line."""
-    return _b(spark, tables_dir).fct_order_items
+    return _stored(spark, tables_dir, "fct_order_items")
 
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order fact: one row per order number."""
-    return _b(spark, tables_dir).fct_orders
+    return _stored(spark, tables_dir, "fct_orders")
 
 
 def customer_order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,24 +116,29 @@ def product_family_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of uncancelled orders dated by the order's UTC creation date."""
-    return _b(spark, tables_dir).live_order_lines
+    b = _b(spark, tables_dir)
+    return analysis.live_order_lines(b.fct_order_items, b.order_headers)
 
 
 def product_performance_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales per product family and name over uncancelled orders."""
-    return _b(spark, tables_dir).product_performance_by_family
+    """Sales per product family and name over uncancelled orders, published as a view over the stored marts."""
+    lines, orders, products = (
+        _stored(spark, tables_dir, name) for name in ("fct_order_items", "fct_orders", "dim_products_historical")
+    )
+    report = analysis.product_performance_by_family(lines, orders, analysis.product_family_map(products))
+    return publish_view(report, "product_performance_by_family")
 
 
 def family_performance_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per product family key alone."""
     b = _b(spark, tables_dir)
-    return analysis.family_performance_by_key(b.fct_order_items, b.order_headers, b.product_family_map)
+    return analysis.family_performance_by_key(b.product_lines, b.order_headers, b.product_family_map)
 
 
 def family_revenue_tie_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Family report revenue against uncancelled line revenue."""
     b = _b(spark, tables_dir)
-    return analysis.family_revenue_tie_out(b.fct_order_items, b.order_headers, b.product_performance_by_family)
+    return analysis.family_revenue_tie_out(b.product_lines, b.order_headers, b.product_performance_by_family)
 
 
 def residual_size_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +156,7 @@ def top_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, lines, units and exact revenue per historical product key over uncancelled orders."""
     b = _b(spark, tables_dir)
-    return reports.product_sales(b.fct_order_items, b.order_headers)
+    return reports.product_sales(b.product_lines, b.order_headers)
 
 
 def average_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +195,7 @@ def family_variant_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily orders, lines, units, gross and net line revenue over uncancelled orders."""
     b = _b(spark, tables_dir)
-    return reports.daily_sales_summary(b.fct_order_items, b.order_headers)
+    return reports.daily_sales_summary(b.product_lines, b.order_headers)
 
 
 def sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,7 +234,7 @@ def sell_through_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discount_rate_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line discounts as a share of gross revenue per product family."""
     b = _b(spark, tables_dir)
-    return reports.discount_rate_by_family(b.fct_order_items, b.order_headers, b.product_family_map)
+    return reports.discount_rate_by_family(b.product_lines, b.order_headers, b.product_family_map)
 
 
 def fulfillment_latency_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +260,7 @@ def customer_export_reconciliation(spark: SparkSession, tables_dir: str) -> Data
 def sold_price_vs_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prices charged per catalog SKU against its current catalog price."""
     b = _b(spark, tables_dir)
-    return reports.sold_price_vs_catalog(b.dim_products, b.fct_order_items)
+    return reports.sold_price_vs_catalog(b.dim_products, b.product_lines)
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +342,7 @@ def catalog_null_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_row_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged lines against line-fact rows."""
     b = _b(spark, tables_dir)
-    return quality.row_parity(b.stg_order_items, b.fct_order_items)
+    return quality.row_parity(b.stg_order_items, b.product_lines)
 
 
 def line_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +354,7 @@ def line_product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-fact rows whose product key finds no product spine row."""
     b = _b(spark, tables_dir)
     return quality.join_coverage(
-        b.fct_order_items, F.col("product_key"), b.dim_products_historical, "product_key",
+        b.product_lines, F.col("product_key"), b.dim_products_historical, "product_key",
         "fact_rows", "unmatched_fact_rows",
     )
 
@@ -345,7 +363,7 @@ def line_unmatched_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-fact rows whose email finds no customer."""
     b = _b(spark, tables_dir)
     return quality.join_coverage(
-        b.fct_order_items, F.col("customer_email"), b.dim_customers, "customer_email",
+        b.product_lines, F.col("customer_email"), b.dim_customers, "customer_email",
         "fact_rows", "unmatched_fact_rows_with_email", F.col("customer_email").isNotNull(),
     )
 

@@ -223,13 +223,23 @@ def dim_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-# Orders with more lines than this are numbered across several tasks.
-HOT_ORDER_LINES = 1_000_000
+def product_lines(order_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """The line fact without line keys and numbers, which reports on products do not need."""
+    gross = money_mul("quantity", "lineitem_price")
+    return order_lines.select(
+        *[x for x in LINE_FACT_COLUMNS[1:3]],
+        line_product_key("sku", "product_name", vocab).alias("product_key"),
+        *[x for x in LINE_FACT_COLUMNS[5:22]],
+        gross.alias("gross_item_revenue"),
+        money_sub(gross, F.coalesce(F.col("lineitem_discount"), F.lit(0))).alias(
+            "net_item_revenue_before_refunds"
+        ),
+        *LINE_FACT_COLUMNS[24:],
+        *[x for x in order_lines.columns if x == "order_item_number"],
+    )
 
 
-def fct_order_items(
-    order_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, hot_order_lines: int | None = HOT_ORDER_LINES
-) -> DataFrame:
+def fct_order_items(order_lines: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """One row per staged line with line key, product key and line revenue.
 
     Lines are numbered within their order by SKU, name, quantity and price
@@ -247,23 +257,10 @@ def fct_order_items(
         *[c(x).asc_nulls_first() for x in ORDER_LINE_COLUMNS if x not in keys and x != "order_number"],
         *[c(x).asc_nulls_first() for x in keys],
     ]
-    numbered = number_within(order_lines, "order_number", order, "order_item_number", hot_order_lines)
-    width = vocab.line_number_width
-    gross = money_mul("quantity", "lineitem_price")
-    return numbered.select(
-        F.concat(
-            c("order_number"), F.lit("-"),
-            F.lpad(c("order_item_number").cast("string"), width, "0"),
-        ).alias("order_item_key"),
-        "shopify_order_id", "order_number", "order_item_number",
-        line_product_key("sku", "product_name", vocab).alias("product_key"),
-        *[x for x in LINE_FACT_COLUMNS[5:22]],
-        gross.alias("gross_item_revenue"),
-        money_sub(gross, F.coalesce(c("lineitem_discount"), F.lit(0))).alias(
-            "net_item_revenue_before_refunds"
-        ),
-        *LINE_FACT_COLUMNS[24:],
-    )
+    numbered = number_within(order_lines, "order_number", order, "order_item_number")
+    number = F.lpad(c("order_item_number").cast("string"), vocab.line_number_width, "0")
+    lines = product_lines(numbered, vocab).withColumn("order_item_key", F.concat(c("order_number"), F.lit("-"), number))
+    return lines.select(*LINE_FACT_COLUMNS)
 
 
 def fct_orders(orders: DataFrame) -> DataFrame:

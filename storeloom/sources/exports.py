@@ -96,9 +96,11 @@ def raw_schema(kind: str) -> T.StructType:
 def read_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read every CSV file of one export folder as an all-text raw table.
 
-    The header of the files decides the column order; it is mapped to raw
+    The header of one file decides the column order; it is mapped to raw
     names and checked against the export's column set, then the files are read
-    with an explicit all-text schema so nothing is inferred.
+    with an explicit all-text schema so nothing is inferred. A file whose header
+    has other names or another order stops the read, so no value can land in the
+    wrong column.
     """
     expected = export_columns(kind)
     discovered = spark.read.options(**CSV_OPTIONS).csv(path).columns
@@ -109,12 +111,13 @@ def read_export(spark: SparkSession, path: str, kind: str) -> DataFrame:
         raise ValueError(
             f"{kind} headers do not match the export: missing={missing} unknown={unknown}"
         )
-    text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in mapped])
+    text_schema = T.StructType([T.StructField(h, T.StringType(), True) for h in discovered])
     raw = (
         spark.read.options(**CSV_OPTIONS)
-        .option("enforceSchema", "true")
+        .option("enforceSchema", "false")
         .schema(text_schema)
         .csv(path)
+        .toDF(*mapped)
     )
     return normalize_landed(raw, kind)
 

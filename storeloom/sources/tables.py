@@ -18,23 +18,8 @@ _COMMIT_MARKER = "_COMMITTED"
 
 
 def read_raw_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan the Parquet table ``<folder>/<name>.parquet`` with enough parallelism for typing."""
-    return ensure_parallel(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
-
-
-def ensure_parallel(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A Parquet file whose rows sit in one large row group is read by a single
-    task, which would then run all per-row typing alone. Only such small,
-    unsplittable inputs are redistributed (round-robin); a scan over many files
-    already has more splits than cores and is left untouched.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    """Scan the Parquet table ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -101,6 +86,23 @@ class Warehouse:
         runs = self.committed_runs()
         return runs[-1] if runs else None
 
+    # -- single tables --------------------------------------------------------
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Create or replace one table; readers see the old one until the new one is complete."""
+        version = f"{name}/{self.new_run()}"
+        stored = self.write(version, "rows", df)
+        self.commit(version)
+        return stored
+
+    def current(self, name: str) -> DataFrame:
+        """The latest complete version of a table stored by :meth:`replace`."""
+        fs, pattern, _ = _hadoop_fs(self.spark, f"{self.run_path(name)}/*/{_COMMIT_MARKER}")
+        versions = sorted(s.getPath().getParent().getName() for s in fs.globStatus(pattern) or [])
+        if not versions:
+            raise FileNotFoundError(f"no table {name} under {self.root}")
+        return self.read("rows", f"{name}/{versions[-1]}")
+
+    # -- inputs ---------------------------------------------------------------
     def input_run_id(self, *input_paths: str, salt: str = "") -> str:
         """A run id derived from the inputs' file listing (paths, sizes, change times).
 

@@ -1,9 +1,11 @@
 """Stream order export files into the staged line table.
 
 Each arriving file (CSV export files, or Parquet files holding export rows)
-is read with the explicit all-text export schema (CSV records that do not
-fit it are dropped, unreadable files are skipped), staged exactly like the batch
-staging step and appended to a Parquet table by Spark's file sink. The sink's
+is read with the explicit all-text export schema, staged exactly like the batch
+staging step and appended to a Parquet table by Spark's file sink. An unreadable
+file, a CSV file with another header and a record that does not fit stop the
+ingest with an error that names the file; once it is repaired or moved away, a
+restart goes on without a lost or repeated row. The sink's
 commit log and the query checkpoint make the append exactly-once: a restart
 resumes after the last committed micro-batch, and files already ingested are
 never read again.
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from storeloom.plans.staging import stg_order_items
-from storeloom.sources.exports import CSV_OPTIONS, export_columns, normalize_landed, raw_schema
+from storeloom.sources.exports import CSV_OPTIONS, column_to_header, export_columns, normalize_landed, raw_schema
 
 
 def order_export_stream(
@@ -35,11 +37,12 @@ def order_export_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_format == "csv":
-        text_schema = T.StructType([T.StructField(c, T.StringType(), True) for c in export_columns("order_export")])
-        options = {**CSV_OPTIONS, "mode": "DROPMALFORMED", "enforceSchema": "true"}
-        return normalize_landed(reader.options(**options).schema(text_schema).csv(source_dir), "order_export")
+        columns = export_columns("order_export")
+        headers = T.StructType([T.StructField(column_to_header(c), T.StringType(), True) for c in columns])
+        options = {**CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false"}
+        return normalize_landed(reader.options(**options).schema(headers).csv(source_dir).toDF(*columns), "order_export")
     if file_format == "parquet":
-        return reader.option("ignoreCorruptFiles", "true").schema(raw_schema("order_export")).parquet(source_dir)
+        return reader.schema(raw_schema("order_export")).parquet(source_dir)
     raise ValueError(f"unsupported stream file format {file_format!r}")
 
 

@@ -125,10 +125,30 @@ def test_hot_orders_are_numbered_across_tasks(spark):
     # Invented: the example lines repeated 30 times under two order numbers, plus the originals.
     many = raw.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30)))).drop("copy").unionByName(raw)
     lines = stg_order_items(many).repartition(7)
-    plain = fct_order_items(lines, hot_order_lines=None)
-    split = fct_order_items(lines, hot_order_lines=20)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-    assert split.count() == plain.count() == 31 * 10
+    numbers = fct_order_items(lines).groupBy("order_number").agg(
+        F.count("*").alias("lines"), F.sort_array(F.collect_list("order_item_number")).alias("numbers"))
+    found = numbers.collect()
+    assert sum(r.lines for r in found) == 31 * 10
+    assert all(r.numbers == list(range(1, r.lines + 1)) for r in found)
+
+
+def test_one_order_over_many_ranges_keeps_its_order(spark):
+    from storeloom.operators.grain import number_within
+
+    rows = spark.range(5_000).select(F.lit("#1").alias("o"), F.pmod(F.col("id") * 7919, F.lit(5_000)).alias("v"))
+    rows = rows.unionByName(spark.range(3).select(F.lit(None).cast("string").alias("o"), F.col("id").alias("v")))
+    numbered = number_within(rows.repartition(5), "o", [F.col("v")], "n")
+    assert numbered.count() == 5_003 and numbered.where("n != v + 1").isEmpty()
+
+
+def test_money_is_exact_without_limits_on_price(spark):
+    from decimal import Decimal
+
+    from storeloom.functions.money import money_mul
+
+    rows = [(2, Decimal("200000000000.123456789")), (-3, Decimal("-0.333333333")), (10**18, Decimal("99999999999999.5")), (None, Decimal(1))]
+    found = spark.createDataFrame(rows, "q long, p decimal(38,9)").select(money_mul("q", "p")).collect()
+    assert [r[0] for r in found] == [Decimal("400000000000.246913578"), Decimal("0.999999999"), None, None]
 
 
 def test_rounded_mean_is_exact_at_half_cents(spark):
