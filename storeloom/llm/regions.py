@@ -151,7 +151,7 @@ def _each_group(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_group = None
-        for batch in chain(batches, [None]):
+        for batch in chain((b for b in batches if b.num_rows), [None]):
             parts = [t for t in (open_group, batch and pa.Table.from_batches([batch])) if t is not None]
             if not parts:
                 return
