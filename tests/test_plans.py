@@ -22,7 +22,7 @@ def _read_schemas(plan: str, table: str) -> list[set[str]]:
 
 
 def test_family_report_reads_only_needed_order_columns(spark, data_root):
-    plan = _plan(jobs.product_performance_by_family(spark, str(data_root / "sf0.001")))
+    plan = _plan(jobs.family_performance_by_key(spark, str(data_root / "sf0.001")))
     scans = _read_schemas(plan, "order_export")
     assert scans, plan
     needed = {"name", "lineitem_sku", "lineitem_name", "lineitem_quantity", "lineitem_price",
@@ -41,3 +41,9 @@ def test_shares_use_a_scalar_subquery_not_a_cross_join(spark, data_root):
     plan = _plan(jobs.payment_method_mix(spark, str(data_root / "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "Subquery" in plan
+
+
+def test_product_reports_read_lines_once(spark, data_root):
+    plan = _plan(jobs.product_sales(spark, str(data_root / "sf0.001")))
+    assert "Union" not in plan
+    assert 1 <= len(_read_schemas(plan, "order_export")) <= 2
