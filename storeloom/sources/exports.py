@@ -152,13 +152,15 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def write_export(df: DataFrame, path: str, kind: str, files: int | None = None) -> None:
-    """Write a raw table as an export folder of CSV files with the shop's headers."""
+def write_export(df: DataFrame, path: str, kind: str, file_rows: int = 1_000_000) -> None:
+    """Write a raw table as an export folder of CSV files with the shop's headers.
+
+    Files hold up to ``file_rows`` rows, so their number grows with the table and
+    landing, which cannot split a file with multi-line fields, stays parallel.
+    """
     cols = export_columns(kind)
     out = df.select(*[F.col(c).alias(column_to_header(c)) for c in cols])
-    if files:
-        out = out.repartition(files)
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 def land_export(spark: SparkSession, source_path: str, kind: str, target_path: str) -> DataFrame:
