@@ -85,8 +85,11 @@ def mix_sources(docs: DataFrame, most_passes: float | None = MOST_PASSES, entrop
         F.ceil(F.col("rows") / _RUN).alias("runs"),
         (F.pow("tokens", F.lit(exponent)) / F.lit(float(totals["all"] or 1))).alias("weight"),
     )
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plan = plan.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     copies = F.explode(F.sequence(F.lit(0), F.ceil(F.col("passes") - 1e-6).cast("int") - 1))
-    dealt = sized.join(plan, key).withColumn("pass_no", copies)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")  # so that a large source meets its plan in many tasks
+    dealt = sized.withColumn("part", part).join(plan, [*key, "part"]).withColumn("pass_no", copies)
     place = F.xxhash64("doc_id", "pass_no", F.lit(seed))
     dealt = dealt.withColumn("place", place).withColumn("run", F.pmod(F.shiftrightunsigned("place", 20), F.col("runs")))
     run = [*key, "pass_no", "run"]
