@@ -4,144 +4,145 @@ A batch is the set of export rows sharing one ``exported_at``. Applying a
 batch replaces every stored line of the orders it contains, so after all
 batches the table holds, per order, exactly the lines of its latest batch.
 
-The store is a Parquet table hash-partitioned by order number into buckets,
-plus a ledger of applied batch times. A commit:
-
-1. stages the pending batches' rows and keeps, per order, its latest batch;
-2. reads only the stored buckets those orders fall into and keeps, per
-   order, whichever side is newer (new rows win a tie, so re-applying a batch
-   replaces it with itself);
-3. overwrites just those buckets (dynamic partition overwrite);
-4. appends the batch times to the ledger.
-
-A stop at any point is repaired by rerunning: batches missing from the ledger
-are applied again, and re-applying is idempotent. The result equals applying
-all batches from scratch in export-time order, whatever order they arrive in.
+Lines are kept in parts by order number. Numbers count up, so a batch touches the
+newest part and those of a few late orders. A commit:
+
+1. merges the pending batches with the parts that their orders fall into, keeping each
+   order's newest batch (new rows win a tie);
+2. writes those parts as new files, leaving the old ones as they are;
+3. writes which commit holds each part, and which batches are applied;
+4. sets one marker, from which on readers see all of this.
+
+A stop before the marker changes nothing that readers see, and a rerun does the same
+work again. A batch is known by its time and content, so rows that arrive later for it
+are applied too. The result equals applying all batches from scratch in export-time
+order, whatever order they arrive in.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeloom.plans.staging import ORDER_LINE_COLUMNS, stg_order_items
 from storeloom.session import checkpoint_root
+from storeloom.sources.tables import Warehouse
 
 BATCH = "exported_at"
-BUCKET = "order_bucket"
+#: Order numbers that share a part; a part of a million orders takes about half a gigabyte.
+ORDERS_PER_PART = 1_000_000
+_STATE = "state"
+_DERIVED = "derived"
+_BATCH_SCHEMA = f"{BATCH} timestamp, rows bigint, content decimal(38,0)"
+_PART_SCHEMA = "part bigint, commit string"
 
 
 class OrderLineStore:
-    """The stored staged-line table and its ledger of applied batches."""
+    """The merged order lines in parts, and the batches applied to them."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, orders_per_part: int = ORDERS_PER_PART):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.orders_per_part = orders_per_part
+        self.versions = Warehouse(spark, self.root)
         self.lines_path = f"{self.root}/lines"
-        self.ledger_path = f"{self.root}/applied_batches"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+    def _state(self, name: str, schema: str) -> DataFrame:
+        version = self.versions.latest_version(_STATE)
+        return self.versions.read(name, version) if version else self.spark.createDataFrame([], schema)
 
-    def has_lines(self) -> bool:
-        return self._exists(f"{self.lines_path}/_SUCCESS")
+    def parts(self) -> DataFrame:
+        """Which commit holds the current lines of each part."""
+        return self._state("parts", _PART_SCHEMA)
 
-    def stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.lines_path)
+    def applied(self) -> DataFrame:
+        """Time, row count and content sum of each applied batch."""
+        return self._state("batches", _BATCH_SCHEMA)
+
+    def stored(self, parts: DataFrame) -> DataFrame:
+        """The lines of ``parts``, a short list; other parts and replaced files are not read."""
+        folders = [f"{self.lines_path}/commit={p.commit}/part={p.part}" for p in parts.collect()]
+        return self.spark.read.option("basePath", self.lines_path).parquet(*folders)
 
     def lines(self) -> DataFrame:
         """The merged staged lines, in staged-line column order plus the batch time."""
-        return self.stored().select(*ORDER_LINE_COLUMNS, BATCH)
+        return self.stored(self.parts()).select(*ORDER_LINE_COLUMNS, BATCH)
 
-    def applied(self) -> DataFrame:
-        if self._exists(self.ledger_path):
-            return self.spark.read.parquet(self.ledger_path)
-        return self.spark.createDataFrame([], f"{BATCH} timestamp")
-
-    def bucket_of(self, order_number: str = "order_number"):
-        return F.pmod(F.xxhash64(F.col(order_number)), F.lit(self.buckets)).cast("int")
-
-
-def pending_batches(raw_orders: DataFrame, store: OrderLineStore) -> DataFrame:
-    """Export batch times present in the input and missing from the ledger."""
-    return raw_orders.select(BATCH).distinct().join(store.applied(), BATCH, "left_anti")
-
-
-def _latest_per_order(rows: DataFrame, at: str) -> tuple[DataFrame, DataFrame]:
-    per_order = rows.groupBy("order_number").agg(F.max(BATCH).alias(at))
-    latest = rows.join(per_order, "order_number").where(F.col(BATCH) == F.col(at)).drop(at)
-    return latest, per_order
-
-
-def commit_batches(store: OrderLineStore, staged: DataFrame, batches: DataFrame) -> None:
-    """Merge the staged rows of the given batches into the store and record them."""
-    spark = store.spark
-    new_rows = staged.join(batches, BATCH, "left_semi").withColumn(BUCKET, store.bucket_of())
-    new_latest, new_at = _latest_per_order(new_rows, "__new_at")
-    if store.has_lines():
-        touched = new_at.select(store.bucket_of().alias(BUCKET)).distinct()
-        stored = store.stored().join(touched, BUCKET, "left_semi")
-        old_at = stored.groupBy("order_number").agg(F.max(BATCH).alias("__old_at"))
-        keep_stored = (
-            stored.join(new_at, "order_number", "left")
-            .where(F.col("__new_at").isNull() | (F.col("__new_at") < F.col(BATCH)))
-            .drop("__new_at")
-        )
-        keep_new = (
-            new_latest.join(old_at, "order_number", "left")
-            .where(F.col("__old_at").isNull() | (F.col(BATCH) >= F.col("__old_at")))
-            .drop("__old_at")
-        )
-        content = keep_stored.unionByName(keep_new)
-        # The buckets are read and rewritten by the same commit, so the new
-        # content is first made durable in the checkpoint folder.
-        checkpoint_root(spark)
-        content = content.checkpoint(eager=True)
-        (
-            content.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(store.lines_path)
-        )
-    else:
-        new_latest.write.mode("overwrite").partitionBy(BUCKET).parquet(store.lines_path)
-    batches.select(BATCH).write.mode("append").parquet(store.ledger_path)
+    def part_of(self) -> Column:
+        number = F.regexp_extract("order_number", r"(\d+)", 1).try_cast("bigint")
+        return F.coalesce(F.floor(number / self.orders_per_part), F.lit(-1)).cast("bigint").alias("part")
+
+
+def describe_batches(raw_orders: DataFrame) -> DataFrame:
+    """Each batch's time, row count and the sum of its rows' hashes, whatever their order."""
+    content = F.sum(F.xxhash64(*sorted(raw_orders.columns)).cast("decimal(20,0)")).cast("decimal(38,0)")
+    return raw_orders.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"), content.alias("content"))
+
+
+def commit_batches(store: OrderLineStore, staged: DataFrame, batches: DataFrame, afresh: bool = False) -> None:
+    """Merge the staged rows of ``batches`` (as :func:`describe_batches` returns them) and record them.
+
+    With ``afresh`` they replace all that the store holds.
+    """
+    commit = f"c-{uuid.uuid4().hex}"
+    # One small row per export, so the list of batches fits every task.
+    new = staged.join(F.broadcast(batches.select(BATCH)), BATCH, "left_semi").withColumn("part", store.part_of())
+    rows = new.withColumn("fresh", F.lit(True))
+    parts, applied = store.parts(), store.applied()
+    if afresh:
+        parts, applied = parts.limit(0), applied.limit(0)
+    elif not parts.isEmpty():
+        touched = parts.join(new.select("part").distinct(), "part", "left_semi")
+        rows = rows.unionByName(store.stored(touched).drop("commit").withColumn("fresh", F.lit(False)))
+    age = F.struct(BATCH, "fresh")
+    newest = rows.groupBy(F.col("order_number").alias("order")).agg(F.max(age).alias("newest"))
+    merged = rows.join(newest, F.col("order_number").eqNullSafe(F.col("order")) & (age == F.col("newest")), "left_semi")
+    merged = merged.drop("fresh").withColumn("commit", F.lit(commit))
+    merged.hint("rebalance", "part").write.mode("append").partitionBy("commit", "part").parquet(store.lines_path)
+
+    written = new.select("part").distinct().withColumn("commit", F.lit(commit))
+    version = f"{_STATE}/{store.versions.new_run()}"
+    store.versions.write(version, "parts", parts.join(written, "part", "left_anti").unionByName(written))
+    store.versions.write(version, "batches", applied.join(batches, BATCH, "left_anti").unionByName(batches))
+    store.versions.commit(version)
 
 
 def apply_order_batches(
     spark: SparkSession,
     raw_orders: DataFrame,
     root: str,
-    buckets: int = 64,
+    orders_per_part: int = ORDERS_PER_PART,
     batches_per_commit: int | None = None,
+    complete: bool = False,
 ) -> DataFrame:
     """Apply every pending export batch, in export-time order, and return the merged lines.
 
-    With ``batches_per_commit`` the batches are committed in chunks of that
+    ``raw_orders`` holds whole batches, new ones at least. If it is ``complete``, holding
+    every batch there is, and an applied batch has changed or gone, the store starts
+    afresh. With ``batches_per_commit`` the batches are committed in chunks of that
     many (oldest first), so a long backlog is applied in resumable steps.
     """
-    store = OrderLineStore(spark, root, buckets)
+    store = OrderLineStore(spark, root, orders_per_part)
+    checkpoint_root(spark)
     staged = stg_order_items(raw_orders, keep_exported_at=True)
+    batches = describe_batches(raw_orders).checkpoint()
+    same = batches.columns
+    afresh = complete and not store.applied().join(batches, same, "left_anti").isEmpty()
     while True:
-        pending = pending_batches(raw_orders, store)
+        pending = batches if afresh else batches.join(store.applied(), same, "left_anti")
         chunk = pending.orderBy(BATCH).limit(batches_per_commit) if batches_per_commit else pending
-        chunk = chunk.checkpoint(eager=True) if batches_per_commit else chunk
+        chunk = chunk.checkpoint()
         if chunk.isEmpty():
-            break
-        commit_batches(store, staged, chunk)
-        if not batches_per_commit:
-            break
-    return store.lines()
+            return staged.limit(0) if store.parts().isEmpty() else store.lines()
+        commit_batches(store, staged, chunk, afresh)
+        afresh = False
 
 
 def rebuild_from_lines(store: OrderLineStore) -> dict[str, DataFrame]:
-    """Rebuild the staged orders and both facts from the merged lines, replacing the previous ones.
+    """Rebuild the staged orders and both facts from the merged lines, replacing the previous ones together.
 
     Returns the stored tables read back.
     """
@@ -149,13 +150,15 @@ def rebuild_from_lines(store: OrderLineStore) -> dict[str, DataFrame]:
     from storeloom.plans.staging import stg_orders
 
     lines = store.lines().drop(BATCH)
-    out = {}
-    orders = stg_orders(lines)
-    for name, df in (("stg_orders", orders), ("fct_order_items", fct_order_items(lines)), ("fct_orders", fct_orders(orders))):
-        path = f"{store.root}/derived/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = store.spark.read.parquet(path)
-    return out
+    version = f"{_DERIVED}/{store.versions.new_run()}"
+    orders = store.versions.write(version, "stg_orders", stg_orders(lines))
+    tables = {
+        "stg_orders": orders,
+        "fct_order_items": store.versions.write(version, "fct_order_items", fct_order_items(lines)),
+        "fct_orders": store.versions.write(version, "fct_orders", fct_orders(orders)),
+    }
+    store.versions.commit(version)
+    return tables
 
 
 def store_root_for(spark: SparkSession, tables_dir: str) -> str:

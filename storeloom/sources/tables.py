@@ -94,13 +94,18 @@ class Warehouse:
         self.commit(version)
         return stored
 
-    def current(self, name: str) -> DataFrame:
-        """The latest complete version of a table stored by :meth:`replace`."""
+    def latest_version(self, name: str) -> str | None:
+        """The run id of the latest complete version below ``name``."""
         fs, pattern, _ = _hadoop_fs(self.spark, f"{self.run_path(name)}/*/{_COMMIT_MARKER}")
         versions = sorted(s.getPath().getParent().getName() for s in fs.globStatus(pattern) or [])
-        if not versions:
+        return f"{name}/{versions[-1]}" if versions else None
+
+    def current(self, name: str) -> DataFrame:
+        """The latest complete version of a table stored by :meth:`replace`."""
+        version = self.latest_version(name)
+        if version is None:
             raise FileNotFoundError(f"no table {name} under {self.root}")
-        return self.read("rows", f"{name}/{versions[-1]}")
+        return self.read("rows", version)
 
     # -- inputs ---------------------------------------------------------------
     def input_run_id(self, *input_paths: str, salt: str = "") -> str:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from storeloom.plans.incremental import BATCH, OrderLineStore, apply_order_batches, commit_batches
+from storeloom.plans.incremental import BATCH, OrderLineStore, apply_order_batches
 from storeloom.plans.staging import stg_order_items
 from storeloom.sources.exports import ORDER_EXPORT_COLUMNS
+from storeloom.sources.tables import Warehouse
 
 
 def _raw(spark, rows):
@@ -47,7 +49,7 @@ def test_matches_from_scratch_in_any_chunking(spark, scratch):
     expected = _expected(spark)
     raw = _raw(spark, ROWS)
     for i, chunk in enumerate([None, 1, 2]):
-        got = apply_order_batches(spark, raw, str(scratch / f"s{i}"), buckets=4, batches_per_commit=chunk)
+        got = apply_order_batches(spark, raw, str(scratch / f"s{i}"), orders_per_part=2, batches_per_commit=chunk)
         assert _same(got.select(*expected.columns), expected)
 
 
@@ -55,34 +57,63 @@ def test_late_old_batch_and_rerun(spark, scratch):
     expected = _expected(spark)
     root = str(scratch / "late")
     newer = [r for r in ROWS if r[4] != 1]
-    apply_order_batches(spark, _raw(spark, newer), root, buckets=4)
-    apply_order_batches(spark, _raw(spark, ROWS), root, buckets=4)
-    got = apply_order_batches(spark, _raw(spark, ROWS), root, buckets=4)
+    apply_order_batches(spark, _raw(spark, newer), root, orders_per_part=2)
+    apply_order_batches(spark, _raw(spark, ROWS), root, orders_per_part=2)
+    got = apply_order_batches(spark, _raw(spark, ROWS), root, orders_per_part=2)
     assert _same(got.select(*expected.columns), expected)
 
 
-def test_stop_before_ledger_is_repaired_by_rerun(spark, scratch):
+def test_a_stop_before_the_marker_changes_nothing(spark, scratch, monkeypatch):
     expected = _expected(spark)
-    root = str(scratch / "stop")
-    raw = _raw(spark, ROWS)
-    store = OrderLineStore(spark, root, buckets=4)
-    staged = stg_order_items(raw, keep_exported_at=True)
-    day4 = raw.select(BATCH).distinct().where(F.dayofmonth(BATCH) == 4)
-    apply_order_batches(spark, raw.where(F.dayofmonth(BATCH) < 4), root, buckets=4)
-    # Lines of day 4 committed, then a stop before the ledger recorded them.
-    commit_batches(store, staged, day4)
-    ledger = store.applied().where(F.dayofmonth(BATCH) < 4)
-    ledger.checkpoint(eager=True).write.mode("overwrite").parquet(store.ledger_path)
-    got = apply_order_batches(spark, raw, root, buckets=4)
+    root, raw = str(scratch / "stop"), _raw(spark, ROWS)
+    before = apply_order_batches(spark, raw.where(F.dayofmonth(BATCH) < 4), root, orders_per_part=2).collect()
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(Warehouse, "commit", stop)
+        apply_order_batches(spark, raw, root, orders_per_part=2)
+    assert sorted(map(str, OrderLineStore(spark, root).lines().collect())) == sorted(map(str, before))
+    got = apply_order_batches(spark, raw, root, orders_per_part=2)
     assert _same(got.select(*expected.columns), expected)
 
 
+def test_rows_added_to_an_applied_batch(spark, scratch):
+    expected, root = _expected(spark), str(scratch / "added")
+    apply_order_batches(spark, _raw(spark, ROWS[:-1]), root, orders_per_part=2)
+    got = apply_order_batches(spark, _raw(spark, ROWS), root, orders_per_part=2)
+    assert _same(got.select(*expected.columns), expected)
+
+
+def test_replaced_export_starts_afresh(spark, scratch):
+    expected, root = _expected(spark), str(scratch / "replaced")
+    apply_order_batches(spark, _raw(spark, [("#9", "Z", "1", "paid", 9)]), root, orders_per_part=2)
+    got = apply_order_batches(spark, _raw(spark, ROWS), root, orders_per_part=2, complete=True)
+    assert _same(got.select(*expected.columns), expected)
+
+
+def test_a_batch_writes_only_the_parts_of_its_orders(spark, scratch):
+    root, raw = str(scratch / "parts"), _raw(spark, ROWS)
+    apply_order_batches(spark, raw.where(F.dayofmonth(BATCH) < 4), root, orders_per_part=2)
+    store = OrderLineStore(spark, root, orders_per_part=2)
+    before = {p.part: p.commit for p in store.parts().collect()}
+    apply_order_batches(spark, raw, root, orders_per_part=2)
+    after = {p.part: p.commit for p in store.parts().collect()}
+    assert set(before) == {0, 1} and set(after) == {0, 1, 2}
+    assert after[0] == before[0] and after[1] != before[1]
+
+
+def test_empty_export(spark, scratch):
+    assert apply_order_batches(spark, _raw(spark, ROWS).limit(0), str(scratch / "empty")).isEmpty()
+
+
 def test_rebuilds_orders_and_facts_from_merged_lines(spark, scratch):
     from storeloom.plans.incremental import rebuild_from_lines
 
     root = str(scratch / "rebuild")
-    apply_order_batches(spark, _raw(spark, ROWS), root, buckets=4)
-    tables = rebuild_from_lines(OrderLineStore(spark, root, buckets=4))
+    apply_order_batches(spark, _raw(spark, ROWS), root, orders_per_part=2)
+    tables = rebuild_from_lines(OrderLineStore(spark, root, orders_per_part=2))
     orders = {r.order_number: r for r in tables["fct_orders"].collect()}
     assert orders["#1"].financial_status == "refunded" and orders["#1"].line_item_count == 1
     assert orders["#2"].financial_status == "voided" and orders["#2"].line_item_count == 1
