@@ -2,139 +2,78 @@
 
 An order's date and cancellation come from its header (the maximum creation
 and cancel time over all of its lines, whenever they arrive), so a late line
-can move an order to another day and a late cancellation removes it. Each
-order therefore keeps a small state: its header maxima, its running line
-revenue, and the contribution it last reported. Whenever new lines arrive the
-order emits signed deltas that retract the old contribution and add the new
-one. Deltas of micro-batch ``n`` are written to their own folder, replaced
-whole if the batch is re-run after a failure, so totals (the sum of all
-deltas per day) are exactly-once. Nothing is dropped for lateness, so order
-state is kept without timeout, in the RocksDB state store.
+can move an order to another day and a late cancellation removes it. The stream
+therefore keeps running totals per order, in the RocksDB state store, and reports
+every order that changed. What micro-batch ``n`` reports goes to a folder of its own,
+replaced whole if the batch is run again after a failure, and each order counts as last
+reported. Nothing is dropped for lateness, so order state is kept without timeout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from storeloom.functions.money import money_mul
+from storeloom.functions.dates import utc_date
+from storeloom.functions.money import MONEY, money_mul
 from storeloom.plans.staging import stg_order_items
-from storeloom.session import ship_package
 from storeloom.streaming.ingest import order_export_stream
 
-DELTA_SCHEMA = "order_date_days int, d_orders bigint, d_priced_lines bigint, d_gross decimal(38,9)"
-STATE_SCHEMA = (
-    "created long, cancelled long, gross decimal(38,9), priced long, "
-    "e_day int, e_live boolean, e_gross decimal(38,9), e_priced long, emitted boolean"
-)
-_MICROS_PER_DAY = 86_400_000_000
-
-
-def _max(a, b):
-    if a is None or pd.isna(a):
-        return b
-    if b is None or pd.isna(b):
-        return a
-    return max(a, b)
-
-
-def _order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        created, cancelled, gross, priced, e_day, e_live, e_gross, e_priced, emitted = state.get
-    else:
-        created = cancelled = e_day = None
-        gross, priced, e_gross, e_priced, e_live, emitted = Decimal(0), 0, Decimal(0), 0, False, False
-    for pdf in batches:
-        created_max = pdf["created"].max()
-        if not pd.isna(created_max):
-            created = _max(created, int(created_max))
-        cancelled_max = pdf["cancelled"].max()
-        if not pd.isna(cancelled_max):
-            cancelled = _max(cancelled, int(cancelled_max))
-        priced_values = pdf["gross"].dropna()
-        gross += sum((Decimal(v) for v in priced_values), Decimal(0))
-        priced += len(priced_values)
-    live = cancelled is None
-    day = None if created is None else int(created // _MICROS_PER_DAY)
-    rows = []
-    if emitted and e_live:
-        rows.append((e_day, -1, -int(e_priced), -Decimal(e_gross)))
-    if live:
-        rows.append((day, 1, priced, gross))
-    state.update((created, cancelled, gross, priced, day, live, gross, priced, True))
-    out = pd.DataFrame(rows, columns=["order_date_days", "d_orders", "d_priced_lines", "d_gross"])
-    yield out.astype({"order_date_days": "Int32", "d_orders": "int64", "d_priced_lines": "int64"})
-
 
 def start_daily_revenue(
     spark: SparkSession,
     source_dir: str,
-    deltas_path: str,
+    orders_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_format: str = "parquet",
 ) -> StreamingQuery:
-    """Start the stateful stream that writes per-day deltas under ``deltas_path``."""
-    ship_package(spark)
+    """Start the stream that writes each changed order's running totals under ``orders_path``."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
     lines = stg_order_items(order_export_stream(spark, source_dir, max_files_per_trigger, file_format))
-    per_line = lines.select(
-        "order_number",
-        F.unix_micros("created_at_ts").alias("created"),
-        F.unix_micros("cancelled_at_ts").alias("cancelled"),
-        money_mul("quantity", "lineitem_price").alias("gross"),
-    ).where(F.col("order_number").isNotNull())
-    deltas = per_line.groupBy("order_number").applyInPandasWithState(
-        _order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    orders = lines.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
+        F.max("created_at_ts").alias("created_at_ts"),
+        F.max("cancelled_at_ts").alias("cancelled_at_ts"),
+        F.sum(money_mul("quantity", "lineitem_price")).cast(MONEY).alias("gross_revenue"),
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{deltas_path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{orders_path}/batch_id={batch_id}")
 
-    writer = deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = orders.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("append").start()
+    return writer.outputMode("update").start()
 
 
-def daily_revenue_totals(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """Current totals: all deltas summed per day; days left without live orders vanish."""
-    deltas = spark.read.parquet(deltas_path)
-    totals = deltas.groupBy("order_date_days").agg(
-        F.sum("d_orders").alias("orders"),
-        F.sum("d_priced_lines").alias("priced"),
-        F.sum("d_gross").alias("gross"),
-    )
-    return totals.where(F.col("orders") > 0).select(
-        F.date_from_unix_date("order_date_days").alias("order_date"),
-        F.col("orders").cast("bigint").alias("orders"),
-        F.when(F.col("priced") > 0, F.col("gross")).cast("decimal(38,9)").alias("gross_revenue"),
+def daily_revenue_totals(spark: SparkSession, orders_path: str) -> DataFrame:
+    """Current totals per day, from what each order last reported."""
+    reported = spark.read.parquet(orders_path)
+    last = F.max_by(F.struct("created_at_ts", "cancelled_at_ts", "gross_revenue"), "batch_id").alias("last")
+    live = reported.groupBy("order_number").agg(last).select("last.*").where(F.col("cancelled_at_ts").isNull())
+    return live.groupBy(utc_date("created_at_ts").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("gross_revenue").cast(MONEY).alias("gross_revenue")
     )
 
 
 def run_daily_revenue(
     spark: SparkSession,
     source_dir: str,
-    deltas_path: str,
+    orders_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
     """Process everything that has arrived, wait for it, and return the daily totals."""
     query = start_daily_revenue(
-        spark, source_dir, deltas_path, checkpoint_path, max_files_per_trigger, file_format=file_format
+        spark, source_dir, orders_path, checkpoint_path, max_files_per_trigger, file_format=file_format
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return daily_revenue_totals(spark, deltas_path)
+    return daily_revenue_totals(spark, orders_path)
