@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeloom.plans import analysis, quality, reports, staging
+from storeloom.plans import analysis, history, quality, reports, staging
 from storeloom.plans.build import WarehouseBuild
 from storeloom.functions.text import is_blank, norm
 from storeloom.session import checkpoint_root
@@ -237,6 +237,12 @@ def discount_rate_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.discount_rate_by_family(b.product_lines, b.order_headers, b.product_family_map)
 
 
+def gross_margin_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line revenue less the known cost of goods per product family."""
+    b = _b(spark, tables_dir)
+    return reports.gross_margin_by_family(b.product_lines, b.order_headers, b.dim_products_historical)
+
+
 def fulfillment_latency_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and largest payment-to-fulfilment hours per UTC order month."""
     return reports.fulfillment_latency_monthly(_b(spark, tables_dir).order_headers)
@@ -416,6 +422,32 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read("validation_report", run)
 
 
+# -- order history -----------------------------------------------------------------
+
+def order_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version of every order across the exports, stored and read back."""
+    states = history.order_states(_b(spark, tables_dir).stg_order_items_with_export)
+    return stored_tables(spark).replace("order_change_history", history.order_change_history(states))
+
+
+def revenue_revisions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue of each order month as known at the end of later months."""
+    return history.revenue_revisions_by_month(history.order_states(_b(spark, tables_dir).stg_order_items_with_export))
+
+
+def repaired_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current order lines without copies that the order's subtotal rules out, stored and read back.
+
+    The removed copies are stored as ``removed_order_lines``, and the orders whose lines
+    do not add up as ``orders_off_subtotal``.
+    """
+    tables = stored_tables(spark)
+    judged = tables.replace("judged_order_lines", history.judge_copies(_b(spark, tables_dir).raw_orders))
+    tables.replace("removed_order_lines", history.removed_order_lines(judged))
+    tables.replace("orders_off_subtotal", history.orders_off_subtotal(judged))
+    return tables.replace("repaired_order_lines", history.repaired_order_lines(judged))
+
+
 # -- incremental -------------------------------------------------------------------
 
 def incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -427,7 +459,7 @@ def incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     raw = _b(spark, tables_dir).raw_orders
     root = store_root_for(spark, tables_dir)
-    lines = apply_order_batches(spark, raw, root)
+    lines = apply_order_batches(spark, raw, root, complete=True)
     rebuild_from_lines(OrderLineStore(spark, root))
     return lines
 

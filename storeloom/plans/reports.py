@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from storeloom.config import DEFAULT_VOCABULARY, Vocabulary
 from storeloom.functions.dates import hours_between, month_of, utc_month
-from storeloom.functions.money import MONEY, money_round, money_sub
-from storeloom.functions.products import sku_is_usable
+from storeloom.functions.money import MONEY, money_mul, money_round, money_sub
+from storeloom.functions.products import product_family_key, sku_is_usable
 from storeloom.functions.text import is_blank, norm
 from storeloom.plans.analysis import attach_families, live_orders
 from storeloom.plans.staging import ORDER_HEADER_COLUMNS
@@ -265,6 +265,34 @@ def discount_rate_by_family(
     )
 
 
+def gross_margin_by_family(
+    fct_items: DataFrame, fct_orders: DataFrame, dim_hist: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY
+) -> DataFrame:
+    """What each product family earns after the cost of its goods (uncancelled orders).
+
+    Lines of products without a known cost count towards ``net_revenue`` only. Lines
+    are summed per product first, so a best seller meets its cost as one row.
+    """
+    revenue, quantity = F.col("net_item_revenue_before_refunds"), F.col("quantity")
+    sold = live_fact_lines(fct_items, fct_orders).groupBy("product_key").agg(
+        F.sum(revenue).alias("net_revenue"),
+        F.sum(F.when(quantity.isNotNull(), revenue)).alias("countable"),
+        F.sum(F.when(revenue.isNotNull(), quantity)).alias("units"),
+    )
+    products = dim_hist.where(F.col("product_key").isNotNull()).select(
+        "product_key",
+        "cost_per_item",
+        product_family_key("product_key", "sku", "product_name", vocab).alias("product_family_key"),
+    )
+    out = sold.join(products, "product_key", "left").groupBy("product_family_key").agg(
+        F.sum("net_revenue").cast(MONEY).alias("net_revenue"),
+        F.sum(F.when(F.col("cost_per_item").isNotNull(), F.col("countable"))).cast(MONEY).alias("costed_revenue"),
+        F.sum(money_mul("units", "cost_per_item")).cast(MONEY).alias("cost"),
+    )
+    out = out.withColumn("gross_margin", money_sub("costed_revenue", "cost"))
+    return out.withColumn("margin_rate", F.when(F.col("costed_revenue") != 0, _ratio("gross_margin", "costed_revenue")))
+
+
 def _fulfilled_live_orders(fct_orders: DataFrame) -> DataFrame:
     return uncancelled_orders(fct_orders).where(
         F.col("created_at_ts").isNotNull()
@@ -598,6 +626,20 @@ SELECT f.product_family_key,
 FROM {_LIVE_FACT} l LEFT JOIN product_family_map f ON l.product_key = f.product_key
 GROUP BY 1""")
 
+GROSS_MARGIN_SQL = _sql(f"""
+SELECT product_family_key, net_revenue, costed_revenue, cost,
+  CAST(costed_revenue - cost AS DECIMAL(38,9)) AS gross_margin,
+  CASE WHEN costed_revenue <> 0 THEN CAST(costed_revenue - cost AS DOUBLE) / CAST(costed_revenue AS DOUBLE) END AS margin_rate
+FROM (
+  SELECT f.product_family_key, CAST(sum(l.net_item_revenue_before_refunds) AS DECIMAL(38,9)) AS net_revenue,
+    CAST(sum(l.net_item_revenue_before_refunds) FILTER (l.quantity IS NOT NULL AND h.cost_per_item IS NOT NULL)
+      AS DECIMAL(38,9)) AS costed_revenue,
+    CAST(sum({_q().money_mul('l.quantity', 'h.cost_per_item')})
+      FILTER (l.net_item_revenue_before_refunds IS NOT NULL) AS DECIMAL(38,9)) AS cost
+  FROM {_LIVE_FACT} l LEFT JOIN product_family_map f ON l.product_key = f.product_key
+  LEFT JOIN dim_products_historical h ON l.product_key = h.product_key
+  GROUP BY 1)""")
+
 _FULFILLED = f"""(SELECT CAST(date_trunc('month', CAST(timezone('UTC', created_at_ts) AS DATE)) AS DATE) AS month,
   (epoch_us(fulfilled_at_ts) - epoch_us(paid_at_ts)) / 3600000000.0 AS hours
   FROM {_LIVE_ORDERS} WHERE created_at_ts IS NOT NULL AND paid_at_ts IS NOT NULL AND fulfilled_at_ts IS NOT NULL)"""

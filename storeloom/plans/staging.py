@@ -81,11 +81,11 @@ TYPED_RAW_COLUMNS: tuple[tuple[str, str, str], ...] = (
 TYPERS = {"long": to_long, "decimal": to_decimal, "instant": to_instant}
 
 
-def stg_order_items(raw_orders: DataFrame, keep_exported_at: bool = False) -> DataFrame:
+def stg_order_items(raw_orders: DataFrame, keep_exported_at: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """One staged row per raw order line; 2 integers, 9 amounts and 4 instants typed.
 
     SKU and product name stay exactly as exported (the product key normalizes
-    them later); the email is trimmed and lower-cased.
+    them later); the email is trimmed and lower-cased. Columns named in ``also`` pass through.
     """
     c = F.col
     cols = [
@@ -127,7 +127,7 @@ def stg_order_items(raw_orders: DataFrame, keep_exported_at: bool = False) -> Da
     ]
     if keep_exported_at:
         cols.append(c("exported_at"))
-    return raw_orders.select(*cols)
+    return raw_orders.select(*cols, *also)
 
 
 def stg_orders(order_lines: DataFrame, with_sku_count: bool = True) -> DataFrame:
