@@ -9,6 +9,7 @@ one row instead of millions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from storeloom.config import DEFAULT_VOCABULARY, Vocabulary
 from storeloom.functions.text import is_blank, norm
 from storeloom.plans.analysis import side_by_side
+from storeloom.session import checkpoint_root
 
 
 def key_profile(df: DataFrame, key: str, rows_name: str = "row_count", distinct_name: str | None = None) -> DataFrame:
@@ -121,13 +123,20 @@ def _as_report_rows(statement: int, check_name: str, subject: str, kind: str, df
     )
 
 
-def _listing(statement: int, check_name: str, subject: str, rows: DataFrame) -> list[DataFrame]:
-    # An offending-row listing also reports how many rows it found, so an empty
-    # (passing) listing still leaves a trace in the report.
-    return [
-        _as_report_rows(statement, check_name, subject, "offender", rows),
-        _as_report_rows(statement, check_name, subject, "metric", row_count(rows, "listed_rows")),
-    ]
+def _with_lengths(listings: list[tuple[int, str, str, DataFrame]]) -> DataFrame:
+    """The rows of each listing, and one row with its length, so that an empty listing leaves a trace too."""
+    rows = [_as_report_rows(number, name, subject, "offender", found) for number, name, subject, found in listings]
+    found = reduce(DataFrame.unionByName, rows)
+    checkpoint_root(found.sparkSession)
+    found = found.checkpoint()
+    names = found.sparkSession.createDataFrame(
+        [listing[:3] for listing in listings], "statement int, check_name string, subject string"
+    )
+    lengths = names.join(found.groupBy("statement").agg(F.count(F.lit(1)).alias("rows")), "statement", "left")
+    length = F.to_json(F.struct(F.coalesce("rows", F.lit(0)).alias("listed_rows")))
+    return found.unionByName(
+        lengths.select("statement", "check_name", "subject", F.lit("metric").alias("kind"), length.alias("detail"))
+    )
 
 
 def validation_report(
@@ -153,11 +162,12 @@ def validation_report(
 
     has_email = F.col("customer_email").isNotNull()
     frames: list[DataFrame] = []
+    listings: list[tuple[int, str, str, DataFrame]] = []
     add = frames.append
     # customer dimension
     add(_as_report_rows(1, "customer_key_profile", "dim_customers", "metric",
                         key_profile(dim_customers, "customer_email", distinct_name="distinct_emails")))
-    frames += _listing(2, "customer_duplicate_emails", "dim_customers", duplicate_keys(dim_customers, "customer_email"))
+    listings.append((2, "customer_duplicate_emails", "dim_customers", duplicate_keys(dim_customers, "customer_email")))
     add(_as_report_rows(3, "orders_unmatched_customers", "stg_orders", "metric",
                         join_coverage(stg_orders, norm("customer_email"), dim_customers, "customer_email",
                                       "total_orders", "unmatched_orders_with_email", has_email)))
@@ -165,13 +175,13 @@ def validation_report(
     add(_as_report_rows(4, "product_row_count", "dim_products", "metric", row_count(dim_products)))
     add(_as_report_rows(5, "product_distinct_skus", "dim_products", "metric",
                         dim_products.agg(F.count_distinct("sku").alias("distinct_skus"))))
-    frames += _listing(6, "product_duplicate_skus", "dim_products", duplicate_keys(dim_products, "sku"))
+    listings.append((6, "product_duplicate_skus", "dim_products", duplicate_keys(dim_products, "sku")))
     add(_as_report_rows(7, "product_null_titles", "dim_products", "metric",
                         count_where(dim_products, F.col("title").isNull(), "null_title_rows")))
     # historical products
     add(_as_report_rows(8, "historical_key_profile", "dim_products_historical", "metric",
                         key_profile(dim_hist, "product_key", distinct_name="distinct_product_keys")))
-    frames += _listing(9, "historical_duplicate_keys", "dim_products_historical", duplicate_keys(dim_hist, "product_key"))
+    listings.append((9, "historical_duplicate_keys", "dim_products_historical", duplicate_keys(dim_hist, "product_key")))
     add(_as_report_rows(10, "historical_source_breakdown", "dim_products_historical", "metric",
                         breakdown(dim_hist, "source_type")))
     add(_as_report_rows(11, "catalog_null_names", "dim_products_historical", "metric",
@@ -179,7 +189,7 @@ def validation_report(
                                     "null_catalog_product_name_rows")))
     # line fact
     add(_as_report_rows(12, "line_row_parity", "fct_order_items", "metric", row_parity(stg_order_items, fct_items)))
-    frames += _listing(13, "line_duplicate_keys", "fct_order_items", duplicate_keys(fct_items, "order_item_key"))
+    listings.append((13, "line_duplicate_keys", "fct_order_items", duplicate_keys(fct_items, "order_item_key")))
     add(_as_report_rows(14, "line_product_coverage", "fct_order_items", "metric",
                         join_coverage(fct_items, F.col("product_key"), dim_hist, "product_key",
                                       "fact_rows", "unmatched_fact_rows")))
@@ -188,7 +198,7 @@ def validation_report(
                                       "fact_rows", "unmatched_fact_rows_with_email", has_email)))
     # order fact
     add(_as_report_rows(16, "order_row_parity", "fct_orders", "metric", row_parity(stg_orders, fct_orders)))
-    frames += _listing(17, "order_duplicate_numbers", "fct_orders", duplicate_keys(fct_orders, "order_number"))
+    listings.append((17, "order_duplicate_numbers", "fct_orders", duplicate_keys(fct_orders, "order_number")))
     add(_as_report_rows(18, "fct_orders_unmatched_customers", "fct_orders", "metric",
                         join_coverage(fct_orders, F.col("customer_email"), dim_customers, "customer_email",
                                       "fact_rows", "unmatched_fact_rows_with_email", has_email)))
@@ -198,27 +208,24 @@ def validation_report(
     # family analysis
     add(_as_report_rows(21, "historical_key_profile", "dim_products_historical", "metric",
                         key_profile(dim_hist, "product_key", distinct_name="distinct_product_keys")))
-    frames += _listing(22, "historical_duplicate_keys", "dim_products_historical", duplicate_keys(dim_hist, "product_key"))
+    listings.append((22, "historical_duplicate_keys", "dim_products_historical", duplicate_keys(dim_hist, "product_key")))
     add(_as_report_rows(23, "line_row_parity", "fct_order_items", "metric", row_parity(stg_order_items, fct_items)))
     add(_as_report_rows(24, "line_key_profile", "fct_order_items", "metric",
                         key_profile(fct_items, "order_item_key", distinct_name="distinct_order_item_keys")))
-    frames += _listing(25, "line_duplicate_keys", "fct_order_items", duplicate_keys(fct_items, "order_item_key"))
+    listings.append((25, "line_duplicate_keys", "fct_order_items", duplicate_keys(fct_items, "order_item_key")))
     add(_as_report_rows(26, "line_product_coverage", "fct_order_items", "metric",
                         join_coverage(fct_items, F.col("product_key"), dim_hist, "product_key",
                                       "fact_rows", "unmatched_fact_rows").select("unmatched_fact_rows")))
     add(_as_report_rows(27, "historical_source_breakdown", "dim_products_historical", "metric",
                         breakdown(dim_hist, "source_type")))
-    frames += _listing(28, "generic_sku_audit", "dim_products_historical", generic_sku_audit(dim_hist, vocab))
+    listings.append((28, "generic_sku_audit", "dim_products_historical", generic_sku_audit(dim_hist, vocab)))
     add(_as_report_rows(29, "family_revenue_tie_out", "product_performance_by_family", "metric",
                         fact_total_revenue))
-    frames += _listing(30, "residual_size_audit", "product_performance_by_family",
-                       residual_size_audit(family_report, vocab.audit_name_sizes))
+    listings.append((30, "residual_size_audit", "product_performance_by_family",
+                       residual_size_audit(family_report, vocab.audit_name_sizes)))
     add(_as_report_rows(31, "top_families", "product_performance_by_family", "offender",
                         top_families(family_report, top_n)))
-    report = frames[0]
-    for f in frames[1:]:
-        report = report.unionByName(f)
-    return report
+    return reduce(DataFrame.unionByName, [*frames, _with_lengths(listings)])
 
 
 # -- DuckDB reference SQL ------------------------------------------------------------

@@ -114,12 +114,12 @@ def monthly_family_revenue(live_lines: DataFrame, family_map: DataFrame) -> Data
 
 def family_variant_drilldown(live_lines: DataFrame, family_map: DataFrame) -> DataFrame:
     """Sales of each product key (size or variant) within its family, with its unit share."""
-    lines = attach_families(live_lines, family_map)
-    per_variant = lines.groupBy("product_family_key", "product_key", "product_family_name").agg(
+    sold = live_lines.groupBy("product_key").agg(
         F.count_distinct("order_number").alias("orders"),
         F.sum("quantity").alias("units_sold"),
         F.sum("gross_item_revenue").cast(MONEY).alias("gross_revenue"),
     )
+    per_variant = attach_families(sold, family_map)
     family_units = F.sum("units_sold").over(Window.partitionBy("product_family_key"))
     return per_variant.withColumn(
         "unit_share",
@@ -251,10 +251,12 @@ def discount_rate_by_family(
     fct_items: DataFrame, fct_orders: DataFrame, family_map: DataFrame
 ) -> DataFrame:
     """Line discounts as a share of gross revenue per product family (uncancelled orders)."""
-    lines = attach_families(live_fact_lines(fct_items, fct_orders), family_map)
-    out = lines.groupBy("product_family_key").agg(
-        F.sum("gross_item_revenue").cast(MONEY).alias("gross_revenue"),
-        F.sum(F.coalesce("lineitem_discount", F.lit(0))).cast(MONEY).alias("discount"),
+    sold = live_fact_lines(fct_items, fct_orders).groupBy("product_key").agg(
+        F.sum("gross_item_revenue").alias("gross_revenue"),
+        F.sum(F.coalesce("lineitem_discount", F.lit(0))).alias("discount"),
+    )
+    out = attach_families(sold, family_map).groupBy("product_family_key").agg(
+        F.sum("gross_revenue").cast(MONEY).alias("gross_revenue"), F.sum("discount").cast(MONEY).alias("discount")
     )
     return out.withColumn(
         "discount_rate",
