@@ -1,7 +1,7 @@
 """Lines that repeat across documents, exactly or nearly, found by MinHash.
 
-A line's signature keeps the smallest hash of its character shingles in each of 48
-bins. Similar lines agree on most bins, so nearly always on one whole band of four.
+A line's signature keeps the smallest hash of its character shingles in each of 80
+bins. Similar lines agree on most bins, so nearly always on one whole band of five.
 Lines with an equal band are compared by their exact shingle sets, and of each group
 of similar lines the first one stays.
 """
@@ -9,6 +9,7 @@ of similar lines the first one stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from storeloom.operators.graph import connected_components
 from storeloom.session import checkpoint_root, ship_package
 
 SHINGLE = 5
-BANDS, ROWS = 12, 4
+BANDS, ROWS = 16, 5
 _BINS = BANDS * ROWS
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+_STEPS = np.resize([n for n in range(1, _BINS) if gcd(n, _BINS) == 1], _BINS)
 _PLACE = mix(np.arange(2001, 2001 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -57,27 +59,26 @@ def character_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The smallest hash in each bin; an empty bin takes the next full one's, marked by how far it is."""
+    """The smallest hash in each bin; an empty bin takes that of a full one.
+
+    Each bin looks for a full one in steps of its own length, so that the bins of one
+    band take theirs from different places even where a short line fills few.
+    """
     rows = len(bounds) - 1
-    ends = _shingle_ends(bounds)
-    many = ends - bounds[:-1]
-    owner = np.repeat(np.arange(rows), many)
-    own = shingles[np.arange(len(owner)) - np.repeat(np.cumsum(many) - many, many) + bounds[:-1][owner]]
-    bins = ((own >> np.uint64(32)) * np.uint64(_BINS)) >> np.uint64(32)
+    owner = np.repeat(np.arange(rows), np.diff(bounds))
+    real = np.arange(len(shingles)) < _shingle_ends(bounds)[owner]
+    bins = (((shingles >> np.uint64(32)) * np.uint64(_BINS)) >> np.uint64(32)).astype(np.int64)
     held = np.full(rows * _BINS, _EMPTY)
-    placed = (owner * _BINS).astype(np.uint64) + bins
-    placed = np.sort(placed << np.uint64(32) | own & np.uint64(0xFFFFFFFF))
-    slots = (placed >> np.uint64(32)).astype(np.int64)
-    first = np.flatnonzero(np.diff(slots, prepend=-1))
-    held[slots[first]] = placed[first] & np.uint64(0xFFFFFFFF)
+    np.minimum.at(held, (owner * _BINS + bins)[real], (shingles & np.uint64(0xFFFFFFFF))[real])
     held = held.reshape(rows, _BINS)
     filled = held.copy()
+    row, gap = np.nonzero(held == _EMPTY)
     for step in range(1, _BINS):
-        gaps = filled == _EMPTY
-        if not gaps.any():
+        if not len(row):
             break
-        moved = np.roll(held, -step, axis=1)
-        filled = np.where(gaps & (moved != _EMPTY), moved + np.uint64(step), filled)
+        taken = held[row, (gap + step * _STEPS[gap]) % _BINS]
+        filled[row, gap] = taken
+        row, gap = row[taken == _EMPTY], gap[taken == _EMPTY]
     return filled
 
 

@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text hashed at a time; a longer document is hashed alone.
-PIECE_BYTES = 1 << 20
+#: Bytes of text hashed at a time, so that its arrays stay in the processor's cache; a longer document is hashed alone.
+PIECE_BYTES = 1 << 16
 WORDS_PER_SHINGLE = 5
 
 _RATIO = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
