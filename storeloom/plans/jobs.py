@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeloom.plans import analysis, history, quality, reports, staging
+from storeloom.plans import analysis, customers, history, marts, quality, reports, staging
 from storeloom.plans.build import WarehouseBuild
 from storeloom.functions.text import is_blank, norm
 from storeloom.session import checkpoint_root
@@ -448,6 +448,20 @@ def repaired_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.replace("repaired_order_lines", history.repaired_order_lines(judged))
 
 
+# -- people ------------------------------------------------------------------------
+
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per person behind customer accounts and guest orders.
+
+    The person of every account and email is stored as ``customer_people``.
+    """
+    b = _b(spark, tables_dir)
+    tables = stored_tables(spark)
+    orders = tables.replace("customer_order_history", marts.customer_order_history(b.order_headers))
+    people = tables.replace("customer_people", customers.person_map(b.raw_customers, orders))
+    return customers.customer_master(people, orders)
+
+
 # -- incremental -------------------------------------------------------------------
 
 def incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
