@@ -98,10 +98,11 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
     """Which lines of ``docs`` (doc_id, text, ...) repeat another one, exactly or nearly.
 
-    Lines end at ``\\n``; white space around them does not count, and lines of fewer
-    than five other characters are left out. Lines link when they share 80 hundredths
-    of their distinct five-character shingles; a pair at that limit is missed in about
-    two of 1,000 cases, a closer one hardly ever.
+    Lines end at ``\\n``; white space around them does not count, and blank lines are
+    left out. Lines link when they share 80 hundredths of their distinct five-character
+    shingles; a pair at that limit is missed in about two of 1,000 cases, a closer one
+    hardly ever. A line of fewer characters has one shingle, its whole text, so it links
+    with equal lines only.
 
     Returns one row per line: ``doc_id``, ``line_no`` (from 0), ``line_group`` (equal
     for lines connected by links) and ``kept``, true for the first line of each group
@@ -113,9 +114,10 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     ship_package(spark)
     lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n", -1)).alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).where(F.length("line") >= SHINGLE)
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\x0b\f\r"))).where(F.length("line") > 0)
     lines = lines.withColumn("id", F.xxhash64("line"))
-    texts = lines.groupBy("id").agg(F.first("line").alias("text"))
+    # Equal lines share an id, which is all that short ones can have in common.
+    texts = lines.where(F.length("line") >= SHINGLE).groupBy("id").agg(F.first("line").alias("text"))
     texts = texts.select("id", F.length("text").cast("long").alias("elements"), "text")
     bands = texts.select("id", "text").mapInArrow(_bands, "id long, band long")
     pivots = bands.groupBy("band").agg(F.min("id").alias("region"), F.max("id").alias("last"))
@@ -133,7 +135,7 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the lines that :func:`find_repeated_lines` keeps, and those too short to judge."""
+    """``docs`` with only the lines that :func:`find_repeated_lines` keeps, and the blank ones."""
     gone = find_repeated_lines(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
