@@ -42,8 +42,8 @@ def weigh_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document."""
-    return bpe.encode_documents(docs, tokenizer_file(), decode=False).select("doc_id", "token_ids")
+    """Token ids of each document, and the text that they stand for."""
+    return bpe.encode_documents(docs, tokenizer_file())
 
 
 STAGES = [
@@ -51,12 +51,12 @@ STAGES = [
     ("exact deduplication", drop_exact_copies),
     ("n-gram Jaccard join", drop_near_copies),
     ("source mixing", weigh_sources),
-    ("BPE encoding", encode),
+    ("BPE encoding and decoding", encode),
 ]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents`` in ``folder``; returns ``doc_id`` and ``token_ids``."""
+    """Apply all stages to ``documents`` in ``folder``; returns ``doc_id``, ``token_ids`` and ``decoded``."""
     stored = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
