@@ -37,13 +37,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice; no document goes."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Repeat documents of small sources, up to twice, and place all in blocks; no document goes."""
+    return mixing.mix_sources(docs).drop("weight")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and the text that they stand for."""
-    return bpe.encode_documents(docs, tokenizer_file())
+    """Token ids of each document, and the text that they stand for, in the order of the mixture.
+
+    Rows are ordered here, since files are not read back in the order they were written in.
+    """
+    order = [F.col("block"), F.xxhash64("doc_id", "pass_no")]
+    mixed = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return bpe.encode_documents(mixed, tokenizer_file())
 
 
 STAGES = [

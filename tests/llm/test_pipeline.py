@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -12,7 +13,24 @@ import corpus_pipeline
 def test_last_stage_decodes_what_it_encodes(spark):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
-    docs = spark.createDataFrame([(1, "The house"), (2, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "The house", 0, 0), (2, None, 0, 0)], "doc_id long, text string, block int, pass_no int")
     found = {r.doc_id: r for r in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()}
     assert found[1].decoded == "the</w> house</w>" and len(found[1].token_ids) == 8
     assert found[2].decoded == "" and not found[2].token_ids
+
+
+def test_stored_documents_follow_the_blocks_of_the_mixture(spark, scratch):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [(i, "one two three four", "small" if i >= 1600 else "big") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    stages = dict(corpus_pipeline.STAGES)
+    stages["source mixing"](spark, docs, "").write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    stages["BPE encoding and decoding"](spark, mixed, "").write.parquet(f"{scratch}/encoded")
+    files = sorted((scratch / "encoded").glob("part-*.parquet"))
+    stored = [i for file in files for i in pq.read_table(file)["doc_id"].to_pylist()]
+    assert len(stored) == 2400 and set(stored) == set(range(2000))
+    small = [sum(i >= 1600 for i in stored[low : low + 240]) for low in range(0, 2400, 240)]
+    assert all(abs(count - 80) <= 10 for count in small)
+    assert stored != sorted(stored)
