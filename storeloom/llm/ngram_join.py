@@ -94,12 +94,18 @@ def similar_documents(docs: DataFrame, most: int = REGION_ELEMENTS) -> DataFrame
     document with an id belongs to it. Other columns are ignored. ``most`` bounds the
     shingles that one task compares at a time.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    ship_package(spark)
     stand_in = F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(_NO_ID))
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    source = source.withColumn("key", F.coalesce("doc_id", stand_in))
+    found = _components(source.withColumn("key", F.coalesce("doc_id", stand_in)), most)
+    smallest = F.when(F.col("component") < _NO_ID, F.col("component"))
+    return found.select("doc_id", "n_shingles", smallest.alias("component_id"))
+
+
+def _components(source: DataFrame, most: int = REGION_ELEMENTS) -> DataFrame:
+    """For each row of ``source`` (doc_id, key, text): doc_id, key, n_shingles and ``component``, the smallest key reachable."""
+    spark = source.sparkSession
+    checkpoint_root(spark)
+    ship_package(spark)
     kind = "doc_id long, key long, n_shingles long, print_one long, print_two long"
     prints = source.mapInArrow(_set_prints, kind).checkpoint()
     same = ["print_one", "print_two", "n_shingles"]
@@ -110,16 +116,21 @@ def similar_documents(docs: DataFrame, most: int = REGION_ELEMENTS) -> DataFrame
     ends = links.select(F.col("id").alias("vertex")).union(links.select("linked"))
     labels = connected_components(ends, links.toDF("src", "dst"))
     named = sets.join(labels.withColumnRenamed("vertex", "id"), "id", "left")
-    component = F.coalesce("component", "id")
-    named = named.select(*same, F.when(component < _NO_ID, component).alias("component_id"))
-    return prints.join(named, same).select("doc_id", "n_shingles", "component_id")
+    named = named.select(*same, F.coalesce("component", "id").alias("component"))
+    return prints.join(named, same).select("doc_id", "key", "n_shingles", "component")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are similar to one with a smaller doc_id, directly or by others.
+    """One row of ``docs`` for each group of similar documents, directly or by others: that with the smallest doc_id.
 
-    Documents without doc_id stay, as nothing can name them.
+    Rows without doc_id give way to rows with one. Rows are told apart by doc_id and
+    text; of rows that repeat both, any one stays. Texts without words are similar to none.
     """
-    groups = similar_documents(docs)
-    dropped = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", F.col("text").cast("string")))
+    rows = _components(keyed.select(F.col("doc_id").cast("long"), F.col("__key").alias("key"), F.col("text").cast("string")))
+    rows = rows.groupBy("component", "key").agg(F.first("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "copies")
+    firsts = rows.groupBy("component").agg(F.min(place).alias("first")).select(F.col("first.key").alias("__key"), "first.copies")
+    single = keyed.join(firsts.where("copies = 1"), "__key", "left_semi")
+    repeated = keyed.join(firsts.where("copies > 1"), "__key", "left_semi").dropDuplicates(["__key"])
+    return single.unionByName(repeated).select(*docs.columns)
