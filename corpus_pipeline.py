@@ -15,15 +15,23 @@ from storeloom.llm import bpe, exact_dedup, language_id, mixing, ngram_join
 from storeloom.llm.queries import tokenizer_file
 from storeloom.session import checkpoint_root
 
-#: A text whose language is less sure than this is in none that the network learned.
-LEAST_LANGUAGE_SCORE = 0.3
+#: Share of texts in learned languages that may score below the limit for unlabelled texts.
+UNSURE_SHARE = 0.01
+
+
+def least_language_score(docs: DataFrame, network: language_id.ByteNetwork | None) -> float:
+    """The score that nearly all labelled documents reach that the network did not learn from and gets right."""
+    held_out = docs.where(~language_id.in_training(F.col("doc_id")) & F.col("lang").isNotNull())
+    right = language_id.predict_language(held_out.select("text", "lang"), network).where("lang_pred = lang")
+    return right.agg(F.percentile_approx("score", UNSURE_SHARE)).first()[0] or 0.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and those in no language that labelled documents have."""
-    found = language_id.predict_language(docs, language_id.learn_languages(docs))
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    """Drop texts without letters, and unlabelled ones that seem to be in no language that labelled documents have."""
+    network = language_id.learn_languages(docs)
+    found = language_id.predict_language(docs, network)
+    known = F.col("lang").isNotNull() | (F.col("score") >= least_language_score(docs, network))
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & known).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,3 +34,20 @@ def test_stored_documents_follow_the_blocks_of_the_mixture(spark, scratch):
     small = [sum(i >= 1600 for i in stored[low : low + 240]) for low in range(0, 2400, 240)]
     assert all(abs(count - 80) <= 10 for count in small)
     assert stored != sorted(stored)
+
+
+def test_unlabelled_texts_in_other_languages_go(spark):
+    """Sentences made up of a few common words of each language; nothing is labelled as Finnish or Polish."""
+    words = {
+        "en": "the of and house water with this", "de": "der und ist nicht haus wasser mit", "es": "el los una casa agua con pero",
+        "fi": "ja on ei talo vesi kanssa mutta", "pl": "jest nie dom woda przez ale czy",
+    }
+    sentence = lambda lang, i: " ".join(words[lang].split()[(i * k + k * k + i) % 7] for k in range(40))
+    rows = [(i, sentence(lang, i), lang) for i in range(600) for lang in [("en", "de", "es")[i % 3]]]
+    rows += [(1000 + i, sentence(("en", "de", "es")[i % 3], i), None) for i in range(60)]
+    rows += [(2000 + i, sentence(("fi", "pl")[i % 2], i), None) for i in range(60)]
+    docs = spark.createDataFrame([*rows, (3000, "12 ...", "en")], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert set(range(600)) <= kept and 3000 not in kept
+    assert len(kept & set(range(1000, 1060))) >= 57
+    assert len(kept & set(range(2000, 2060))) <= 6
