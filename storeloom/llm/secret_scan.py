@@ -21,11 +21,22 @@ PATTERNS = [
 #: Strings whose randomness is measured.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Words and paths, perhaps with a short number at the end. A random key among them has no separator inside.
+WORDLIKE = r"(?i)^[^0-9]*$|^[a-z/_-]+[0-9]{1,4}$"
+SEPARATORS = r"[/_-]"
 #: Character classes and the least entropy, in bits a character, of a random window of each.
-CLASSES = [(r"^[0-9]+$", 99.0), (r"^[0-9a-f]+$", 3.0), (r"^[0-9A-F]+$", 3.0), (r"", 3.7)]
-#: Strings that look random and are harmless: words and paths without digits, placeholders,
-#: version-like and date-like identifiers, alphabets written out.
-ALLOWED = r"(?i)^[^0-9]*$|^[^a-z]*$|example|placeholder|sample|dummy|xxxx|0123456789|abcdefgh|^[a-z/_-]+[0-9]{1,4}$"
+CLASSES = [
+    (r"^[0-9]+$", 99.0),
+    (r"^[0-9a-f]+$", 3.0),
+    (r"^[0-9A-F]+$", 3.0),
+    (r"^([a-z]+|[A-Z]+)[0-9]{0,4}$", 3.7),
+    (WORDLIKE, 3.8),
+    (r"", 3.7),
+]
+#: Parts of placeholders and alphabets written out; no random window holds one.
+HARMLESS = r"(?i)example|placeholder|sample|dummy|xxxx|0123456789|abcdefgh"
+#: Date-like identifiers and other strings without letters look random and are harmless.
+ALLOWED = r"(?i)^[^a-z]*$"
 
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,hit:string>>"
 _FIRST, _SLOTS = ord("+"), ord("z") - ord("+") + 1
@@ -93,11 +104,18 @@ def window_entropy(string: Column) -> Column:
 
 
 def looks_random(string: Column) -> Column:
-    """Whether a candidate string is as random as a key of its character class and not allowed."""
-    least = F.lit(None).cast("double")
-    for pattern, bits in reversed(CLASSES):
-        least = F.when(string.rlike(pattern), bits).otherwise(least)
-    return F.when(string.rlike(ALLOWED), False).otherwise(window_entropy(string) >= least)
+    """Whether some part of a candidate string is as random as a key of its character class and not harmless."""
+
+    def random(part: Column) -> Column:
+        least = F.lit(None).cast("double")
+        for pattern, bits in reversed(CLASSES):
+            least = F.when(part.rlike(pattern), bits).otherwise(least)
+        return F.when((F.length(part) < WINDOW) | part.rlike(ALLOWED), False).otherwise(window_entropy(part) >= least)
+
+    def words(part: Column) -> Column:
+        return F.when(part.rlike(WORDLIKE), F.split(part, SEPARATORS)).otherwise(F.array(part))
+
+    return F.exists(F.flatten(F.transform(F.split(string, HARMLESS), words)), random)
 
 
 def _listed(spans: Column) -> Column:
