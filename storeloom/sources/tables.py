@@ -42,6 +42,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder, which the caller must have made itself."""
+    fs, folder, _ = _hadoop_fs(spark, path)
+    fs.delete(folder, True)
+
+
 class Warehouse:
     """A folder of tables, refreshed as whole runs committed atomically."""
 
