@@ -30,7 +30,7 @@ _REMEMBERED = 250_000
 _ROWS_OUT = 200
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -77,7 +77,7 @@ class WordTokenizer:
             self.halves[self.ids[left + right]] = pair
         self.length: dict[int, int] = {}
         self.tokens = ahocorasick.Automaton()
-        letters = _byte_letters()
+        letters = byte_letters()
         for name, token in self.ids.items():
             symbols = [letters[c] for c in name.removesuffix(END)]
             if name.endswith(END):

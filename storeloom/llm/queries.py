@@ -1,7 +1,7 @@
 """The corpus operators over the stored tables of a folder.
 
 Each function takes a session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``pages.parquet``, works on the whole table, and returns what its
+``labels.parquet``, ``pages.parquet`` and ``benchmark.parquet``, works on the whole table, and returns what its
 operator documents.
 """
 
@@ -10,17 +10,32 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from storeloom.llm import bpe, exact_dedup, language_id, line_dedup, mixing, ngram_join, quality_model, quality_rules, secret_scan, warc
+from pyspark.sql import functions as F
+
+from storeloom.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    ngram_join,
+    packing,
+    quality_model,
+    quality_rules,
+    resampling,
+    secret_scan,
+    token_alignment,
+    warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +89,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The passes over every document that bring the sources to their weights, by block."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "pass_no", "block", "weight")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their pairs are."""
+    docs = _table(spark, folder, "documents")
+    aligned = token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    found = token_alignment.weigh_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which quarter of the documents a sample that resembles the benchmark draws, with all scores."""
+    drawn = resampling.draw_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's pieces in training sequences of 1024 tokens."""
+    pieces = packing.cut_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
