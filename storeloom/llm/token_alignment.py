@@ -53,18 +53,25 @@ class Sparse:
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
         at = np.arange(total) + np.repeat(other.starts[self.columns] - ends + sizes, sizes)
-        cell = np.repeat(self.rows, sizes) * other.width + other.columns[at]
+        row, column = np.repeat(self.rows, sizes), other.columns[at]
         value = np.repeat(self.values, sizes) * other.values[at]
-        order = np.argsort(cell, kind="stable")
-        cell, value = cell[order], value[order]
+        cell = row * other.width + column
+        if (cell[1:] < cell[:-1]).any():
+            order = np.argsort(cell, kind="stable")
+            row, column, value, cell = row[order], column[order], value[order], cell[order]
         first = np.flatnonzero(np.diff(cell, prepend=-1))
         sums = np.add.reduceat(value, first) if total else value
-        return from_entries(cell[first] // other.width, cell[first] % other.width, sums, len(self.starts) - 1, other.width)
+        return from_entries(row[first], column[first], sums, len(self.starts) - 1, other.width)
 
 
 def from_entries(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, width: int) -> Sparse:
     """A matrix of entries in the order of their rows."""
-    return Sparse(np.searchsorted(rows, np.arange(height + 1)), columns, values, width)
+    return Sparse(_before(rows, height), columns, values, width)
+
+
+def _before(owners: np.ndarray, many: int) -> np.ndarray:
+    """How many of ``owners`` are below each number up to ``many``."""
+    return np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=many))])
 
 
 def _cover(bounds: np.ndarray, low: int, high: int) -> Sparse:
@@ -140,9 +147,10 @@ def _written(many: int) -> np.ndarray:
 def _group_text(ids: list[np.ndarray], alignment: Alignment, written: list[np.ndarray]) -> tuple[bytes, np.ndarray]:
     """The groups as ``a1,a2|b1;a3|b2,b3;``, and where the text of each first token begins."""
     owners = [alignment.group_one, alignment.group_two]
+    groups = owners[0].max(initial=-1) + 1
     places = [
-        np.arange(len(owners[0])) + np.searchsorted(owners[1], owners[0]),
-        np.arange(len(owners[1])) + np.searchsorted(owners[0], owners[1], side="right"),
+        np.arange(len(owners[0])) + _before(owners[1], groups)[owners[0]],
+        np.arange(len(owners[1])) + _before(owners[0], groups)[owners[1] + 1],
     ]
     width = max(x.shape[1] for x in written) + 1
     page = np.zeros((len(ids[0]) + len(ids[1]), width), np.uint8)
@@ -179,7 +187,7 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
             for low, high in pieces(offsets):
                 found = [], []
                 for text in batch["text"].slice(low, high - low).to_pylist():
-                    ids = (one.encode(f" {text}", special=False), two.model.encode(text)) if text else ((), ())
+                    ids = (one.encode(f" {text}", special=False).tolist(), two.model.encode(text)) if text else ((), ())
                     whole = f" {text}".encode() if text else b""
                     same = all(b"".join(map(t.token_bytes.__getitem__, i)) == whole for t, i in zip((one, two), ids, strict=True))
                     for own, new in zip(found, ids, strict=True):
