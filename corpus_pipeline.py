@@ -29,9 +29,10 @@ def least_language_score(docs: DataFrame, network: language_id.ByteNetwork | Non
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters, and unlabelled ones that seem to be in no language that labelled documents have."""
     network = language_id.learn_languages(docs)
-    found = language_id.predict_language(docs, network)
-    known = F.col("lang").isNotNull() | (F.col("score") >= least_language_score(docs, network))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & known).select(*docs.columns)
+    language, score = (language_id.unused_name(docs, name) for name in ("lang_pred", "score"))
+    found = language_id.predict_language(docs, network, (language, score))
+    known = F.col("lang").isNotNull() | (F.col(score) >= least_language_score(docs, network))
+    return found.where((F.col(language) != language_id.UNKNOWN) & known).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,8 +46,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, and place all in blocks; no document goes."""
-    return mixing.mix_sources(docs).drop("weight")
+    """Repeat documents of small sources, up to twice, and place all in blocks; no document goes.
+
+    The new columns ``mixture_block`` and ``mixture_pass`` tell the last stage their order.
+    """
+    own = {name: f"own {name}" for name in docs.columns if name.lower() in ("pass_no", "block", "weight")}
+    mixed = mixing.mix_sources(docs.withColumnsRenamed(own)).drop("weight")
+    mixed = mixed.withColumnsRenamed({"block": "mixture_block", "pass_no": "mixture_pass"})
+    return mixed.withColumnsRenamed({new: name for name, new in own.items()})
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,7 +61,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Rows are ordered here, since files are not read back in the order they were written in.
     """
-    order = [F.col("block"), F.xxhash64("doc_id", "pass_no")]
+    order = [F.col("mixture_block"), F.xxhash64("doc_id", "mixture_pass")]
     mixed = docs.repartitionByRange(*order).sortWithinPartitions(*order)
     return bpe.encode_documents(mixed, tokenizer_file())
 
