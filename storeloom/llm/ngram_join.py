@@ -17,6 +17,7 @@ share a rare shingle with it, chosen so that every similar pair meets in a regio
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +30,6 @@ from storeloom.llm.text_hash import mix, shingle_sets
 from storeloom.operators.graph import connected_components
 from storeloom.session import checkpoint_root, ship_package
 
-#: Rows without an id are compared under a stand-in above every real id.
-_NO_ID = 1 << 62
-
 
 def spare(size: Column) -> Column:
     """Shingles that a document of ``size`` surely shares among those looked at with any similar one."""
@@ -94,30 +92,34 @@ def similar_documents(docs: DataFrame, most: int = REGION_ELEMENTS) -> DataFrame
     document with an id belongs to it. Other columns are ignored. ``most`` bounds the
     shingles that one task compares at a time.
     """
-    stand_in = F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(_NO_ID))
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = _components(source.withColumn("key", F.coalesce("doc_id", stand_in)), most)
-    smallest = F.when(F.col("component") < _NO_ID, F.col("component"))
-    return found.select("doc_id", "n_shingles", smallest.alias("component_id"))
+    found = _components(source.withColumn("key", F.coalesce("doc_id", F.xxhash64("text"))), most)
+    return found.select("doc_id", "n_shingles", F.col("smallest").alias("component_id"))
 
 
 def _components(source: DataFrame, most: int = REGION_ELEMENTS) -> DataFrame:
-    """For each row of ``source`` (doc_id, key, text): doc_id, key, n_shingles and ``component``, the smallest key reachable."""
+    """For each row of ``source`` (doc_id, key, text): doc_id, key, n_shingles, and what links reach.
+
+    That is ``component``, the smallest key, and ``smallest``, the smallest doc_id if any row has one.
+    """
     spark = source.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
     kind = "doc_id long, key long, n_shingles long, print_one long, print_two long"
     prints = source.mapInArrow(_set_prints, kind).checkpoint()
     same = ["print_one", "print_two", "n_shingles"]
-    sets = prints.groupBy(*same).agg(F.min("key").alias("id"))
+    sets = prints.groupBy(*same).agg(F.min("key").alias("id"), F.min("doc_id").alias("own"))
     chosen = sets.where("n_shingles > 0").select("id", F.col("n_shingles").alias("elements"))
     texts = source.select(F.col("key").alias("id"), "text").join(chosen, "id")
     links = links_in_regions(pivot_regions(texts), texts, shingle_sets, most=most)
     ends = links.select(F.col("id").alias("vertex")).union(links.select("linked"))
     labels = connected_components(ends, links.toDF("src", "dst"))
-    named = sets.join(labels.withColumnRenamed("vertex", "id"), "id", "left")
-    named = named.select(*same, F.coalesce("component", "id").alias("component"))
-    return prints.join(named, same).select("doc_id", "key", "n_shingles", "component")
+    labels = labels.withColumnRenamed("vertex", "id")
+    reached = labels.join(sets.select("id", "own"), "id").groupBy("component").agg(F.min("own").alias("smallest"))
+    named = sets.join(labels.join(reached, "component"), "id", "left")
+    smallest = F.when(F.col("component").isNull(), F.col("own")).otherwise(F.col("smallest")).alias("smallest")
+    named = named.select(*same, F.coalesce("component", "id").alias("component"), smallest)
+    return prints.join(named, same).select("doc_id", "key", "n_shingles", "component", "smallest")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
@@ -126,11 +128,21 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     Rows without doc_id give way to rows with one. Rows are told apart by doc_id and
     text; of rows that repeat both, any one stays. Texts without words are similar to none.
     """
-    keyed = docs.withColumn("__key", F.xxhash64("doc_id", F.col("text").cast("string")))
-    rows = _components(keyed.select(F.col("doc_id").cast("long"), F.col("__key").alias("key"), F.col("text").cast("string")))
+    spark = docs.sparkSession
+    key = F.xxhash64("doc_id", F.col("text").cast("string"))
+    rows = _components(docs.select(F.col("doc_id").cast("long"), key.alias("key"), F.col("text").cast("string")))
     rows = rows.groupBy("component", "key").agg(F.first("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "copies")
-    firsts = rows.groupBy("component").agg(F.min(place).alias("first")).select(F.col("first.key").alias("__key"), "first.copies")
-    single = keyed.join(firsts.where("copies = 1"), "__key", "left_semi")
-    repeated = keyed.join(firsts.where("copies > 1"), "__key", "left_semi").dropDuplicates(["__key"])
-    return single.unionByName(repeated).select(*docs.columns)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
+    firsts = rows.groupBy("component").agg(F.min(place).alias("first"), F.sum("copies").alias("members")).where("members > 1")
+    # Few documents have others like them. Stored, their list has a size that Spark knows, so it is sent
+    # to all tasks if it is small, and the documents themselves need no shuffle.
+    folder = f"{checkpoint_root(spark)}/groups-{uuid.uuid4().hex}"
+    grouped = rows.join(firsts, "component").select("key", (F.col("key") == F.col("first.key")).alias("stays"), "copies")
+    grouped.write.parquet(folder)
+    grouped = spark.read.parquet(folder)
+    keyed = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), key.alias("key"))
+    repeated = grouped.where("stays and copies > 1").select("key")
+    kept = keyed.join(grouped.where("not stays or copies > 1").select("key"), "key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

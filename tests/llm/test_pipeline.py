@@ -13,7 +13,7 @@ import corpus_pipeline
 def test_last_stage_decodes_what_it_encodes(spark):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
-    docs = spark.createDataFrame([(1, "The house", 0, 0), (2, None, 0, 0)], "doc_id long, text string, block int, pass_no int")
+    docs = spark.createDataFrame([(1, "The house", 0, 0), (2, None, 0, 0)], "doc_id long, text string, mixture_block int, mixture_pass int")
     found = {r.doc_id: r for r in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()}
     assert found[1].decoded == "the</w> house</w>" and len(found[1].token_ids) == 8
     assert found[2].decoded == "" and not found[2].token_ids
@@ -51,3 +51,28 @@ def test_unlabelled_texts_in_other_languages_go(spark):
     assert set(range(600)) <= kept and 3000 not in kept
     assert len(kept & set(range(1000, 1060))) >= 57
     assert len(kept & set(range(2000, 2060))) <= 6
+
+
+ODD = "doc_id long, text string, lang string, source string, score double, weight int, key string, letters string, gone string, block int, mixture int"
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_all_stages_keep_columns_of_the_input_and_end_in_token_ids(spark, scratch, empty):
+    """Ids that fill 64 bits, repeated rows, null texts, and columns named like those that stages add."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    base = " ".join(f"word{k}" for k in range(60))
+    texts = [base, base, base.replace("word59", "end"), None, "", "a short text", "1234"]
+    texts += [" ".join(f"other{i}x{k}" for k in range(30)) for i in range(20)]
+    own = (42.0, 7, "k", "l", "g", 9, 3)
+    rows = [(2**62 + i, text, "en" if i % 3 else "de", "s" if i % 4 else None, *own) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame([] if empty else [*rows, rows[-1]], ODD)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    kept = docs
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, kept, "").write.parquet(f"{scratch}/{number}")
+        kept = spark.read.parquet(f"{scratch}/{number}")
+        assert {tuple(r) for r in kept.select(*docs.columns[4:]).distinct().collect()} == (set() if empty else {own})
+    result = {r.doc_id: r for r in corpus_pipeline.run(spark, str(scratch)).collect()}
+    assert set(result) == (set() if empty else {2**62 + i for i in (0, 5, *range(7, 27))})
+    assert all(r.token_ids and r.decoded for r in result.values())
