@@ -1,7 +1,7 @@
 """Lines that repeat across documents, exactly or nearly, found by MinHash.
 
-A line's signature keeps the smallest hash of its character shingles in each of 80
-bins. Similar lines agree on most bins, so nearly always on one whole band of five.
+A line's signature keeps the smallest hash of its character shingles in each of 48
+bins. Similar lines agree on most bins, so nearly always on one whole band of four.
 Lines with an equal band are compared by their exact shingle sets, and of each group
 of similar lines the first one stays.
 """
@@ -13,16 +13,17 @@ from math import gcd
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeloom.llm.language_id import unused_name
 from storeloom.llm.regions import links_in_regions
 from storeloom.llm.text_hash import distinct, mix, pieces, text_bytes
 from storeloom.operators.graph import connected_components
 from storeloom.session import checkpoint_root, ship_package
 
 SHINGLE = 5
-BANDS, ROWS = 16, 5
+BANDS, ROWS = 12, 4
 _BINS = BANDS * ROWS
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEPS = np.resize([n for n in range(1, _BINS) if gcd(n, _BINS) == 1], _BINS)
@@ -120,9 +121,10 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     texts = lines.where(F.length("line") >= SHINGLE).groupBy("id").agg(F.first("line").alias("text"))
     texts = texts.select("id", F.length("text").cast("long").alias("elements"), "text")
     bands = texts.select("id", "text").mapInArrow(_bands, "id long, band long")
-    pivots = bands.groupBy("band").agg(F.min("id").alias("region"), F.max("id").alias("last"))
-    pivots = pivots.where("region != last").select("band", "region")
-    regions = bands.join(pivots.hint("shuffle_hash"), "band").select("region", "id").distinct()
+    # The first line of a band is its region's pivot; rows stream through their band in order, however many it has.
+    ahead = Window.partitionBy("band").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    others = bands.withColumn("region", F.first("id").over(ahead)).where("region != id").select("region", "id").distinct()
+    regions = others.unionByName(others.select("region", F.col("region").alias("id")).distinct())
     links = links_in_regions(regions, texts, character_sets)
     ends = links.select(F.col("id").alias("vertex")).union(links.select("linked"))
     labels = connected_components(ends, links.toDF("src", "dst")).withColumnRenamed("vertex", "id")
@@ -136,7 +138,8 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with only the lines that :func:`find_repeated_lines` keeps, and the blank ones."""
-    gone = find_repeated_lines(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.coalesce(F.array_contains("gone", i), F.lit(False)))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    name = unused_name(docs, "gone")
+    gone = find_repeated_lines(docs).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias(name))
+    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.coalesce(F.array_contains(name, i), F.lit(False)))
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return docs.join(gone, "doc_id", "left").withColumn("text", text).select(*docs.columns)
