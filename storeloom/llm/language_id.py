@@ -118,8 +118,14 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     """
     known = docs.where(in_training(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 0))
     place = F.xxhash64("doc_id", F.lit(11))
+    # A limit on the hash leaves few more candidates than wanted, so no task ranks a whole language. The
+    # network has an output for each language, which bounds their number.
+    candidates = known.select("lang", "doc_id", place.alias("place"))
+    enough = per_language + 6 * per_language**0.5
+    limits = known.groupBy("lang").agg((enough / F.count(F.lit(1)) - 0.5).alias("limit"))
+    candidates = candidates.join(F.broadcast(limits), "lang").where(F.col("place") / 2.0**64 < F.col("limit"))
     order = Window.partitionBy("lang").orderBy("place", "doc_id")
-    ranked = known.select("lang", "doc_id", place.alias("place")).withColumn("rank", F.row_number().over(order))
+    ranked = candidates.withColumn("rank", F.row_number().over(order))
     chosen = ranked.where(F.col("rank") <= per_language).select("doc_id").distinct()
     start = F.pmod(F.xxhash64("doc_id", F.lit(12)), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(1))) + 1
     cut = F.substring(F.col("text"), start.cast("int"), F.lit(WINDOW_BYTES))
@@ -133,15 +139,24 @@ def learn_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     return train_network(read_windows(data, offsets[:-1], offsets[1:]), labels, languages)
 
 
-def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as no column of ``docs`` has."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def predict_language(docs: DataFrame, network: ByteNetwork | None, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language over the whole text.
 
     A null text and one without a letter get ``und`` and score 0, as do all texts
     without a network. All other columns pass through; of columns named like the new
-    ones, the new ones stay.
+    ones, the new ones stay. ``names`` gives the new ones other names.
     """
     ship_package(docs.sparkSession)
-    rows = docs.drop("lang_pred", "score").withColumn("__letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    letters = unused_name(docs, "letters")
+    rows = docs.drop(*names).withColumn(letters, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,14 +169,14 @@ def predict_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
                 windows = read_windows(data, starts[low : low + _WINDOWS_AT_ONCE], offsets[own + 1])
                 np.add.at(total, own, network.probabilities(windows))
             mean = total / np.maximum(np.bincount(owner, minlength=batch.num_rows), 1)[:, None]
-            lettered = batch["__letters"].to_numpy(zero_copy_only=False) & (network is not None)
-            names = [network.languages[k] if ok else UNKNOWN for k, ok in zip(mean.argmax(axis=1), lettered, strict=True)]
+            lettered = batch[letters].to_numpy(zero_copy_only=False) & (network is not None)
+            found = [network.languages[k] if ok else UNKNOWN for k, ok in zip(mean.argmax(axis=1), lettered, strict=True)]
             best = np.where(lettered, np.clip(mean.max(axis=1), 0, 1), 0.0)
-            kept = [(n, batch[n]) for n in batch.schema.names if n != "__letters"]
-            columns = [*kept, ("lang_pred", pa.array(names, pa.string())), ("score", pa.array(best, pa.float64()))]
+            kept = [(n, batch[n]) for n in batch.schema.names if n != letters]
+            columns = [*kept, (names[0], pa.array(found, pa.string())), (names[1], pa.array(best, pa.float64()))]
             yield pa.RecordBatch.from_arrays([c for _, c in columns], [n for n, _ in columns])
 
-    schema = docs.drop("lang_pred", "score").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = docs.drop(*names).withColumns({names[0]: F.lit(""), names[1]: F.lit(0.0)}).schema
     return rows.mapInArrow(score, schema)
 
 

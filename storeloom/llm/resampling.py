@@ -170,7 +170,7 @@ def rank_by_score(rows: DataFrame) -> DataFrame:
     runs = keyed.checkpoint().coalesce(SEGMENTS)
     order = [F.col("score").desc(), F.col("doc_id").asc_nulls_last()]
     segments = min(SEGMENTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    step = max(1, runs.count() // (segments * runs.rdd.getNumPartitions()))
+    step = max(1, runs.count() // (segments * max(1, runs.rdd.getNumPartitions())))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = 0
