@@ -9,7 +9,6 @@ product the pairs that end together.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 
 from storeloom.llm.byte_tokenizer import byte_tokenizer
 from storeloom.llm.text_hash import pieces, text_bytes
-from storeloom.session import checkpoint_root, ship_package
-from storeloom.sources.tables import delete_folder
+from storeloom.session import ship_package
+from storeloom.sources.tables import scratch_folder
 
 #: Bytes of text whose rows are multiplied at a time.
 _BLOCK = 1 << 15
@@ -224,9 +223,13 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     their second id; and ``count_sum``, over all links of the row.
     """
     spark = aligned.sparkSession
-    folder = f"{checkpoint_root(spark)}/links-{uuid.uuid4().hex}"
-    aligned.write.parquet(folder)
-    stored = spark.read.parquet(folder)
+    with scratch_folder(spark) as folder:
+        aligned.write.parquet(folder)
+        return _weigh_stored(spark.read.parquet(folder))
+
+
+def _weigh_stored(stored: DataFrame) -> DataFrame:
+    spark = stored.sparkSession
     counts = stored.select(F.explode("links").alias("pair")).groupBy("pair").count().orderBy("pair").toArrow()
     pairs, many = counts["pair"].to_numpy(), counts["count"].to_numpy()
     highest = np.zeros(1 + (pairs & 0xFFFFFFFF).max(initial=0), np.int64)
@@ -246,6 +249,4 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
     new = {name: F.lit(0).cast("long") for name in ("n_links", "n_best", "count_sum")}
     kind = stored.select(*[F.col(f"`{n}`") for n in names]).withColumns(new).schema
-    result = stored.mapInArrow(weigh, kind).checkpoint()
-    delete_folder(spark, folder)
-    return result
+    return stored.mapInArrow(weigh, kind).checkpoint()
