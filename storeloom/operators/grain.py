@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeloom.session import checkpoint_root
-
 _BEST = "__best"
 
 
@@ -57,26 +55,20 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column], name: str) -
     """Number each key's rows 1, 2, ... in ``order`` (a ROW_NUMBER sequence).
 
     ``order`` must be a total order of the rows (rows tying on all of it are
-    identical), so the numbering is the same on every run. Rows are dealt by
-    ranges of (key, order), so a key of any size spreads over as many tasks as it
-    needs. The ranges come from a sample, so they are stored in the shared
-    checkpoint folder before rows are numbered within them and shifted by the
-    row counts of the key's earlier ranges.
+    identical), so the numbering is the same on every run; its first column sorts
+    ascending. Rows are numbered among those that agree on key and first column, and
+    shifted by the count of the key's earlier ones. So rows are shuffled once, and a
+    large key spreads over many tasks.
     """
-    checkpoint_root(df.sparkSession)
-    spread = df.repartitionByRange(F.col(key), *order).withColumn("__part", F.spark_partition_id()).checkpoint()
-    within = Window.partitionBy("__part", key).orderBy(*order)
-    earlier = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        spread.groupBy(key, "__part").agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("__before", F.sum("__n").over(earlier))
-        .select(F.col(key).alias("__key"), F.col("__part").alias("__range"), "__before")
-        .where("__before > 0")
-    )
-    same = F.col(key).eqNullSafe(F.col("__key")) & (F.col("__part") == F.col("__range"))
-    number = F.coalesce(F.col("__before"), F.lit(0)) + F.col("__at")
-    numbered = spread.withColumn("__at", F.row_number().over(within)).join(before, same, "left")
-    return numbered.select(*df.columns, number.cast("bigint").alias(name))
+    # A struct equals another one with a null in the same place, so rows without key are numbered too.
+    place = F.struct(F.col(key).alias("key"), order[0].alias("first"))
+    placed = df.withColumn("__place", place)
+    within = F.row_number().over(Window.partitionBy("__place").orderBy(*order[1:] or order))
+    earlier = Window.partitionBy("__place.key").orderBy("__place.first").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("__place").agg(F.count(F.lit(1)).alias("__held"))
+    before = counts.select("__place", F.coalesce(F.sum("__held").over(earlier), F.lit(0)).alias("__before"))
+    numbered = placed.withColumn("__at", within).join(before, "__place")
+    return numbered.select(*df.columns, (F.col("__before") + F.col("__at")).cast("bigint").alias(name))
 
 
 def fill_from_siblings(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeloom.plans import analysis, customers, history, marts, quality, reports, staging
+from storeloom.plans import analysis, customers, history, marts, quality, recommendations, reports, staging
 from storeloom.plans.build import WarehouseBuild
 from storeloom.functions.text import is_blank, norm
 from storeloom.session import checkpoint_root
@@ -122,8 +122,10 @@ def live_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_performance_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales per product family and name over uncancelled orders, published as a view over the stored marts."""
+    tables, b = stored_tables(spark), _b(spark, tables_dir)
+    b.stg_order_items = tables.replace("stg_order_items", b.stg_order_items)  # staged once for all three marts
     lines, orders, products = (
-        _stored(spark, tables_dir, name) for name in ("fct_order_items", "fct_orders", "dim_products_historical")
+        tables.replace(name, getattr(b, name)) for name in ("fct_order_items", "fct_orders", "dim_products_historical")
     )
     report = analysis.product_performance_by_family(lines, orders, analysis.product_family_map(products))
     return publish_view(report, "product_performance_by_family")
@@ -462,6 +464,20 @@ def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_master(people, orders)
 
 
+def customer_family_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten product families that each customer is likeliest to buy next.
+
+    How well such lists did on the last 90 days is stored as ``recommendation_quality``,
+    next to the figure for recommending what sells most.
+    """
+    b = _b(spark, tables_dir)
+    tables = stored_tables(spark)
+    purchases = recommendations.family_purchases(b.live_order_lines, b.order_headers, b.product_family_map)
+    purchases = tables.replace("family_purchases", purchases)
+    tables.replace("recommendation_quality", recommendations.recommendation_quality(purchases))
+    return recommendations.recommend_families(purchases)
+
+
 # -- incremental -------------------------------------------------------------------
 
 def incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
