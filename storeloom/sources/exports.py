@@ -163,12 +163,12 @@ def write_export(df: DataFrame, path: str, kind: str, file_rows: int = 1_000_000
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
-def land_export(spark: SparkSession, source_path: str, kind: str, target_path: str) -> DataFrame:
-    """Land one export folder as a Parquet raw table, replacing the previous one.
+def land_export(spark: SparkSession, source_path: str, kind: str, warehouse_root: str) -> DataFrame:
+    """Land one export folder as a raw table of the warehouse, replacing the previous one.
 
-    Returns the stored table read back.
+    Readers see the previous table until the new one is complete, also if landing stops
+    half way. Returns the stored table read back.
     """
-    from storeloom.sources.tables import save_table
+    from storeloom.sources.tables import Warehouse
 
-    save_table(read_export(spark, source_path, kind), target_path)
-    return spark.read.parquet(target_path)
+    return Warehouse(spark, warehouse_root).replace(kind, read_export(spark, source_path, kind))

@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storeloom.session import checkpoint_root
+
 _COMMIT_MARKER = "_COMMITTED"
 
 
@@ -42,10 +46,15 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def delete_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder, which the caller must have made itself."""
-    fs, folder, _ = _hadoop_fs(spark, path)
-    fs.delete(folder, True)
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder below the shared checkpoint folder, deleted at the end of the ``with`` block."""
+    path = f"{checkpoint_root(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        fs, folder, _ = _hadoop_fs(spark, path)
+        fs.delete(folder, True)
 
 
 class Warehouse:
@@ -106,6 +115,22 @@ class Warehouse:
         versions = sorted(s.getPath().getParent().getName() for s in fs.globStatus(pattern) or [])
         return f"{name}/{versions[-1]}" if versions else None
 
+    def names(self) -> list[str]:
+        """The tables stored by :meth:`replace`."""
+        fs, pattern, _ = _hadoop_fs(self.spark, f"{self.root}/runs/*/*/{_COMMIT_MARKER}")
+        return sorted({s.getPath().getParent().getParent().getName() for s in fs.globStatus(pattern) or []})
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of all versions of a table but the current one, unfinished ones too.
+
+        Nothing here deletes them, so that running readers keep their files; the storage's
+        own expiry does.
+        """
+        fs, pattern, _ = _hadoop_fs(self.spark, f"{self.run_path(name)}/*")
+        latest = self.latest_version(name)
+        folders = [s.getPath() for s in fs.globStatus(pattern) or []]
+        return sorted(f.toString() for f in folders if f"{name}/{f.getName()}" != latest)
+
     def current(self, name: str) -> DataFrame:
         """The latest complete version of a table stored by :meth:`replace`."""
         version = self.latest_version(name)

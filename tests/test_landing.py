@@ -11,6 +11,7 @@ from storeloom.sources.exports import (
     land_export,
     read_export,
 )
+from storeloom.sources.tables import Warehouse
 
 
 def test_header_mapping():
@@ -46,6 +47,23 @@ def test_customer_export_round_trip(spark, scratch):
     assert len(got) == 3
 
 
+def test_a_stopped_landing_leaves_the_previous_table(spark, scratch):
+    header, blanks = ",".join(column_to_header(c) for c in CUSTOMER_EXPORT_COLUMNS), "," * (len(CUSTOMER_EXPORT_COLUMNS) - 1)
+    raw = str(scratch / "raw")
+    _write(scratch / "first", "part.csv", header, [f"11{blanks}"])
+    land_export(spark, str(scratch / "first"), "customer_export", raw)
+    _write(scratch / "broken", "part-1.csv", header, [f"12{blanks}"])
+    _write(scratch / "broken", "part-2.csv", header, ["13,too few fields"])
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE|malformed"):
+        land_export(spark, str(scratch / "broken"), "customer_export", raw)
+    tables = Warehouse(spark, raw)
+    assert [r.customer_id for r in tables.current("customer_export").collect()] == ["11"]
+    _write(scratch / "next", "part.csv", header, [f"14{blanks}"])
+    land_export(spark, str(scratch / "next"), "customer_export", raw)
+    assert [r.customer_id for r in tables.current("customer_export").collect()] == ["14"]
+    assert tables.names() == ["customer_export"] and len(tables.superseded("customer_export")) == 2
+
+
 def test_wrong_headers_are_rejected(spark, scratch):
     _write(scratch / "bad", "part.csv", "Customer Id,Nickname", ["1,x"])
     with pytest.raises(ValueError):
