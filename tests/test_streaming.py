@@ -7,8 +7,8 @@ import os
 from decimal import Decimal
 
 from storeloom.plans.staging import stg_order_items
-from storeloom.sources.exports import ORDER_EXPORT_COLUMNS, raw_schema
-from storeloom.streaming import ingest_order_lines, run_daily_revenue
+from storeloom.sources.exports import ORDER_EXPORT_COLUMNS, raw_schema, write_export
+from storeloom.streaming import ingest_order_lines, refused_files, run_daily_revenue
 
 
 def _rows(spec):
@@ -60,6 +60,44 @@ def test_ingest_survives_restart(spark, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def _reasons(spark, table):
+    return {os.path.basename(r.path): r.reason for r in refused_files(spark, table).collect()}
+
+
+def test_unfit_files_go_to_quarantine_and_the_stream_goes_on(spark, scratch):
+    inbox, table, ckpt = str(scratch / "in"), str(scratch / "lines"), str(scratch / "ckpt")
+    _arrive(spark, WAVE1, inbox, "a")
+    part = spark.createDataFrame(_rows(WAVE2), raw_schema("order_export"))
+    # Made up for the test: an export without two columns, one with typed quantities, two broken files.
+    for tag, frame in (
+        ("short", part.drop("lineitem_sku", "total")),
+        ("typed", part.withColumn("lineitem_quantity", part.lineitem_quantity.try_cast("int"))),
+    ):
+        frame.coalesce(1).write.parquet(f"{inbox}-{tag}")
+        [name] = [n for n in os.listdir(f"{inbox}-{tag}") if n.endswith(".parquet")]
+        os.replace(f"{inbox}-{tag}/{name}", f"{inbox}/{tag}.parquet")
+    [whole] = [n for n in os.listdir(inbox) if n.startswith("a-")]
+    content = (scratch / "in" / whole).read_bytes()
+    (scratch / "in" / "cut.parquet").write_bytes(content[: len(content) // 2])
+    (scratch / "in" / "damaged.parquet").write_bytes(content[:4] + b"\xff" * 400 + content[404:])
+    assert ingest_order_lines(spark, inbox, table, ckpt).count() == len(WAVE1)
+    reasons = _reasons(spark, table)
+    assert set(reasons) == {"short.parquet", "typed.parquet", "cut.parquet", "damaged.parquet"}
+    assert reasons["short.parquet"] == "missing or of another type: total, lineitem_sku"
+    assert reasons["typed.parquet"] == "missing or of another type: lineitem_quantity"
+    _arrive(spark, WAVE2, inbox, "b")
+    assert ingest_order_lines(spark, inbox, table, ckpt).count() == len(WAVE1 + WAVE2)
+    assert len(_reasons(spark, table)) == 4
+
+
+def test_csv_files_with_another_header_go_to_quarantine(spark, scratch):
+    inbox, table, ckpt = str(scratch / "in"), str(scratch / "lines"), str(scratch / "ckpt")
+    write_export(spark.createDataFrame(_rows(WAVE1), raw_schema("order_export")).coalesce(1), inbox, "order_export")
+    (scratch / "in" / "other.csv").write_text("Name,Total\n#9,1.00\n")
+    assert ingest_order_lines(spark, inbox, table, ckpt, file_format="csv").count() == len(WAVE1)
+    assert _reasons(spark, table) == {"other.csv": "other header: name, total"}
+
+
 def test_daily_revenue_follows_late_lines(spark, scratch):
     inbox, deltas, ckpt = str(scratch / "in"), str(scratch / "deltas"), str(scratch / "ckpt")
     _arrive(spark, WAVE1, inbox, "a")
