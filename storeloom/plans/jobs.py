@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeloom.plans import analysis, customers, history, marts, quality, recommendations, reports, staging
+from storeloom.plans import (
+    allocation, analysis, customers, history, loyalty, marts, matching, quality, recommendations, reports, restocking, staging,
+)
 from storeloom.plans.build import WarehouseBuild
 from storeloom.functions.text import is_blank, norm
 from storeloom.session import checkpoint_root
@@ -450,6 +452,33 @@ def repaired_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.replace("repaired_order_lines", history.repaired_order_lines(judged))
 
 
+def order_amounts_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current order lines with their share of the order's shipping, taxes and refund, stored and read back."""
+    shares = allocation.order_amounts_by_line(repaired_order_lines(spark, tables_dir))
+    return stored_tables(spark).replace("order_amounts_by_line", shares)
+
+
+# -- products ----------------------------------------------------------------------
+
+def restock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each listed product to reorder for the next 12 weeks of sales.
+
+    The error of such a forecast for the last 12 weeks is stored as ``restock_quality``, next to
+    that of expecting every product to repeat its sales.
+    """
+    b = _b(spark, tables_dir)
+    tables = stored_tables(spark)
+    sales = tables.replace("period_sales", restocking.period_sales(b.dim_products_historical, b.live_order_lines))
+    tables.replace("restock_quality", restocking.restock_quality(sales))
+    return restocking.restock_plan(sales)
+
+
+def unlisted_product_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog family whose name is most like that of each product sold but not listed."""
+    products = stored_tables(spark).replace("dim_products_historical", _b(spark, tables_dir).dim_products_historical)
+    return matching.unlisted_product_matches(products, analysis.product_family_map(products))
+
+
 # -- people ------------------------------------------------------------------------
 
 def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -464,6 +493,18 @@ def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customer_master(people, orders)
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    values = stored_tables(spark).replace("customer_lifetime_value", customer_lifetime_value(spark, tables_dir))
+    return loyalty.customer_segments(values)
+
+
+def entry_family_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returning customers and their later spend, by the product families of their first order."""
+    b = _b(spark, tables_dir)
+    return loyalty.entry_family_value(b.order_headers, b.product_lines, b.product_family_map)
+
+
 def customer_family_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten product families that each customer is likeliest to buy next.
 
