@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeloom.functions.dates import utc_month
 from storeloom.functions.money import MONEY, money_mul, money_sub
-from storeloom.plans.incremental import BATCH
+from storeloom.plans.incremental import BATCH, ORDERS_PER_PART, OrderLineStore, describe_batches
 from storeloom.plans.sqltext import money_mul as sql_money_mul
 from storeloom.plans.sqltext import utc_month as sql_month
 from storeloom.plans.sqltext import with_views
 from storeloom.plans.staging import ORDER_LINE_COLUMNS, STAGED_ORDER_LINES_WITH_EXPORT_BODY, stg_order_items
+from storeloom.session import checkpoint_root
 from storeloom.sources.exports import ORDER_EXPORT_COLUMNS
 
 #: Fields whose change makes a new version of an order.
@@ -44,6 +47,42 @@ def order_change_history(states: DataFrame) -> DataFrame:
     )
 
 
+def update_history(
+    spark: SparkSession, raw_orders: DataFrame, root: str, orders_per_part: int = ORDERS_PER_PART, complete: bool = False
+) -> DataFrame:
+    """Add the export batches that the stored history lacks, older ones too, and return the whole history.
+
+    ``raw_orders`` holds whole batches. Only the parts that their orders are in are read and
+    written again: ``states`` keeps what each batch showed, so that a batch which arrives late finds
+    its place between others, and ``history`` the versions. If ``raw_orders`` is ``complete`` and an
+    added batch has changed or gone, the history starts afresh.
+    """
+    checkpoint_root(spark)
+    store = OrderLineStore(spark, root, orders_per_part)
+    batches = describe_batches(raw_orders).checkpoint()
+    afresh = complete and not store.applied().join(batches, batches.columns, "left_anti").isEmpty()
+    if not afresh:
+        batches = batches.join(store.applied(), batches.columns, "left_anti").checkpoint()
+    if not batches.isEmpty():
+        commit = f"c-{uuid.uuid4().hex}"
+        # One small row per export, so the list of batches fits every task.
+        lines = stg_order_items(raw_orders, keep_exported_at=True).join(F.broadcast(batches.select(BATCH)), BATCH, "left_semi")
+        new = order_states(lines).withColumn("part", store.part_of()).withColumn("fresh", F.lit(True))
+        touched = new.select("part").distinct().checkpoint()
+        old = None if afresh else store.stored(store.parts().join(touched, "part", "left_semi"), "states")
+        if old is not None:
+            new = new.unionByName(old.drop("commit").withColumn("fresh", F.lit(False)))
+        shown = F.max_by(F.struct(*WATCHED, "created_at_ts", "currency"), "fresh").alias("shown")
+        store.write(new.groupBy("part", "order_number", BATCH).agg(shown).select("part", "order_number", BATCH, "shown.*"), commit, "states")
+        written = touched.withColumn("commit", F.lit(commit))
+        history = order_change_history(store.stored(written, "states"))
+        store.write(history.withColumn("part", store.part_of()), commit, "history")
+        store.record(touched, commit, batches, afresh)
+    stored = store.stored(store.parts(), "history")
+    empty = order_change_history(order_states(stg_order_items(raw_orders.limit(0), keep_exported_at=True)))
+    return empty if stored is None else stored.select(*empty.columns)
+
+
 def revenue_revisions_by_month(states: DataFrame) -> DataFrame:
     """Net revenue of each order month and currency, as known at the end of each month of exports.
 

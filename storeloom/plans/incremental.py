@@ -48,7 +48,6 @@ class OrderLineStore:
         self.root = root.rstrip("/")
         self.orders_per_part = orders_per_part
         self.versions = Warehouse(spark, self.root)
-        self.lines_path = f"{self.root}/lines"
 
     def _state(self, name: str, schema: str) -> DataFrame:
         version = self.versions.latest_version(_STATE)
@@ -62,10 +61,27 @@ class OrderLineStore:
         """Time, row count and content sum of each applied batch."""
         return self._state("batches", _BATCH_SCHEMA)
 
-    def stored(self, parts: DataFrame) -> DataFrame:
-        """The lines of ``parts``, a short list; other parts and replaced files are not read."""
-        folders = [f"{self.lines_path}/commit={p.commit}/part={p.part}" for p in parts.collect()]
-        return self.spark.read.option("basePath", self.lines_path).parquet(*folders)
+    def stored(self, parts: DataFrame, table: str = "lines") -> DataFrame | None:
+        """The rows of ``parts``, a short list; other parts and replaced files are not read. None without parts."""
+        path = f"{self.root}/{table}"
+        folders = [f"{path}/commit={p.commit}/part={p.part}" for p in parts.collect()]
+        return self.spark.read.option("basePath", path).parquet(*folders) if folders else None
+
+    def write(self, rows: DataFrame, commit: str, table: str = "lines") -> None:
+        """Write whole parts as new files, which readers see once :meth:`record` names the commit."""
+        rows = rows.withColumn("commit", F.lit(commit)).hint("rebalance", "part")
+        rows.write.mode("append").partitionBy("commit", "part").parquet(f"{self.root}/{table}")
+
+    def record(self, written: DataFrame, commit: str, batches: DataFrame, afresh: bool) -> None:
+        """Make the parts ``written`` by a commit current, and its batches applied; ``afresh`` forgets all others."""
+        written = written.withColumn("commit", F.lit(commit))
+        if not afresh:
+            written = self.parts().join(written, "part", "left_anti").unionByName(written)
+            batches = self.applied().join(batches, BATCH, "left_anti").unionByName(batches)
+        version = f"{_STATE}/{self.versions.new_run()}"
+        self.versions.write(version, "parts", written)
+        self.versions.write(version, "batches", batches)
+        self.versions.commit(version)
 
     def lines(self) -> DataFrame:
         """The merged staged lines, in staged-line column order plus the batch time."""
@@ -91,23 +107,15 @@ def commit_batches(store: OrderLineStore, staged: DataFrame, batches: DataFrame,
     # One small row per export, so the list of batches fits every task.
     new = staged.join(F.broadcast(batches.select(BATCH)), BATCH, "left_semi").withColumn("part", store.part_of())
     rows = new.withColumn("fresh", F.lit(True))
-    parts, applied = store.parts(), store.applied()
-    if afresh:
-        parts, applied = parts.limit(0), applied.limit(0)
-    elif not parts.isEmpty():
-        touched = parts.join(new.select("part").distinct(), "part", "left_semi")
-        rows = rows.unionByName(store.stored(touched).drop("commit").withColumn("fresh", F.lit(False)))
+    touched = new.select("part").distinct()
+    old = None if afresh else store.stored(store.parts().join(touched, "part", "left_semi"))
+    if old is not None:
+        rows = rows.unionByName(old.drop("commit").withColumn("fresh", F.lit(False)))
     age = F.struct(BATCH, "fresh")
     newest = rows.groupBy(F.col("order_number").alias("order")).agg(F.max(age).alias("newest"))
     merged = rows.join(newest, F.col("order_number").eqNullSafe(F.col("order")) & (age == F.col("newest")), "left_semi")
-    merged = merged.drop("fresh").withColumn("commit", F.lit(commit))
-    merged.hint("rebalance", "part").write.mode("append").partitionBy("commit", "part").parquet(store.lines_path)
-
-    written = new.select("part").distinct().withColumn("commit", F.lit(commit))
-    version = f"{_STATE}/{store.versions.new_run()}"
-    store.versions.write(version, "parts", parts.join(written, "part", "left_anti").unionByName(written))
-    store.versions.write(version, "batches", applied.join(batches, BATCH, "left_anti").unionByName(batches))
-    store.versions.commit(version)
+    store.write(merged.drop("fresh"), commit)
+    store.record(touched, commit, batches, afresh)
 
 
 def apply_order_batches(

@@ -14,6 +14,7 @@ from storeloom.plans import (
     allocation, analysis, customers, history, loyalty, marts, matching, quality, recommendations, reports, restocking, staging,
 )
 from storeloom.plans.build import WarehouseBuild
+from storeloom.plans.incremental import store_root_for
 from storeloom.functions.text import is_blank, norm
 from storeloom.session import checkpoint_root
 from storeloom.sources.tables import Warehouse, publish_view
@@ -429,9 +430,9 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- order history -----------------------------------------------------------------
 
 def order_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each version of every order across the exports, stored and read back."""
-    states = history.order_states(_b(spark, tables_dir).stg_order_items_with_export)
-    return stored_tables(spark).replace("order_change_history", history.order_change_history(states))
+    """Each version of every order across the exports; new batches are merged into the stored history."""
+    root = f"{store_root_for(spark, tables_dir)}/order_history"
+    return history.update_history(spark, _b(spark, tables_dir).raw_orders, root, complete=True)
 
 
 def revenue_revisions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,7 +525,7 @@ def customer_family_recommendations(spark: SparkSession, tables_dir: str) -> Dat
 def incremental_order_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the order export's batches into the stored staged lines (rerun-safe), then
     rebuild the staged orders and both facts from the merged lines."""
-    from storeloom.plans.incremental import OrderLineStore, apply_order_batches, rebuild_from_lines, store_root_for
+    from storeloom.plans.incremental import OrderLineStore, apply_order_batches, rebuild_from_lines
     from storeloom.session import checkpoint_root
 
     checkpoint_root(spark)

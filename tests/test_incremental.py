@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from storeloom.plans.history import order_change_history, order_states, update_history
 from storeloom.plans.incremental import BATCH, OrderLineStore, apply_order_batches
 from storeloom.plans.staging import stg_order_items
 from storeloom.sources.exports import ORDER_EXPORT_COLUMNS
@@ -119,3 +120,29 @@ def test_rebuilds_orders_and_facts_from_merged_lines(spark, scratch):
     assert orders["#2"].financial_status == "voided" and orders["#2"].line_item_count == 1
     assert orders["#3"].line_item_count == 2
     assert tables["fct_order_items"].count() == 5
+
+
+def test_history_takes_late_batches_and_rewrites_only_their_orders(spark, scratch):
+    rows = [*ROWS, ("#1", "A", "1", "paid", 5), ("#9", "F", "1", "paid", 6), ("#9", "F", "1", "paid", 7)]
+    expected = order_change_history(order_states(stg_order_items(_raw(spark, rows), keep_exported_at=True)))
+    root = str(scratch / "history")
+    # Day 3 comes last and separates two equal states of the first order.
+    for day in (5, 1, 6, 2, 4, 7, 3):
+        before = {p.part: p.commit for p in OrderLineStore(spark, root, 2).parts().collect()}
+        batch = [r for r in rows if r[4] == day]
+        got = update_history(spark, _raw(spark, batch), root, orders_per_part=2)
+        after = {p.part: p.commit for p in OrderLineStore(spark, root, 2).parts().collect()}
+        touched = {int(r[0][1:]) // 2 for r in batch}
+        assert {p for p in after if after[p] != before.get(p)} == touched
+    assert _same(got, expected)
+    assert _same(update_history(spark, _raw(spark, rows), root, orders_per_part=2), expected)
+    fewer = [r for r in rows if r[4] != 3]
+    afresh = update_history(spark, _raw(spark, fewer), root, orders_per_part=2, complete=True)
+    assert _same(afresh, order_change_history(order_states(stg_order_items(_raw(spark, fewer), keep_exported_at=True))))
+    assert update_history(spark, _raw(spark, rows).limit(0), str(scratch / "none")).count() == 0
+
+
+def test_orders_in_a_new_part_alone(spark, scratch):
+    rows = [("#1", "A", "1", "paid", 1), ("#90", "B", "1", "paid", 2)]
+    got = apply_order_batches(spark, _raw(spark, rows), str(scratch / "new"), orders_per_part=2, batches_per_commit=1)
+    assert {r.order_number for r in got.collect()} == {"#1", "#90"}
