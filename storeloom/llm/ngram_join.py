@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeloom.llm.regions import REGION_ELEMENTS, links_in_regions
+from storeloom.llm.regions import REGION_ELEMENTS, elements_of, links_in_regions, regions_by_rare_elements
 from storeloom.llm.text_hash import mix, shingle_sets
 from storeloom.operators.graph import connected_components
 from storeloom.session import checkpoint_root, ship_package
@@ -51,31 +51,14 @@ def _set_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _smallest_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        taken = [s[: len(s) // 5 + len(s) // 10 + 1].view(np.int64) for s in shingle_sets(batch["text"])]
-        ids = np.repeat(batch["id"].to_numpy(), [len(s) for s in taken])
-        shingles = np.concatenate([*taken, np.zeros(0, np.int64)])
-        for low in range(0, len(ids), 100_000):
-            part = slice(low, low + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[part]), pa.array(shingles[part])], ["id", "shingle"])
+def _smallest_shingles(column: pa.Array) -> Iterator[np.ndarray]:
+    for shingles in shingle_sets(column):
+        yield shingles[: len(shingles) // 5 + len(shingles) // 10 + 1]
 
 
 def pivot_regions(texts: DataFrame) -> DataFrame:
     """Regions (region, id) of documents ``texts`` (id, elements, text) in which every similar pair meets."""
-    looked_at = texts.select("id", "text").mapInArrow(_smallest_shingles, "id long, shingle long")
-    common = looked_at.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    held = looked_at.join(common.hint("shuffle_hash"), "shingle").join(texts.select("id", "elements"), "id")
-    found = held.groupBy("id").agg(
-        F.first("elements").alias("elements"), F.sort_array(F.collect_set(F.struct("holders", "shingle"))).alias("found")
-    )
-    rare = F.greatest(F.lit(0), F.size("found") - spare(F.col("elements")) + 1).cast("int")
-    central = F.struct((-F.size("found") / F.col("elements")).alias("own"), "id")
-    met = found.select("id", central.alias("place"), F.explode(F.slice("found", 1, rare)).alias("met"))
-    met = met.select("id", "place", F.col("met.shingle").alias("shingle"))
-    pivots = met.groupBy("shingle").agg(F.min("place").alias("pivot"), F.count(F.lit(1)).alias("holders"))
-    pivots = pivots.where("holders > 1").select("shingle", F.col("pivot.id").alias("region"))
-    return met.select("id", "shingle").join(pivots, "shingle").select("region", "id").distinct()
+    return regions_by_rare_elements(texts, elements_of(texts, _smallest_shingles), spare(F.col("elements")))
 
 
 def similar_documents(docs: DataFrame, most: int = REGION_ELEMENTS) -> DataFrame:

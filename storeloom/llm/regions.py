@@ -4,7 +4,11 @@ Jaccard distance is a metric, so two sets within ``1 - similarity`` of each othe
 lie at nearly the same distance from any third set, a pivot. Regions use this twice:
 in one task, pivots cut a region into cells that are joined recursively; a region too
 large for one task is measured against its pivot first, and only sets that the pivot
-does not already connect are compared, ring by ring.
+does not already connect go on.
+
+Those form smaller regions around further pivots, found by the rarest elements of their
+whole sets. A passage that very many sets hold is not among these, so such sets part.
+What still is too large for one task is compared ring by ring.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Similarity from which sets link, in hundredths.
@@ -26,6 +30,7 @@ SetsOf = Callable[[pa.Array], Iterator[np.ndarray]]
 _FEW = 3
 _LEAF = 48
 _PIVOTS = 8
+_BATCH = 100_000
 
 
 class Region:
@@ -170,18 +175,71 @@ def _each_group(
     return rows.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(run, LINK_SCHEMA)
 
 
+def elements_of(texts: DataFrame, sets_of: SetsOf) -> DataFrame:
+    """One row (id, element) for each element that ``sets_of`` gives for ``texts`` (id, text)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = zip(batch["id"].to_numpy(), sets_of(batch["text"]), strict=True)
+            ids, held, size = [], [], 0
+            for key, elements in chain(sets, [(0, None)]):
+                if elements is not None:
+                    ids.append(np.full(len(elements), key))
+                    held.append(elements.view(np.int64))
+                    size += len(elements)
+                if size and (size >= _BATCH or elements is None):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(held))], ["id", "element"])
+                    ids, held, size = [], [], 0
+
+    return texts.select("id", "text").mapInArrow(run, "id long, element long")
+
+
+def regions_by_rare_elements(texts: DataFrame, looked_at: DataFrame, spare: Column) -> DataFrame:
+    """Regions (region, id) of ``texts`` (id, elements) in which every similar pair meets.
+
+    ``looked_at`` (id, element) has elements of each set, of which it surely shares
+    ``spare`` (computed from ``elements``) with any similar one. Of those found in other
+    sets too, the ``spare - 1`` most frequent are left out. For each other element, the
+    set that shares most of its own is the pivot, and all sets with the element enter its region.
+    """
+    common = looked_at.groupBy("element").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    held = looked_at.join(common.hint("shuffle_hash"), "element").join(texts.select("id", "elements"), "id")
+    found = held.groupBy("id").agg(
+        F.first("elements").alias("elements"), F.sort_array(F.collect_set(F.struct("holders", "element"))).alias("found")
+    )
+    rare = F.greatest(F.lit(0), F.size("found") - spare + 1).cast("int")
+    central = F.struct((-F.size("found") / F.col("elements")).alias("own"), "id")
+    met = found.select("id", central.alias("place"), F.explode(F.slice("found", 1, rare)).alias("met"))
+    met = met.select("id", "place", F.col("met.element").alias("element"))
+    pivots = met.groupBy("element").agg(F.min("place").alias("pivot"), F.count(F.lit(1)).alias("holders"))
+    pivots = pivots.where("holders > 1").select("element", F.col("pivot.id").alias("region"))
+    return met.select("id", "element").join(pivots, "element").select("region", "id").distinct()
+
+
+def _smaller_regions(rings: DataFrame, near: DataFrame, sets_of: SetsOf, similar: int) -> DataFrame:
+    """Regions of the sets ``near`` (id, elements, text) without those whose members one pivot already connects."""
+    spare = F.ceil(F.col("elements") * similar / 100)
+    regions = regions_by_rare_elements(near, elements_of(near, sets_of), spare)
+    pivot = rings.groupBy("id").agg(F.coalesce(F.min("linked"), F.col("id")).alias("pivot"))
+    apart = regions.join(pivot, "id").groupBy("region").agg(F.min("pivot").alias("one"), F.max("pivot").alias("other"))
+    return regions.join(apart.where("one != other").select("region"), "region").checkpoint()
+
+
 def links_in_regions(
     regions: DataFrame,
     texts: DataFrame,
     sets_of: SetsOf,
     similar: int = SIMILAR,
     most: int = REGION_ELEMENTS,
+    divide: bool = True,
 ) -> DataFrame:
     """Links (id, linked) that connect exactly what similar pairs within regions connect.
 
     ``regions`` has ``region`` (the id of its pivot, a member) and ``id``, each pair
     once; ``texts`` has ``id``, ``elements`` (the size of its set) and ``text``.
     ``sets_of`` turns a column of texts into sorted arrays of distinct hashes.
+    Regions of more than ``most`` elements are divided once by further pivots if
+    ``divide`` is set; the links are the same either way.
     """
     spark = regions.sparkSession
     weights = texts.select("id", "elements")
@@ -197,13 +255,17 @@ def links_in_regions(
     held = dealt.join(texts.select("id", "text"), "id")
     found = _each_group(held, ["region", "part"], sets_of, _join_region, similar).checkpoint()
     links = found.where("linked is not null and linked != id").select("id", "linked")
-    rings = found.where("ring is not null").dropDuplicates(["region", "id"])
-    if rings.isEmpty():
+    if found.where("ring is not null and linked is null").isEmpty():
         return links
+    rings = found.where("ring is not null").dropDuplicates(["region", "id"])
     asked = rings.where("linked is null").select("region", "id", "ring", "elements")
     around = F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1))
     others = rings.select("region", "id", around.alias("ring"), "elements")
     others = others.join(asked.select("region", "ring").distinct(), ["region", "ring"], "left_semi")
+    if divide:
+        near = texts.join(others.select("id").distinct(), "id", "left_semi").checkpoint()
+        smaller = _smaller_regions(rings, near, sets_of, similar)
+        return links.unionByName(links_in_regions(smaller, near, sets_of, similar, most, divide=False))
     parts = others.groupBy("region", "ring").agg(F.ceil(F.sum("elements") / most).cast("int").alias("parts"))
     place = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     rows = asked.join(parts, ["region", "ring"]).select(
