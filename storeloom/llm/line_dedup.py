@@ -1,7 +1,7 @@
 """Lines that repeat across documents, exactly or nearly, found by MinHash.
 
-A line's signature keeps the smallest hash of its character shingles in each of 48
-bins. Similar lines agree on most bins, so nearly always on one whole band of four.
+A line's signature keeps the smallest hash of its character shingles in each of 80
+bins. Similar lines agree on most bins, so nearly always on one whole band of five.
 Lines with an equal band are compared by their exact shingle sets, and of each group
 of similar lines the first one stays.
 """
@@ -23,7 +23,7 @@ from storeloom.operators.graph import connected_components
 from storeloom.session import checkpoint_root, ship_package
 
 SHINGLE = 5
-BANDS, ROWS = 12, 4
+BANDS, ROWS = 16, 5
 _BINS = BANDS * ROWS
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEPS = np.resize([n for n in range(1, _BINS) if gcd(n, _BINS) == 1], _BINS)
