@@ -8,6 +8,7 @@ of similar lines the first one stays.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from math import gcd
 
@@ -93,7 +94,19 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys = mix(keys + held[:, :, row])
             own = np.repeat(ids[low : low + len(held)], BANDS)
             low += len(held)
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(keys.reshape(-1).view(np.int64))], ["id", "band"])
+            # 48 bits hardly ever confuse two bands, and most of what this job shuffles are band rows.
+            band = (keys.reshape(-1) >> np.uint64(16)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(band)], ["id", "band"])
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` as read from a file below the checkpoint folder.
+
+    Spark knows its size then, so a small one is sent to all tasks and the lines it is joined with stay in place.
+    """
+    folder = f"{checkpoint_root(table.sparkSession)}/lines-{uuid.uuid4().hex}/{name}"
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -127,13 +140,14 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     regions = others.unionByName(others.select("region", F.col("region").alias("id")).distinct())
     links = links_in_regions(regions, texts, character_sets)
     ends = links.select(F.col("id").alias("vertex")).union(links.select("linked"))
-    labels = connected_components(ends, links.toDF("src", "dst")).withColumnRenamed("vertex", "id")
+    labels = _stored(connected_components(ends, links.toDF("src", "dst")).withColumnRenamed("vertex", "id"), "labels")
     placed = lines.select("doc_id", "line_no", "id").join(labels, "id", "left")
     placed = placed.select("doc_id", "line_no", F.coalesce("component", "id").alias("line_group"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "line_no")
-    firsts = placed.groupBy("line_group").agg(F.min(place).alias("first"))
-    kept = place.eqNullSafe(F.col("first"))
-    return placed.join(firsts, "line_group").select("doc_id", "line_no", "line_group", kept.alias("kept"))
+    groups = placed.groupBy("line_group").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("members"))
+    firsts = _stored(groups.where("members > 1").select("line_group", "first"), "firsts")
+    kept = F.col("first").isNull() | place.eqNullSafe(F.col("first"))
+    return placed.join(firsts, "line_group", "left").select("doc_id", "line_no", "line_group", kept.alias("kept"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
