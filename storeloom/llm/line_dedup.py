@@ -136,8 +136,8 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     bands = texts.select("id", "text").mapInArrow(_bands, "id long, band long")
     # The first line of a band is its region's pivot; rows stream through their band in order, however many it has.
     ahead = Window.partitionBy("band").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    others = bands.withColumn("region", F.first("id").over(ahead)).where("region != id").select("region", "id").distinct()
-    regions = others.unionByName(others.select("region", F.col("region").alias("id")).distinct())
+    others = bands.withColumn("region", F.first("id").over(ahead)).where("region != id")
+    regions = others.select("region", F.explode(F.array("region", "id")).alias("id")).distinct()
     links = links_in_regions(regions, texts, character_sets)
     ends = links.select(F.col("id").alias("vertex")).union(links.select("linked"))
     labels = _stored(connected_components(ends, links.toDF("src", "dst")).withColumnRenamed("vertex", "id"), "labels")
