@@ -28,6 +28,8 @@ from storeloom.sources.exports import (
 
 #: Files of one micro-batch, whose paths and schemas the driver handles.
 FILES_PER_BATCH = 1000
+#: Size of the files of one micro-batch of rows. Many small files then share a batch, whose fixed costs are high.
+BYTES_PER_BATCH = 4 << 30
 #: Columns of Spark's reader of whole files; only the path is read here.
 FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 #: What PySpark raises when a job fails; errors it has no class for keep the Java one's.
@@ -43,13 +45,15 @@ def order_export_stream(
 ) -> DataFrame:
     """Raw order export rows from files appearing in ``source_dir``, without quarantine.
 
+    A micro-batch takes ``max_files_per_trigger`` files or, if that is not given, 4 GB of them.
     ``file_format`` is 'csv' for the shop's CSV export files (an empty field
     becomes NULL, as when landing) or 'parquet' for files of landed rows,
     whose values are kept exactly.
     """
-    reader = spark.readStream
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        reader = spark.readStream.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = spark.readStream.option("maxBytesPerTrigger", str(BYTES_PER_BATCH))
     if file_format == "csv":
         columns = export_columns("order_export")
         options = {**CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false"}
