@@ -8,7 +8,7 @@ key's rows) through a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeloom.config import DEFAULT_VOCABULARY, Vocabulary
@@ -441,15 +441,24 @@ def sold_price_vs_catalog(dim_products: DataFrame, fct_items: DataFrame) -> Data
     )
 
 
+def _row_digest(df: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 over the exact values of ``columns``; NULL differs from every text, and lengths keep values apart."""
+    exact = [F.unix_micros(c) if kind == "timestamp" else F.col(c) for c, kind in df.select(*columns).dtypes]
+    texts = [value.cast("string") for value in exact]
+    marked = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*marked), 256)).alias("row_digest")
+
+
 def raw_duplicate_audit(raw_orders: DataFrame, raw_products: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Exact repeated rows per landed export: the trace of files loaded twice.
 
-    Rows are compared on all columns with NULLs equal (grouping semantics).
+    Rows are compared on all columns with NULLs equal (grouping semantics), by a digest
+    of their values, so that whole rows are neither sorted nor shuffled.
     For orders the count is repeated without the export batch time, which
     exposes orders re-exported unchanged in a later batch.
     """
     def profile(name: str, df: DataFrame, ignore: list[str]) -> DataFrame:
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        groups = df.groupBy(_row_digest(df, df.columns)).agg(F.count(F.lit(1)).alias("__n"))
         stats = groups.agg(
             F.sum("__n").cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("distinct_rows"),
@@ -457,7 +466,7 @@ def raw_duplicate_audit(raw_orders: DataFrame, raw_products: DataFrame, raw_cust
         )
         if ignore:
             kept = [c for c in df.columns if c not in ignore]
-            ignoring = df.select(*kept).distinct().agg(F.count(F.lit(1)).alias("distinct_rows_ignoring_batch"))
+            ignoring = df.select(_row_digest(df, kept)).distinct().agg(F.count(F.lit(1)).alias("distinct_rows_ignoring_batch"))
             stats = _one_row_pair(stats, ignoring)
         else:
             stats = stats.withColumn("distinct_rows_ignoring_batch", F.col("distinct_rows"))
