@@ -141,6 +141,15 @@ def test_one_order_over_many_ranges_keeps_its_order(spark):
     assert numbered.count() == 5_003 and numbered.where("n != v + 1").isEmpty()
 
 
+def test_nested_columns_are_null_where_all_are_and_come_back(spark):
+    from storeloom.operators.grain import nest_columns, unnest_columns
+
+    rows = spark.createDataFrame([(1, None, None), (2, "", None), (3, None, 7)], "id int, a string, b int")
+    nested = nest_columns(rows, {"both": ["a", "b"]})
+    assert [r.id for r in nested.where("both IS NULL").collect()] == [1]
+    assert unnest_columns(nested, {"both": ["a", "b"]}).orderBy("id").collect() == rows.orderBy("id").collect()
+
+
 def test_money_is_exact_without_limits_on_price(spark):
     from decimal import Decimal
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
-from storeloom.plans import jobs
+import pytest
+
+from storeloom.plans import jobs, staging
+from storeloom.sources.exports import raw_schema
 
 
 def _plan(df) -> str:
@@ -47,3 +51,24 @@ def test_product_reports_read_lines_once(spark, data_root):
     plan = _plan(jobs.product_sales(spark, str(data_root / "sf0.001")))
     assert "Union" not in plan
     assert 1 <= len(_read_schemas(plan, "order_export")) <= 2
+
+
+def _one_line(spark, folder):
+    """A stored order export of one invented line."""
+    values = {f.name: "1" for f in raw_schema("order_export")} | {"name": "#1", "exported_at": datetime(2024, 1, 1)}
+    path = str(folder / "order_export.parquet")
+    spark.createDataFrame([values], raw_schema("order_export")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Joins as they run on tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_staged_orders_meet_their_line_counts_without_another_shuffle(spark, scratch, shuffled_joins):
+    plan = _plan(staging.stg_orders(staging.stg_order_items(_one_line(spark, scratch))))
+    assert plan.count("Exchange ") == 3, plan
