@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from storeloom.plans import jobs, staging
+from storeloom.plans import jobs, marts, staging
 from storeloom.sources.exports import raw_schema
 
 
@@ -72,3 +72,9 @@ def shuffled_joins(spark):
 def test_staged_orders_meet_their_line_counts_without_another_shuffle(spark, scratch, shuffled_joins):
     plan = _plan(staging.stg_orders(staging.stg_order_items(_one_line(spark, scratch))))
     assert plan.count("Exchange ") == 3, plan
+
+
+def test_line_numbers_shuffle_empty_order_fields_as_one_null(spark, scratch):
+    plan = _plan(marts.fct_order_items(staging.stg_order_items(_one_line(spark, scratch))))
+    window = next(line for line in plan.splitlines() if "Window [row_number()" in line)
+    assert "__fields" in window and "billing_city" not in window, window
