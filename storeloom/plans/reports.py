@@ -16,8 +16,9 @@ from storeloom.functions.dates import hours_between, month_of, utc_month
 from storeloom.functions.money import MONEY, money_mul, money_round, money_sub
 from storeloom.functions.products import product_family_key, sku_is_usable
 from storeloom.functions.text import is_blank, norm
+from storeloom.operators.grain import any_given, nest_columns
 from storeloom.plans.analysis import attach_families, live_orders
-from storeloom.plans.staging import ORDER_HEADER_COLUMNS
+from storeloom.plans.staging import ORDER_HEADER_COLUMNS, SPARSE_HEADER_COLUMNS
 
 
 def _ratio(numerator: str, denominator: str):
@@ -377,11 +378,15 @@ def order_header_conflicts(order_lines: DataFrame) -> DataFrame:
 
     A first pass flags (order, column) pairs whose MIN and MAX differ, in the
     same single aggregation that stages orders; only the lines of flagged
-    orders are then unpivoted to count their distinct values exactly.
+    orders are then unpivoted to count their distinct values exactly. Lines without any
+    such field cannot disagree and are left out, as the first pass sorts whole rows.
     """
     cols = list(ORDER_HEADER_COLUMNS)
-    bounds = order_lines.groupBy("order_number").agg(
-        *[(F.min(c) != F.max(c)).alias(c) for c in cols]
+    order_lines = order_lines.where(any_given(cols))
+    nested = nest_columns(order_lines, {"fields": SPARSE_HEADER_COLUMNS})
+    field = {c: F.col("fields")[c] if c in SPARSE_HEADER_COLUMNS else F.col(c) for c in cols}
+    bounds = nested.groupBy("order_number").agg(
+        *[(F.min(field[c]) != F.max(field[c])).alias(c) for c in cols]
     )
     stack = ", ".join(f"'{c}', `{c}`" for c in cols)
     flagged = bounds.selectExpr("order_number", f"stack({len(cols)}, {stack}) as (column_name, conflict)").where(

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from storeloom.plans import jobs, marts, staging
+from storeloom.plans import jobs, marts, reports, staging
 from storeloom.sources.exports import raw_schema
 
 
@@ -74,6 +74,12 @@ def test_staged_orders_meet_their_line_counts_without_another_shuffle(spark, scr
     assert plan.count("Exchange ") == 3, plan
 
 
+def test_header_conflicts_leave_out_lines_without_order_fields(spark, scratch):
+    plan = _plan(reports.order_header_conflicts(staging.stg_order_items(_one_line(spark, scratch))))
+    aggregated = plan[plan.index("partial_min("):]
+    assert "isnotnull(risk_level" in aggregated, plan
+
+
 def test_line_numbers_shuffle_empty_order_fields_as_one_null(spark, scratch):
     plan = _plan(marts.fct_order_items(staging.stg_order_items(_one_line(spark, scratch))))
     window = next(line for line in plan.splitlines() if "Window [row_number()" in line)
