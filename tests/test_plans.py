@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from storeloom.plans import jobs, marts, reports, staging
+from storeloom.plans import history, jobs, marts, reports, staging
 from storeloom.sources.exports import raw_schema
 
 
@@ -69,6 +69,11 @@ def shuffled_joins(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_copies_are_judged_with_one_shuffle_and_one_sort(spark, scratch, shuffled_joins):
+    plan = _plan(history.judge_copies(_one_line(spark, scratch)))
+    assert plan.count("Exchange ") == 1 and len(re.findall(r"\bSort \[", plan)) == 1, plan
+
+
 def test_staged_orders_meet_their_line_counts_without_another_shuffle(spark, scratch, shuffled_joins):
     plan = _plan(staging.stg_orders(staging.stg_order_items(_one_line(spark, scratch))))
     assert plan.count("Exchange ") == 3, plan
