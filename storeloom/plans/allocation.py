@@ -46,8 +46,7 @@ def order_amounts_by_line(repaired_lines: DataFrame) -> DataFrame:
     amount = money_sub(money_mul("quantity", "lineitem_price"), F.coalesce("lineitem_discount", zero))
     revenue = F.coalesce(amount, zero)
     lines = repaired_lines.select(
-        "order_number", *_LINE_ORDER, *DIVIDED.values(), line_product_key("sku", "product_name").alias("product_key"),
-        revenue.alias("line_revenue"), (F.greatest(revenue, zero) * 1_000_000_000).cast(_WHOLE).alias("weight"),
+        "order_number", *_LINE_ORDER, *DIVIDED.values(), (F.greatest(revenue, zero) * 1_000_000_000).cast(_WHOLE).alias("weight"),
     )
     order = Window.partitionBy("order_number")
     so_far = order.orderBy(*_LINE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
@@ -59,7 +58,8 @@ def order_amounts_by_line(repaired_lines: DataFrame) -> DataFrame:
     even = F.col("whole") == 0
     part, whole = F.when(even, F.col("place")).otherwise(F.col("part")), F.when(even, F.col("lines")).otherwise(F.col("whole"))
     before = part - F.when(even, 1).otherwise(F.col("weight"))
-    return lines.select("order_number", *_LINE_ORDER, "product_key", "line_revenue", *[
+    product = line_product_key("sku", "product_name").alias("product_key")
+    return lines.select("order_number", *_LINE_ORDER, product, revenue.alias("line_revenue"), *[
         ((_cents(F.col(total), part, whole) - _cents(F.col(total), before.cast(_WHOLE), whole)) * F.lit(0.01).cast("decimal(2,2)"))
         .cast(MONEY).alias(name)
         for name, total in DIVIDED.items()
