@@ -23,7 +23,8 @@ def _name_pieces(products: DataFrame) -> DataFrame:
     cores = products.select("core").distinct()
     starts = F.sequence(F.lit(1), F.greatest(F.length("core") - PIECE + 1, F.lit(1)))
     pieces = F.array_distinct(F.transform(starts, lambda at: F.substring("core", at, F.lit(PIECE))))
-    single = cores.select("core", F.explode(pieces).alias("piece"))
+    # A piece has at most three bytes. As a number it is exact, and faster to compare.
+    single = cores.select("core", F.explode(pieces).alias("text")).select("core", F.conv(F.hex("text"), 16, 10).cast("int").alias("piece"))
     counts = single.groupBy("piece").agg(F.count(F.lit(1)).alias("cores"))
     ranked = single.join(F.broadcast(counts), "piece").groupBy("core").agg(
         F.array_sort(F.collect_list(F.struct("cores", "piece"))).alias("pieces")
@@ -36,25 +37,32 @@ def unlisted_product_matches(products: DataFrame, family_map: DataFrame) -> Data
 
     Similarity is the share of three-character pieces that two names have in common. Names that
     share 7 of 10 pieces also share one of the rarest 4 of 10 of each, so only names that meet
-    in such a rare piece are compared.
+    in such a rare piece are compared. From the first piece that two names share on, they can share
+    no more than what is left of the shorter rest; where that is too little, they are not compared.
     """
     named = products.where("product_key IS NOT NULL").select(
         "product_key", "in_catalog_export", name_family("product_name").alias("core")
     ).where(F.col("core").rlike("[a-z0-9]"))
     pieces = _name_pieces(named)
-    size = F.size("pieces")
-    rare = pieces.withColumn("rare", F.explode(F.slice("pieces", 1, size - F.ceil(size * LEAST_TENTHS / 10).cast("int") + 1)))
+    size, other_size = F.size("pieces"), F.size("other_pieces")
+    rarest = F.slice("pieces", 1, size - F.ceil(size * LEAST_TENTHS / 10).cast("int") + 1)
+    rare = pieces.select("core", "pieces", F.posexplode(rarest).alias("at", "rare"))
     listed = named.where("in_catalog_export").join(family_map.select("product_key", "product_family_key"), "product_key")
     families = listed.select("core", "product_family_key").distinct()
     unlisted = named.where("NOT in_catalog_export").select("product_key", "core")
-    ours = rare.join(unlisted.select("core").distinct(), "core", "left_semi")
+    # Comparing takes long for the little data there is, so tasks must not be merged by their size.
+    tasks = 4 * products.sparkSession.sparkContext.defaultParallelism
+    ours = rare.join(unlisted.select("core").distinct(), "core", "left_semi").repartition(tasks, "rare")
     theirs = rare.join(families.select("core").distinct(), "core", "left_semi").select(
-        F.col("core").alias("other"), F.col("pieces").alias("other_pieces"), "rare"
-    )
-    met = ours.join(theirs, "rare").drop("rare").distinct()
+        F.col("core").alias("other"), F.col("pieces").alias("other_pieces"), F.col("at").alias("other_at"), F.col("rare").alias("other_rare")
+    ).repartition(tasks, "other_rare")
+    most = F.least(size - F.col("at"), other_size - F.col("other_at"))
+    enough = (10 + LEAST_TENTHS) * most >= LEAST_TENTHS * (size + other_size)
+    met = ours.join(theirs, (F.col("rare") == F.col("other_rare")) & enough)
     both = F.size(F.array_intersect("pieces", "other_pieces"))
-    either = size + F.size("other_pieces") - both
-    alike = met.select("core", "other", both.alias("both"), either.alias("either")).where(10 * F.col("both") >= LEAST_TENTHS * F.col("either"))
+    alike = met.where((10 + LEAST_TENTHS) * both >= LEAST_TENTHS * (size + other_size)).select(
+        "core", "other", both.alias("both"), (size + other_size - both).alias("either")
+    ).distinct()
     scored = alike.select("core", "other", (F.col("both") / F.col("either")).alias("similarity"))
     best = scored.join(families.withColumnRenamed("core", "other"), "other").groupBy("core").agg(
         F.min(F.struct((-F.col("similarity")).alias("far"), "product_family_key")).alias("best")

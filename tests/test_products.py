@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from storeloom.plans.matching import unlisted_product_matches
 from storeloom.plans.restocking import period_sales, restock_plan, restock_quality
@@ -42,3 +43,11 @@ def test_names_match_from_seven_tenths_on(spark):
     families = products.selectExpr("product_key", "upper(product_key) AS product_family_key")
     found = {r.product_key: (r.catalog_family_key, r.similarity) for r in unlisted_product_matches(products, families).collect()}
     assert found == {"u1": ("A", 20 / 21), "u2": ("B", 1.0), "u3": (None, None)}
+
+
+def test_names_that_share_too_little_are_not_compared(spark):
+    rows = [("a", "Haunted Teapot", True), ("u", "Haunted Lamp", False)]
+    products = spark.createDataFrame(rows, "product_key string, product_name string, in_catalog_export boolean")
+    families = products.selectExpr("product_key", "product_key AS product_family_key")
+    plan = unlisted_product_matches(products, families)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*rare.*least\(", plan), plan
