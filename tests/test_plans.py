@@ -79,6 +79,12 @@ def test_staged_orders_meet_their_line_counts_without_another_shuffle(spark, scr
     assert plan.count("Exchange ") == 3, plan
 
 
+def test_order_fields_are_sorted_after_the_shuffle(spark, scratch, shuffled_joins):
+    plan = _plan(staging.stg_orders(staging.stg_order_items(_one_line(spark, scratch))))
+    below = plan[plan.index("partial_max("):]
+    assert "Exchange " in below, plan
+
+
 def test_header_conflicts_leave_out_lines_without_order_fields(spark, scratch):
     plan = _plan(reports.order_header_conflicts(staging.stg_order_items(_one_line(spark, scratch))))
     aggregated = plan[plan.index("partial_min("):]
