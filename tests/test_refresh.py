@@ -25,6 +25,13 @@ def test_refresh_rerun_and_resume(spark, scratch):
     assert again == first and wh.committed_runs() == [run]
 
 
+def test_refresh_returns_the_stored_report_and_publishes_its_view(spark, scratch):
+    report = warehouse_refresh(spark, write_tables(spark, str(scratch / "raw")), str(scratch / "wh"))
+    assert all("/product_performance_by_family/" in file for file in report.inputFiles())
+    view = spark.table("product_performance_by_family")
+    assert view.columns == report.columns and sorted(map(repr, view.collect())) == sorted(map(repr, report.collect()))
+
+
 def test_stopped_refresh_is_invisible_then_completed(spark, scratch):
     tables = write_tables(spark, str(scratch / "raw"))
     root = str(scratch / "wh")
