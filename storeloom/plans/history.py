@@ -74,10 +74,11 @@ def update_history(
         if old is not None:
             new = new.unionByName(old.drop("commit").withColumn("fresh", F.lit(False)))
         shown = F.max_by(F.struct(*WATCHED, "created_at_ts", "currency"), "fresh").alias("shown")
-        store.write(new.groupBy("part", "order_number", BATCH).agg(shown).select("part", "order_number", BATCH, "shown.*"), commit, "states")
+        states = new.groupBy("part", "order_number", BATCH).agg(shown).select("part", "order_number", BATCH, "shown.*")
+        store.write(states.hint("rebalance", "part"), commit, "states")
         written = touched.withColumn("commit", F.lit(commit))
         history = order_change_history(store.stored(written, "states"))
-        store.write(history.withColumn("part", store.part_of()), commit, "history")
+        store.write(history.withColumn("part", store.part_of()).hint("rebalance", "part"), commit, "history")
         store.record(touched, commit, batches, afresh)
     stored = store.stored(store.parts(), "history")
     empty = order_change_history(order_states(stg_order_items(raw_orders.limit(0), keep_exported_at=True)))

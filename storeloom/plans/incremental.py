@@ -8,7 +8,7 @@ Lines are kept in parts by order number. Numbers count up, so a batch touches th
 newest part and those of a few late orders. A commit:
 
 1. merges the pending batches with the parts that their orders fall into, keeping each
-   order's newest batch (new rows win a tie);
+   order's newest batch (new rows win a tie) and numbering its lines while they are together;
 2. writes those parts as new files, leaving the old ones as they are;
 3. writes which commit holds each part, and which batches are applied;
 4. sets one marker, from which on readers see all of this.
@@ -24,16 +24,20 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeloom.plans.staging import ORDER_LINE_COLUMNS, stg_order_items
+from storeloom.operators.grain import nest_columns, unnest_columns
+from storeloom.plans.marts import LINE_FIELDS, fct_orders, keyed_lines, line_order
+from storeloom.plans.staging import ORDER_LINE_COLUMNS, stg_order_items, stg_orders
 from storeloom.session import checkpoint_root
 from storeloom.sources.tables import Warehouse
 
 BATCH = "exported_at"
 #: Order numbers that share a part; a part of a million orders takes about half a gigabyte.
 ORDERS_PER_PART = 1_000_000
+#: Slices of a part, each merged by one task.
+SLICES_PER_PART = 100
 _STATE = "state"
 _DERIVED = "derived"
 _BATCH_SCHEMA = f"{BATCH} timestamp, rows bigint, content decimal(38,0)"
@@ -69,8 +73,7 @@ class OrderLineStore:
 
     def write(self, rows: DataFrame, commit: str, table: str = "lines") -> None:
         """Write whole parts as new files, which readers see once :meth:`record` names the commit."""
-        rows = rows.withColumn("commit", F.lit(commit)).hint("rebalance", "part")
-        rows.write.mode("append").partitionBy("commit", "part").parquet(f"{self.root}/{table}")
+        rows.withColumn("commit", F.lit(commit)).write.mode("append").partitionBy("commit", "part").parquet(f"{self.root}/{table}")
 
     def record(self, written: DataFrame, commit: str, batches: DataFrame, afresh: bool) -> None:
         """Make the parts ``written`` by a commit current, and its batches applied; ``afresh`` forgets all others."""
@@ -88,8 +91,16 @@ class OrderLineStore:
         return self.stored(self.parts()).select(*ORDER_LINE_COLUMNS, BATCH)
 
     def part_of(self) -> Column:
-        number = F.regexp_extract("order_number", r"(\d+)", 1).try_cast("bigint")
-        return F.coalesce(F.floor(number / self.orders_per_part), F.lit(-1)).cast("bigint").alias("part")
+        return F.coalesce(F.floor(_number() / self.orders_per_part), F.lit(-1)).cast("bigint").alias("part")
+
+    def slice_of(self) -> Column:
+        """Neighbouring orders of a part share a slice; those without a number are dealt over many."""
+        orders = max(1, self.orders_per_part // SLICES_PER_PART)
+        return F.coalesce(F.floor(_number() / orders), F.pmod(F.xxhash64("order_number"), F.lit(1000))).cast("bigint")
+
+
+def _number() -> Column:
+    return F.regexp_extract("order_number", r"(\d+)", 1).try_cast("bigint")
 
 
 def describe_batches(raw_orders: DataFrame) -> DataFrame:
@@ -110,11 +121,15 @@ def commit_batches(store: OrderLineStore, staged: DataFrame, batches: DataFrame,
     touched = new.select("part").distinct()
     old = None if afresh else store.stored(store.parts().join(touched, "part", "left_semi"))
     if old is not None:
-        rows = rows.unionByName(old.drop("commit").withColumn("fresh", F.lit(False)))
+        rows = rows.unionByName(old.drop("commit", "order_item_number").withColumn("fresh", F.lit(False)))
+    # Whole lines are shuffled and sorted once. The newest ones of an order come first, so their numbers count from 1.
+    packed = nest_columns(rows, LINE_FIELDS).withColumn("slice", store.slice_of()).repartition("slice")
     age = F.struct(BATCH, "fresh")
-    newest = rows.groupBy(F.col("order_number").alias("order")).agg(F.max(age).alias("newest"))
-    merged = rows.join(newest, F.col("order_number").eqNullSafe(F.col("order")) & (age == F.col("newest")), "left_semi")
-    store.write(merged.drop("fresh"), commit)
+    lines = Window.partitionBy("slice", "order_number").orderBy(F.desc(BATCH), F.desc("fresh"), *line_order(packed))
+    newest = F.first(age).over(lines.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = packed.withColumns({"newest": newest, "order_item_number": F.row_number().over(lines).cast("bigint")})
+    merged = unnest_columns(numbered.where(age == F.col("newest")), LINE_FIELDS)
+    store.write(merged.drop("fresh", "newest", "slice"), commit)
     store.record(touched, commit, batches, afresh)
 
 
@@ -154,15 +169,12 @@ def rebuild_from_lines(store: OrderLineStore) -> dict[str, DataFrame]:
 
     Returns the stored tables read back.
     """
-    from storeloom.plans.marts import fct_order_items, fct_orders
-    from storeloom.plans.staging import stg_orders
-
-    lines = store.lines().drop(BATCH)
+    lines = store.stored(store.parts())
     version = f"{_DERIVED}/{store.versions.new_run()}"
     orders = store.versions.write(version, "stg_orders", stg_orders(lines))
     tables = {
         "stg_orders": orders,
-        "fct_order_items": store.versions.write(version, "fct_order_items", fct_order_items(lines)),
+        "fct_order_items": store.versions.write(version, "fct_order_items", keyed_lines(lines)),
         "fct_orders": store.versions.write(version, "fct_orders", fct_orders(orders)),
     }
     store.versions.commit(version)

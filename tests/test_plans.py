@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from storeloom.plans import history, jobs, marts, reports, staging
+from storeloom.plans import history, incremental, jobs, marts, reports, staging
 from storeloom.sources.exports import raw_schema
 
 
@@ -95,3 +95,11 @@ def test_line_numbers_shuffle_empty_order_fields_as_one_null(spark, scratch):
     plan = _plan(marts.fct_order_items(staging.stg_order_items(_one_line(spark, scratch))))
     window = next(line for line in plan.splitlines() if "Window [row_number()" in line)
     assert "__fields" in window and "billing_city" not in window, window
+
+
+def test_merged_lines_are_shuffled_once_and_numbered_when_stored(spark, scratch, shuffled_joins):
+    raw = _one_line(spark, scratch)
+    incremental.apply_order_batches(spark, raw, str(scratch / "store"))
+    store = incremental.OrderLineStore(spark, str(scratch / "store"))
+    plan = _plan(marts.keyed_lines(store.stored(store.parts())))
+    assert "Exchange " not in plan and "Window" not in plan, plan
