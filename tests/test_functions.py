@@ -141,6 +141,16 @@ def test_one_order_over_many_ranges_keeps_its_order(spark):
     assert numbered.count() == 5_003 and numbered.where("n != v + 1").isEmpty()
 
 
+def test_large_and_small_keys_are_numbered_alike(spark):
+    from storeloom.operators.grain import number_within
+
+    rows = spark.range(400).select(F.when(F.col("id") < 300, "#1").when(F.col("id") < 390, "#2").alias("o"), F.col("id").alias("v"))
+    first = {"#1": 0, "#2": 300, None: 390}
+    for limit in (1, 100, 1000):
+        numbered = number_within(rows.repartition(3), "o", [F.col("v")], "n", rows_per_task=limit).collect()
+        assert len(numbered) == 400 and all(r.n == r.v - first[r.o] + 1 for r in numbered)
+
+
 def test_nested_columns_are_null_where_all_are_and_come_back(spark):
     from storeloom.operators.grain import nest_columns, unnest_columns
 

@@ -103,3 +103,10 @@ def test_merged_lines_are_shuffled_once_and_numbered_when_stored(spark, scratch,
     store = incremental.OrderLineStore(spark, str(scratch / "store"))
     plan = _plan(marts.keyed_lines(store.stored(store.parts())))
     assert "Exchange " not in plan and "Window" not in plan, plan
+
+
+def test_usual_orders_are_numbered_with_one_shuffle_of_whole_lines(spark, scratch, shuffled_joins):
+    plan = _plan(marts.fct_order_items(staging.stg_order_items(_one_line(spark, scratch))))
+    usual = plan[plan.index("Window [row_number()"):]
+    assert re.search(r"Exchange hashpartitioning\(order_number#\d+, ", usual), plan
+    assert "SortMergeJoin" not in usual[:usual.index("Exchange ")], plan
